@@ -1,0 +1,72 @@
+-- Building count and footprint area within 50, 100 and 200 Web Mercator units of each survey point.
+-- A footprint is within a buffer when every vertex satisfies all 64 half-plane
+-- constraints n_k . (v - c) <= r * cos(pi/64) of the regular 64-gon.
+WITH pts AS (
+  SELECT *,
+         CASE WHEN isfinite(Longitude) AND isfinite(Latitude)
+              THEN 6378137 * radians(Longitude) END AS px,
+         CASE WHEN isfinite(Longitude) AND isfinite(Latitude)
+              THEN 6378137 * ln(tan(pi() / 4 + radians(Latitude) / 2)) END AS py
+  FROM heat_points
+),
+proj AS (
+  SELECT building_id,
+         list_transform(geometry, lambda part: list_transform(part, lambda ring: list_transform(ring,
+           lambda v: {'x': 6378137 * radians(v.x), 'y': 6378137 * ln(tan(pi() / 4 + radians(v.y) / 2))}))) AS g
+  FROM footprints
+  WHERE geometry IS NOT NULL AND len(flatten(flatten(geometry))) > 0
+),
+ring_area AS (
+  SELECT building_id, part_no, ring_no,
+         abs(list_sum(list_transform(range(1, len(ring)),
+           lambda i: (ring[i].x - ring[1].x) * (ring[i + 1].y - ring[1].y)
+              - (ring[i + 1].x - ring[1].x) * (ring[i].y - ring[1].y)))) / 2 AS a
+  FROM (
+    SELECT building_id, part_no, unnest(part) AS ring, generate_subscripts(part, 1) AS ring_no
+    FROM (SELECT building_id, unnest(g) AS part, generate_subscripts(g, 1) AS part_no FROM proj)
+  )
+),
+area AS (
+  SELECT building_id,
+         sum(CASE WHEN ring_no = 1 THEN coalesce(a, 0) ELSE -coalesce(a, 0) END) AS bldg_area_m2
+  FROM ring_area GROUP BY building_id
+),
+verts AS (
+  SELECT building_id, v.x AS x, v.y AS y
+  FROM (SELECT building_id, unnest(flatten(flatten(g))) AS v FROM proj)
+),
+box AS (
+  SELECT building_id, min(x) AS xmin, max(x) AS xmax, min(y) AS ymin, max(y) AS ymax
+  FROM verts GROUP BY building_id
+),
+cand AS (
+  SELECT p.point_id, p.px, p.py, b.building_id
+  FROM pts p JOIN box b
+    ON b.xmin >= p.px - 200 AND b.xmax <= p.px + 200
+   AND b.ymin >= p.py - 200 AND b.ymax <= p.py + 200
+),
+normals AS (
+  SELECT cos((k + 0.5) * pi() / 32) AS nx, sin((k + 0.5) * pi() / 32) AS ny FROM range(64) t(k)
+),
+need AS (
+  SELECT c.point_id, c.building_id,
+         max(n.nx * (v.x - c.px) + n.ny * (v.y - c.py)) / cos(pi() / 64) AS need_r
+  FROM cand c JOIN verts v USING (building_id) CROSS JOIN normals n
+  GROUP BY c.point_id, c.building_id
+),
+agg AS (
+  SELECT n.point_id,
+         CAST(count_if(need_r <= 50) AS BIGINT) AS c50,
+         sum(CASE WHEN need_r <= 50 THEN bldg_area_m2 ELSE 0 END) AS a50,
+         CAST(count_if(need_r <= 100) AS BIGINT) AS c100,
+         sum(CASE WHEN need_r <= 100 THEN bldg_area_m2 ELSE 0 END) AS a100,
+         CAST(count_if(need_r <= 200) AS BIGINT) AS c200,
+         sum(CASE WHEN need_r <= 200 THEN bldg_area_m2 ELSE 0 END) AS a200
+  FROM need n JOIN area USING (building_id)
+  GROUP BY n.point_id
+)
+SELECT p.point_id, p.Longitude, p.Latitude, p.UHI_Class, p.station, p.surveyed_at, p.loaded_at, p.remarks,
+       coalesce(c50, 0) AS bldg_count_50m, coalesce(a50, 0.0) AS bldg_area_m2_50m,
+       coalesce(c100, 0) AS bldg_count_100m, coalesce(a100, 0.0) AS bldg_area_m2_100m,
+       coalesce(c200, 0) AS bldg_count_200m, coalesce(a200, 0.0) AS bldg_area_m2_200m
+FROM pts p LEFT JOIN agg a USING (point_id)
