@@ -67,7 +67,7 @@ def clipped_road_features(points: DataFrame, roads: DataFrame, radii=DEFAULT_RAD
     radii = sorted(int(r) for r in radii)
     cols = [f"{prefix}_{r}m" for r in radii]
     loc = spatial.road_location_features(
-        points, roads, radii=[max(radii)], clip_radii=radii, spec=spec, clipped_prefix=prefix
+        points, roads, radii=(), clip_radii=radii, spec=spec, clipped_prefix=prefix
     ).select(*spatial.LOC, *cols)
     return _zero_filled(points, loc, cols, _types(cols))
 

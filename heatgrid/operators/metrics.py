@@ -85,17 +85,22 @@ def classification_report(confusion: DataFrame, classes=HEAT_CLASSES) -> DataFra
         F.first("total").alias("total"),
         F.first("correct").alias("correct"),
     )
+    def row(label, p, r, f, k):
+        return F.struct(
+            F.lit(label).alias("row_label"), p.cast("double").alias("precision"),
+            r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+            F.col("total").cast("long").alias("support"), F.lit(k).alias("k"),
+        )
+
+    accuracy = F.coalesce(F.try_divide(F.col("correct"), F.col("total")), F.lit(0.0))
+    none = F.lit(None).cast("double")
+    k = len(classes)
     extra = summary.select(
         F.explode(
             F.array(
-                F.struct(F.lit("accuracy").alias("row_label"), F.lit(None).cast("double").alias("precision"),
-                         F.lit(None).cast("double").alias("recall"),
-                         F.coalesce(F.try_divide(F.col("correct"), F.col("total")), F.lit(0.0)).cast("double").alias("f1"),
-                         F.col("total").cast("long").alias("support"), F.lit(len(classes)).alias("k")),
-                F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"),
-                         F.col("total").cast("long"), F.lit(len(classes) + 1)),
-                F.struct(F.lit("weighted avg"), F.col("wp"), F.col("wr"), F.col("wf"),
-                         F.col("total").cast("long"), F.lit(len(classes) + 2)),
+                row("accuracy", none, none, accuracy, k),
+                row("macro avg", F.col("mp"), F.col("mr"), F.col("mf"), k + 1),
+                row("weighted avg", F.col("wp"), F.col("wr"), F.col("wf"), k + 2),
             )
         ).alias("r")
     ).select("r.*")

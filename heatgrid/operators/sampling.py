@@ -27,7 +27,7 @@ TOP_N_LIMIT = 100_000  # below this, a bounded top-n is cheaper than ranking
 
 def draw_key(purpose: str, seed: int, key: str = "point_id"):
     """Seeded order key: non-negative 63-bit hash of (purpose, seed, key)."""
-    return F.xxhash64(F.lit(purpose), F.lit(int(seed)), F.col(key)) & F.lit(0x7FFFFFFFFFFFFFFF)
+    return F.xxhash64(F.lit(purpose), F.lit(int(seed)), F.col(key)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 def head_points(points: DataFrame, n: int = 200, order=("loaded_at", "point_id")) -> DataFrame:

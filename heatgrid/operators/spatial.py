@@ -283,12 +283,14 @@ def road_location_features(
     spec: GridSpec | None = None,
     unclipped_prefix: str = "road_len_m",
     clipped_prefix: str = "road_clip_m",
+    count_prefix: str | None = None,
 ) -> DataFrame:
     """Per distinct point position: whole length of roads touching each buffer, and clipped lengths.
 
     Columns ``{unclipped_prefix}_{r}m`` for each radius (the whole planar
     length of every touching edge, both directions of two-way streets) and
-    ``{clipped_prefix}_{r}m`` for each clip radius (only the part inside).
+    ``{clipped_prefix}_{r}m`` for each clip radius (only the part inside);
+    with ``count_prefix`` also the number of touching edges per radius.
     Only positions with at least one touching road get a row.
     """
     radii = sorted(int(r) for r in radii)
@@ -308,6 +310,13 @@ def road_location_features(
         )
     for r in clip_radii:
         aggs.append(F.sum(F.col("mult") * F.col(f"clip_{r}")).alias(f"{clipped_prefix}_{r}m"))
+    if count_prefix:
+        for r in radii:
+            aggs.append(
+                F.sum(F.when(F.col(f"meets_{r}"), F.col("mult")).otherwise(0)).cast("long").alias(
+                    f"{count_prefix}_{r}m"
+                )
+            )
     return pairs.groupBy(*LOC).agg(*aggs)
 
 
