@@ -22,6 +22,7 @@ from heatgrid.plans import jobs
 from heatgrid.schema import DEFAULT_RADII, LABEL, feature_names
 from heatgrid.session import ensure_checkpoint_dir, output_dir
 from heatgrid.sources import layers, point_files
+from heatgrid.streaming import point_stream
 
 FEATURES = feature_names(DEFAULT_RADII)
 
@@ -470,3 +471,38 @@ def road_network_from_osm(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.road_network_from_osm(
         _points(spark, data_dir), _read(spark, data_dir, "osm_nodes"), _read(spark, data_dir, "osm_ways"), path
     )
+
+
+# -------------------------------------------------------------- streaming
+def _reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = _points(spark, data_dir).schema
+    return point_stream.reading_stream(spark, data_dir, schema, glob="heat_points.parquet")
+
+
+def stream_point_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of the survey readings computed as a stream; the rows written once all arrived."""
+    out = output_dir(spark, "stream_point_features")
+    point_stream.start_point_features(
+        _reading_stream(spark, data_dir), _footprints(spark, data_dir), _roads(spark, data_dir),
+        os.path.join(out, "features"), os.path.join(out, "checkpoint"),
+    )
+    return point_stream.read_point_features(spark, os.path.join(out, "features"))
+
+
+def upsert_point_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table after merging every arriving batch of readings by point_id."""
+    out = output_dir(spark, "upsert_point_features")
+    point_stream.start_feature_upsert(
+        _reading_stream(spark, data_dir), _footprints(spark, data_dir), _roads(spark, data_dir),
+        os.path.join(out, "table"), os.path.join(out, "checkpoint"),
+    )
+    return point_stream.read_merged(spark, os.path.join(out, "table"))
+
+
+def stream_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-class counts of the arriving readings, as stored after the last batch."""
+    out = output_dir(spark, "stream_class_distribution")
+    point_stream.start_class_distribution(
+        _reading_stream(spark, data_dir), os.path.join(out, "counts"), os.path.join(out, "checkpoint")
+    )
+    return point_stream.read_class_distribution(spark, os.path.join(out, "counts"))
