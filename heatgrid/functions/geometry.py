@@ -65,12 +65,16 @@ def is_finite(c: Column) -> Column:
 
 # -------------------------------------------------------------------- shapes
 def buffer_ring(cx: Column, cy: Column, r: Column) -> Column:
-    """Closed ring of the 64-gon buffer: vertex k at angle k*pi/32, k = 0..64."""
+    """Closed ring of the 64-gon buffer: vertex k at angle k*pi/32, k = 0..64.
+
+    The angle of the closing vertex is taken as that of vertex 0, so the ring
+    closes exactly.
+    """
     return F.transform(
         F.sequence(F.lit(0), F.lit(BUFFER_SIDES)),
         lambda k: F.struct(
-            (cx + r * F.cos(k * _lit(math.pi) / 32)).alias("x"),
-            (cy + r * F.sin(k * _lit(math.pi) / 32)).alias("y"),
+            (cx + r * F.cos((k % BUFFER_SIDES) * _lit(math.pi) / 32)).alias("x"),
+            (cy + r * F.sin((k % BUFFER_SIDES) * _lit(math.pi) / 32)).alias("y"),
         ),
     )
 
