@@ -83,7 +83,7 @@ def _within_pairs(
 
     ``probes`` carries ``lx, ly`` and ``probe_key``. Each footprint is keyed by
     the cell of its first vertex (a contained footprint has that vertex inside
-    the buffer) and each probe by the up to 2x2 cells its buffer box covers.
+    the buffer) and each probe by the up to 3x3 cells its buffer box covers.
     With ``dedupe`` the result has ``mult`` (number of identical footprints)
     instead of ``building_id``.
     """
