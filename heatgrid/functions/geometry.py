@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_WEB_MERCATOR = 6378137.0
@@ -201,16 +201,102 @@ _NORMALS = [
 ]
 
 
-def _normals() -> Column:
-    return F.array(*[F.struct(_lit(nx).alias("nx"), _lit(ny).alias("ny")) for nx, ny in _NORMALS])
+def with_clip(df: DataFrame, ax: str, ay: str, dx: str, dy: str, r: float, name: str,
+              need: Column | None = None) -> DataFrame:
+    """Add ``{name}_lo``, ``{name}_hi``, ``{name}_ok``: the Cyrus-Beck clip of ``a + t*d`` to the 64-gon.
 
+    With ``need`` the work is done only on rows where it is true; the other
+    rows get nulls.
 
-def clip_interval(ax: Column, ay: Column, dx: Column, dy: Column, r: float) -> Column:
-    """Cyrus-Beck clip of the segment ``a + t*d`` (relative to the centre) to the closed 64-gon.
-
-    Returns ``struct<lo, hi, ok>``: the segment meets the polygon when ``ok``
+    ``a`` is the segment start relative to the buffer centre and ``d`` its
+    direction; the segment meets the closed radius-``r`` polygon when ``ok``
     and ``lo <= hi``, and the part inside is ``t`` in ``[lo, hi]``.
+
+    Edge k has outward normal at angle ``(k + 0.5) * pi/32`` and constraint
+    ``n_k . (a + t*d) <= r*cos(pi/64)``. Of the 64 constraints only six can
+    bind: the polygon lies inside the circle of radius r, so the clipped part
+    lies on the chord where the segment's line crosses that circle, and where
+    the line enters or leaves the polygon it is within pi/64 of the chord's
+    end angles. Along the chord the polygon coincides with the half-planes of
+    the sectors around its two ends, so the edges of those two sectors and
+    their neighbours, together with the chord itself, give the exact interval.
+
+    The intermediate values are added as columns in stages, so each is
+    computed once per row and the generated code stays small.
     """
+    col = F.col
+    p = f"_{name}_"
+    a_x, a_y, d_x, d_y = col(ax), col(ay), col(dx), col(dy)
+    gate = need if need is not None else F.lit(True)
+    df = (
+        df.withColumn(p + "need", gate)
+        .withColumn(p + "dd", F.when(col(p + "need"), d_x * d_x + d_y * d_y))
+        .withColumn(p + "ad", a_x * d_x + a_y * d_y)
+        .withColumn(p + "aa", a_x * a_x + a_y * a_y)
+    )
+    disc = col(p + "ad") * col(p + "ad") - col(p + "dd") * (col(p + "aa") - _lit(float(r) * r))
+    df = df.withColumn(p + "disc", disc).withColumn(p + "root", F.sqrt(F.greatest(col(p + "disc"), _lit(0.0))))
+    df = df.withColumn(p + "t1", F.try_divide(-col(p + "ad") - col(p + "root"), col(p + "dd"))).withColumn(
+        p + "t2", F.try_divide(-col(p + "ad") + col(p + "root"), col(p + "dd"))
+    )
+    for end in ("1", "2"):
+        t = col(p + "t" + end)
+        angle = F.pmod(F.atan2(a_y + t * d_y, a_x + t * d_x), _lit(2 * math.pi))
+        df = df.withColumn(p + "s" + end, F.floor(angle / _lit(_SECTOR)))
+    edges = []
+    for end in ("1", "2"):
+        for shift in (-1, 0, 1):
+            e = f"{p}e{end}{shift + 1}"
+            ang = (col(p + "s" + end) + _lit(shift + 0.5)) * _lit(_SECTOR)
+            df = df.withColumn(e + "x", F.cos(ang)).withColumn(e + "y", F.sin(ang))
+            df = df.withColumn(e + "num", _lit(r * _COS_HALF) - (col(e + "x") * a_x + col(e + "y") * a_y))
+            df = df.withColumn(e + "den", col(e + "x") * d_x + col(e + "y") * d_y)
+            edges.append(e)
+    enter = [F.when(col(e + "den") < 0, col(e + "num") / col(e + "den")) for e in edges]
+    leave = [F.when(col(e + "den") > 0, col(e + "num") / col(e + "den")) for e in edges]
+    blocked = _any([(col(e + "den") == 0) & (col(e + "num") < 0) for e in edges])
+    moving = col(p + "dd") > 0
+    skip = ~F.coalesce(col(p + "need"), F.lit(False))
+    df = df.withColumn(
+        f"{name}_lo",
+        F.when(skip, F.lit(None)).when(moving, F.greatest(_lit(0.0), col(p + "t1"), *enter)).otherwise(_lit(0.0)),
+    ).withColumn(
+        f"{name}_hi",
+        F.when(skip, F.lit(None)).when(moving, F.least(_lit(1.0), col(p + "t2"), *leave)).otherwise(_lit(1.0)),
+    ).withColumn(
+        f"{name}_ok",
+        F.when(skip, F.lit(None)).when(moving, (col(p + "disc") >= 0) & ~blocked)
+        .otherwise(reach(a_x, a_y) <= _lit(float(r))),
+    )
+    return df.drop(*[c for c in df.columns if c.startswith(p)])
+
+
+def _any(conds):
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
+def segment_distance(ax: Column, ay: Column, dx: Column, dy: Column) -> Column:
+    """Distance from the centre (origin) to the segment ``a + t*d``, t in [0, 1]."""
+    dd = dx * dx + dy * dy
+    t = F.when(dd > 0, F.least(F.greatest(-(ax * dx + ay * dy) / dd, _lit(0.0)), _lit(1.0)))
+    t = F.coalesce(t, _lit(0.0))
+    return F.hypot(ax + t * dx, ay + t * dy)
+
+
+_NORMALS = [(math.cos((k + 0.5) * _SECTOR), math.sin((k + 0.5) * _SECTOR)) for k in range(BUFFER_SIDES)]
+
+
+def meets_by_edges(ax: Column, ay: Column, dx: Column, dy: Column, r: float) -> Column:
+    """Exact meeting test of the segment ``a + t*d`` against all 64 edge half-planes.
+
+    A compact per-row loop over the edges; it is used only for the rare rows
+    that no cheaper test decides (see :func:`segment_meets`), so its cost does
+    not matter and it keeps the generated code small.
+    """
+    normals = F.array(*[F.struct(_lit(nx).alias("nx"), _lit(ny).alias("ny")) for nx, ny in _NORMALS])
     apothem = _lit(r * _COS_HALF)
 
     def step(acc, n):
@@ -223,39 +309,35 @@ def clip_interval(ax: Column, ay: Column, dx: Column, dy: Column, r: float) -> C
         )
 
     start = F.struct(_lit(0.0).alias("lo"), _lit(1.0).alias("hi"), F.lit(True).alias("ok"))
-    return F.aggregate(_normals(), start, step)
+    iv = F.aggregate(normals, start, step)
+    return iv["ok"] & (iv["lo"] <= iv["hi"])
 
 
-def segment_distance(ax: Column, ay: Column, dx: Column, dy: Column) -> Column:
-    """Distance from the centre (origin) to the segment ``a + t*d``, t in [0, 1]."""
-    dd = dx * dx + dy * dy
-    t = F.when(dd > 0, F.least(F.greatest(-(ax * dx + ay * dy) / dd, _lit(0.0)), _lit(1.0)))
-    t = F.coalesce(t, _lit(0.0))
-    return F.hypot(ax + t * dx, ay + t * dy)
+def needs_length_clip(dist: Column, reach_a: Column, reach_b: Column, r: float) -> Column:
+    """Rows whose clipped length at radius r needs the clip interval."""
+    return (dist <= _lit(float(r))) & ~((reach_a <= r) & (reach_b <= r))
 
 
-def segment_meets(ax: Column, ay: Column, dx: Column, dy: Column, dist: Column, r: float) -> Column:
-    """Whether the segment meets the closed radius-``r`` 64-gon around the origin.
+def segment_meets(ax: Column, ay: Column, dx: Column, dy: Column, dist: Column, reach_a: Column,
+                  reach_b: Column, r: float) -> Column:
+    """Whether the segment ``a + t*d`` meets the closed radius-``r`` 64-gon around the origin.
 
     Inside the inscribed circle it surely does, beyond the circumscribed circle
-    it surely does not; only the thin band between runs the exact clip.
+    it surely does not, and with an end inside the polygon it does; only the
+    rest of the thin band between the two circles runs the exact edge test.
     """
-    iv = clip_interval(ax, ay, dx, dy, r)
     return (
         F.when(dist <= _lit(r * _COS_HALF), F.lit(True))
         .when(dist > _lit(float(r)), F.lit(False))
-        .otherwise(iv["ok"] & (iv["lo"] <= iv["hi"]))
+        .when((reach_a <= r) | (reach_b <= r), F.lit(True))
+        .otherwise(meets_by_edges(ax, ay, dx, dy, r))
     )
 
 
-def segment_clipped_length(ax: Column, ay: Column, dx: Column, dy: Column, dist: Column,
-                           reach_a: Column, reach_b: Column, r: float) -> Column:
-    """Length of the part of the segment ``a + t*d`` inside the closed radius-``r`` 64-gon."""
-    seg_len = F.hypot(dx, dy)
-    iv = clip_interval(ax, ay, dx, dy, r)
-    clipped = F.when(iv["ok"], F.greatest(iv["hi"] - iv["lo"], _lit(0.0)) * seg_len).otherwise(
-        _lit(0.0)
-    )
+def segment_clipped_length(seg_len: Column, dist: Column, reach_a: Column, reach_b: Column,
+                           lo: Column, hi: Column, ok: Column, r: float) -> Column:
+    """Length of the part of a segment inside the closed radius-``r`` 64-gon."""
+    clipped = F.when(ok, F.greatest(hi - lo, _lit(0.0)) * seg_len).otherwise(_lit(0.0))
     return (
         F.when((reach_a <= r) & (reach_b <= r), seg_len)
         .when(dist > _lit(float(r)), _lit(0.0))

@@ -258,18 +258,20 @@ def _intersect_pairs(
     )
     a_x, a_y, d_x, d_y = F.col("rax"), F.col("ray"), F.col("rdx"), F.col("rdy")
     cand = cand.withColumn("dist", G.segment_distance(a_x, a_y, d_x, d_y)).where(F.col("dist") <= R)
-    if clip_radii:
-        cand = cand.withColumn("reach_a", G.reach(a_x, a_y)).withColumn(
-            "reach_b", G.reach(a_x + d_x, a_y + d_y)
-        )
+    cand = (
+        cand.withColumn("seg_len", F.hypot(d_x, d_y))
+        .withColumn("reach_a", G.reach(a_x, a_y))
+        .withColumn("reach_b", G.reach(a_x + d_x, a_y + d_y))
+    )
+    dist, ra, rb = F.col("dist"), F.col("reach_a"), F.col("reach_b")
+    for r in clip_radii:
+        cand = G.with_clip(cand, "rax", "ray", "rdx", "rdy", r, f"c{r}", G.needs_length_clip(dist, ra, rb, r))
     aggs = [F.first("mult").alias("mult"), F.first("road_len_m").alias("road_len_m")]
     for r in radii:
-        meets = G.segment_meets(a_x, a_y, d_x, d_y, F.col("dist"), r)
-        aggs.append(F.max(meets).alias(f"meets_{r}"))
+        aggs.append(F.max(G.segment_meets(a_x, a_y, d_x, d_y, dist, ra, rb, r)).alias(f"meets_{r}"))
     for r in clip_radii:
-        clipped = G.segment_clipped_length(
-            a_x, a_y, d_x, d_y, F.col("dist"), F.col("reach_a"), F.col("reach_b"), r
-        )
+        lo, hi, ok = F.col(f"c{r}_lo"), F.col(f"c{r}_hi"), F.col(f"c{r}_ok")
+        clipped = G.segment_clipped_length(F.col("seg_len"), dist, ra, rb, lo, hi, ok, r)
         aggs.append(F.sum(clipped).alias(f"clip_{r}"))
     out = cand.groupBy(*probe_key, "rkey").agg(*aggs)
     return out.where(F.col(f"meets_{int(R)}"))

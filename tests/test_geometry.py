@@ -91,3 +91,61 @@ def test_buffer_ring_is_closed_64gon(spark):
     assert len(ring) == 65
     assert ring[0] == ring[64]
     assert ring[0].x == pytest.approx(110.0) and ring[16].y == pytest.approx(95.0)
+
+
+def _clip_brute(ax, ay, dx, dy, r):
+    """Reference: Cyrus-Beck against all 64 edges, in plain Python."""
+    lo, hi = 0.0, 1.0
+    h = r * math.cos(math.pi / 64)
+    for k in range(64):
+        a = (k + 0.5) * math.pi / 32
+        nx, ny = math.cos(a), math.sin(a)
+        num = h - (nx * ax + ny * ay)
+        den = nx * dx + ny * dy
+        if den < 0:
+            lo = max(lo, num / den)
+        elif den > 0:
+            hi = min(hi, num / den)
+        elif num < 0:
+            return None
+    return (lo, hi) if lo <= hi else None
+
+
+def test_six_edge_clip_matches_all_edges(spark):
+    import random
+
+    rnd = random.Random(11)
+    r = 200.0
+    segs = []
+    for _ in range(3000):
+        kind = rnd.random()
+        if kind < 0.4:  # anywhere near the buffer
+            ax, ay = rnd.uniform(-400, 400), rnd.uniform(-400, 400)
+            dx, dy = rnd.uniform(-500, 500), rnd.uniform(-500, 500)
+        elif kind < 0.8:  # lines passing through the band between the two circles
+            d = rnd.uniform(r * math.cos(math.pi / 64) - 0.5, r + 0.1)
+            phi = rnd.uniform(0, 2 * math.pi)
+            fx, fy = d * math.cos(phi), d * math.sin(phi)
+            tx, ty = -math.sin(phi), math.cos(phi)
+            s0, s1 = rnd.uniform(-60, 10), rnd.uniform(-10, 60)
+            ax, ay = fx + s0 * tx, fy + s0 * ty
+            dx, dy = (s1 - s0) * tx, (s1 - s0) * ty
+        else:  # through or near the centre, and degenerate segments
+            ax, ay = rnd.uniform(-300, 300), rnd.uniform(-300, 300)
+            dx, dy = (-2 * ax, -2 * ay) if kind < 0.95 else (0.0, 0.0)
+        segs.append((ax, ay, dx, dy))
+    df = spark.createDataFrame(segs, "ax double, ay double, dx double, dy double")
+    out = G.with_clip(df, "ax", "ay", "dx", "dy", r, "c").collect()
+    for row in out:
+        ref = _clip_brute(row.ax, row.ay, row.dx, row.dy, r)
+        got = row.c_ok and row.c_lo <= row.c_hi
+        seg_len = math.hypot(row.dx, row.dy)
+        if seg_len == 0:
+            assert got == (ref is not None)
+            continue
+        if ref is None:
+            assert not got or (row.c_hi - row.c_lo) * seg_len < 1e-6
+        else:
+            assert got or (ref[1] - ref[0]) * seg_len < 1e-6
+            if got:
+                assert (row.c_hi - row.c_lo) * seg_len == pytest.approx((ref[1] - ref[0]) * seg_len, abs=1e-6)
