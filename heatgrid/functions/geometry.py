@@ -228,46 +228,54 @@ def with_clip(df: DataFrame, ax: str, ay: str, dx: str, dy: str, r: float, name:
     p = f"_{name}_"
     a_x, a_y, d_x, d_y = col(ax), col(ay), col(dx), col(dy)
     gate = need if need is not None else F.lit(True)
-    df = (
-        df.withColumn(p + "need", gate)
-        .withColumn(p + "dd", F.when(col(p + "need"), d_x * d_x + d_y * d_y))
-        .withColumn(p + "ad", a_x * d_x + a_y * d_y)
-        .withColumn(p + "aa", a_x * a_x + a_y * a_y)
-    )
-    disc = col(p + "ad") * col(p + "ad") - col(p + "dd") * (col(p + "aa") - _lit(float(r) * r))
-    df = df.withColumn(p + "disc", disc).withColumn(p + "root", F.sqrt(F.greatest(col(p + "disc"), _lit(0.0))))
-    df = df.withColumn(p + "t1", F.try_divide(-col(p + "ad") - col(p + "root"), col(p + "dd"))).withColumn(
-        p + "t2", F.try_divide(-col(p + "ad") + col(p + "root"), col(p + "dd"))
-    )
+    df = df.withColumns({p + "need": gate})
+    on = col(p + "need")
+    df = df.withColumns({
+        p + "dd": F.when(on, d_x * d_x + d_y * d_y),
+        p + "ad": F.when(on, a_x * d_x + a_y * d_y),
+        p + "aa": F.when(on, a_x * a_x + a_y * a_y),
+    })
+    dd, ad = col(p + "dd"), col(p + "ad")
+    df = df.withColumns({p + "disc": ad * ad - dd * (col(p + "aa") - _lit(float(r) * r))})
+    df = df.withColumns({p + "root": F.sqrt(F.greatest(col(p + "disc"), _lit(0.0)))})
+    root = col(p + "root")
+    df = df.withColumns({
+        p + "t1": F.try_divide(-ad - root, dd),
+        p + "t2": F.try_divide(-ad + root, dd),
+    })
+    sectors = {}
     for end in ("1", "2"):
         t = col(p + "t" + end)
         angle = F.pmod(F.atan2(a_y + t * d_y, a_x + t * d_x), _lit(2 * math.pi))
-        df = df.withColumn(p + "s" + end, F.floor(angle / _lit(_SECTOR)))
-    edges = []
+        sectors[p + "s" + end] = F.floor(angle / _lit(_SECTOR))
+    df = df.withColumns(sectors)
+    edges, normals = [], {}
     for end in ("1", "2"):
         for shift in (-1, 0, 1):
             e = f"{p}e{end}{shift + 1}"
             ang = (col(p + "s" + end) + _lit(shift + 0.5)) * _lit(_SECTOR)
-            df = df.withColumn(e + "x", F.cos(ang)).withColumn(e + "y", F.sin(ang))
-            df = df.withColumn(e + "num", _lit(r * _COS_HALF) - (col(e + "x") * a_x + col(e + "y") * a_y))
-            df = df.withColumn(e + "den", col(e + "x") * d_x + col(e + "y") * d_y)
+            normals[e + "x"] = F.cos(ang)
+            normals[e + "y"] = F.sin(ang)
             edges.append(e)
+    df = df.withColumns(normals)
+    terms = {}
+    for e in edges:
+        terms[e + "num"] = _lit(r * _COS_HALF) - (col(e + "x") * a_x + col(e + "y") * a_y)
+        terms[e + "den"] = col(e + "x") * d_x + col(e + "y") * d_y
+    df = df.withColumns(terms)
     enter = [F.when(col(e + "den") < 0, col(e + "num") / col(e + "den")) for e in edges]
     leave = [F.when(col(e + "den") > 0, col(e + "num") / col(e + "den")) for e in edges]
     blocked = _any([(col(e + "den") == 0) & (col(e + "num") < 0) for e in edges])
-    moving = col(p + "dd") > 0
-    skip = ~F.coalesce(col(p + "need"), F.lit(False))
-    df = df.withColumn(
-        f"{name}_lo",
-        F.when(skip, F.lit(None)).when(moving, F.greatest(_lit(0.0), col(p + "t1"), *enter)).otherwise(_lit(0.0)),
-    ).withColumn(
-        f"{name}_hi",
-        F.when(skip, F.lit(None)).when(moving, F.least(_lit(1.0), col(p + "t2"), *leave)).otherwise(_lit(1.0)),
-    ).withColumn(
-        f"{name}_ok",
-        F.when(skip, F.lit(None)).when(moving, (col(p + "disc") >= 0) & ~blocked)
+    moving = dd > 0
+    skip = ~F.coalesce(on, F.lit(False))
+    df = df.withColumns({
+        f"{name}_lo": F.when(skip, F.lit(None)).when(moving, F.greatest(_lit(0.0), col(p + "t1"), *enter))
+        .otherwise(_lit(0.0)),
+        f"{name}_hi": F.when(skip, F.lit(None)).when(moving, F.least(_lit(1.0), col(p + "t2"), *leave))
+        .otherwise(_lit(1.0)),
+        f"{name}_ok": F.when(skip, F.lit(None)).when(moving, (col(p + "disc") >= 0) & ~blocked)
         .otherwise(reach(a_x, a_y) <= _lit(float(r))),
-    )
+    })
     return df.drop(*[c for c in df.columns if c.startswith(p)])
 
 

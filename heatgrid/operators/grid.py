@@ -14,6 +14,14 @@ is replicated over those buckets. The table of hot cells has at most
 ``(rows_left + rows_right) / rows_per_task`` rows, so its size is bounded by
 construction; it is broadcast only after counting it, and joined by shuffle
 otherwise.
+
+The same small aggregate also estimates the join's work, the number of
+candidate pairs ``sum(n_shape * n_probe)`` over cells. The exact tests after
+the join cost CPU per pair, not per shuffled byte, so both sides are
+repartitioned on the join key into ``ceil(pairs / pairs_per_task)``
+partitions (at least twice the default parallelism) instead of leaving the
+count to byte-based coalescing, which would put a whole small-but-busy join
+into a couple of tasks.
 """
 
 from __future__ import annotations
@@ -35,6 +43,8 @@ class GridSpec:
     cell_size: float
     rows_per_task: int = 200_000
     max_broadcast_cells: int = 1_000_000
+    pairs_per_task: int = 500_000
+    max_partitions: int = 200_000
 
 
 def default_grid(max_radius: float, rows_per_task: int = 200_000) -> GridSpec:
@@ -81,21 +91,27 @@ def salt_hot_cells(
     per_task = F.lit(int(spec.rows_per_task))
     shape_load = shapes.groupBy(*CELL_COLS).agg(F.count(F.lit(1)).alias("n_shape"))
     probe_load = probes.groupBy(*CELL_COLS).agg(F.count(F.lit(1)).alias("n_probe"))
-    hot = (
-        shape_load.join(probe_load, CELL_COLS, "inner")
-        .where((F.col("n_shape") > per_task) | (F.col("n_probe") > per_task))
-        .select(
-            *CELL_COLS,
-            F.ceil(F.col("n_shape") / per_task).cast("int").alias("s_shape"),
-            F.ceil(F.col("n_probe") / per_task).cast("int").alias("s_probe"),
-        )
+    loads = shape_load.join(probe_load, CELL_COLS, "inner")
+    is_hot = (F.col("n_shape") > per_task) | (F.col("n_probe") > per_task)
+    hot = loads.where(is_hot).select(
+        *CELL_COLS,
+        F.ceil(F.col("n_shape") / per_task).cast("int").alias("s_shape"),
+        F.ceil(F.col("n_probe") / per_task).cast("int").alias("s_probe"),
     )
-    n_hot = hot.count()
+    summary = loads.agg(
+        F.sum(F.col("n_shape") * F.col("n_probe")).alias("pairs"),
+        F.count(F.when(is_hot, 1)).alias("n_hot"),
+    ).first()
+    pairs = int(summary["pairs"] or 0)
+    n_hot = int(summary["n_hot"] or 0)
+    spark = shapes.sparkSession
+    floor_parts = 2 * spark.sparkContext.defaultParallelism
+    parts = min(spec.max_partitions, max(floor_parts, -(-pairs // spec.pairs_per_task)))
     if n_hot == 0:
         zero = F.lit(0).cast("int")
         return (
-            shapes.withColumn("salt_shape", zero).withColumn("salt_probe", zero),
-            probes.withColumn("salt_shape", zero).withColumn("salt_probe", zero),
+            shapes.withColumn("salt_shape", zero).withColumn("salt_probe", zero).repartition(parts, *JOIN_COLS),
+            probes.withColumn("salt_shape", zero).withColumn("salt_probe", zero).repartition(parts, *JOIN_COLS),
         )
     if n_hot <= spec.max_broadcast_cells:
         hot = F.broadcast(hot)
@@ -111,6 +127,6 @@ def salt_hot_cells(
         )
 
     return (
-        salted(shapes, shape_key, "shape", "probe"),
-        salted(probes, probe_key, "probe", "shape"),
+        salted(shapes, shape_key, "shape", "probe").repartition(parts, *JOIN_COLS),
+        salted(probes, probe_key, "probe", "shape").repartition(parts, *JOIN_COLS),
     )

@@ -169,7 +169,7 @@ class HeatModel:
 
 def fit_classifier(train: DataFrame, features: list[str], label: str = LABEL,
                    labels: list[str] | None = None, max_iter: int = 5000, tol: float = 1e-9,
-                   C: float = 1.0) -> HeatModel:
+                   C: float = 1.0, rows_per_partition: int = 200_000) -> HeatModel:
     """Fit the balanced, L2-penalized multinomial model on ``train``.
 
     ``train`` needs the feature columns and ``label``; rows with a null label
@@ -181,6 +181,10 @@ def fit_classifier(train: DataFrame, features: list[str], label: str = LABEL,
         raise ValueError(f"Need at least two classes to fit a classifier, found {labels}.")
     weighted = balanced_weights(lab, label).withColumn("label_index", label_index_column(labels, label).cast("double"))
     n_train = weighted.count()
+    # Every L-BFGS iteration is one pass over the training rows; keep about
+    # rows_per_partition rows per task so small training sets do not pay for
+    # many near-empty tasks per iteration, while large ones stay spread out.
+    weighted = weighted.coalesce(max(1, -(-n_train // rows_per_partition)))
     st = fit_standardizer(weighted, features)
     zcols = ["z_" + c for c in features]
     pipe = Pipeline(

@@ -54,16 +54,13 @@ def point_locations(points: DataFrame) -> DataFrame:
 def _polygon_parts(df: DataFrame, geom: str) -> DataFrame:
     """Projected geometry, its vertices, bounding box and area for a polygon column."""
     g = G.project_polygon(F.col(geom))
-    return (
-        df.withColumn("_g", g)
-        .withColumn("verts", G.flat_vertices(F.col("_g"), 3))
-        .withColumn("xmin", F.array_min(F.transform("verts", lambda v: v["x"])))
-        .withColumn("xmax", F.array_max(F.transform("verts", lambda v: v["x"])))
-        .withColumn("ymin", F.array_min(F.transform("verts", lambda v: v["y"])))
-        .withColumn("ymax", F.array_max(F.transform("verts", lambda v: v["y"])))
-        .withColumn("bldg_area_m2", G.polygon_area(F.col("_g")))
-        .drop("_g")
-    )
+    df = df.withColumns({"_g": g})
+    df = df.withColumns({"verts": G.flat_vertices(F.col("_g"), 3), "bldg_area_m2": G.polygon_area(F.col("_g"))})
+    xs = F.transform("verts", lambda v: v["x"])
+    ys = F.transform("verts", lambda v: v["y"])
+    return df.withColumns({
+        "xmin": F.array_min(xs), "xmax": F.array_max(xs), "ymin": F.array_min(ys), "ymax": F.array_max(ys),
+    }).drop("_g")
 
 
 def _has_vertices(geom: Column, depth: int) -> Column:
@@ -258,11 +255,11 @@ def _intersect_pairs(
     )
     a_x, a_y, d_x, d_y = F.col("rax"), F.col("ray"), F.col("rdx"), F.col("rdy")
     cand = cand.withColumn("dist", G.segment_distance(a_x, a_y, d_x, d_y)).where(F.col("dist") <= R)
-    cand = (
-        cand.withColumn("seg_len", F.hypot(d_x, d_y))
-        .withColumn("reach_a", G.reach(a_x, a_y))
-        .withColumn("reach_b", G.reach(a_x + d_x, a_y + d_y))
-    )
+    cand = cand.withColumns({
+        "seg_len": F.hypot(d_x, d_y),
+        "reach_a": G.reach(a_x, a_y),
+        "reach_b": G.reach(a_x + d_x, a_y + d_y),
+    })
     dist, ra, rb = F.col("dist"), F.col("reach_a"), F.col("reach_b")
     for r in clip_radii:
         cand = G.with_clip(cand, "rax", "ray", "rdx", "rdy", r, f"c{r}", G.needs_length_clip(dist, ra, rb, r))

@@ -2,9 +2,11 @@
 
 Each job takes DataFrames and output paths and returns its headline result
 as a DataFrame. Results that several later steps read (the sampled feature
-table, the scored test rows) are checkpointed to the session's reliable
-checkpoint folder, which cuts the lineage back to the spatial joins and lets
-a lost executor be replaced without recomputing them.
+table, the scored test rows) are written once as Parquet below the session's
+shared checkpoint folder and read back. That cuts the lineage back to the
+spatial joins, so a lost executor is replaced without recomputing them, and
+unlike ``DataFrame.checkpoint`` on an uncached plan it computes the result
+only once.
 """
 
 from __future__ import annotations
@@ -24,13 +26,17 @@ from heatgrid.schema import (
     building_feature_names,
     feature_names,
 )
-from heatgrid.session import ensure_checkpoint_dir
+from heatgrid.session import ensure_checkpoint_dir, output_dir
 from heatgrid.sources import layers
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder below the shared checkpoint folder and read it back."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = output_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def density_by_class(points: DataFrame, footprints: DataFrame, out_dir: str | None = None,
@@ -76,14 +82,16 @@ def evaluate_model(points: DataFrame, footprints: DataFrame, roads_df: DataFrame
     nine features of :func:`build_feature_table`. The confusion matrix is
     written as CSV under ``out_dir``/confusion_matrix.csv.
     """
-    sample = sampling.sample_points(points, n, seed)
+    # The sample is small and every spatial step reads it; write it once.
+    sample = _checkpoint(sampling.sample_points(points, n, seed), "sample")
     if roads_df is None:
         cols = building_feature_names(DEFAULT_RADII)
         table = feat.building_features(sample, footprints)
     else:
         cols = feature_names(DEFAULT_RADII)
         table = feat.feature_table(sample, footprints, roads_df)
-    table = _checkpoint(sampling.stratified_split(table, seed, test_fraction))
+    # Written once: the split's class counts and both split halves read it back.
+    table = sampling.stratified_split(_checkpoint(table, "sample_features"), seed, test_fraction)
     labels = model.distinct_labels(table)
     if len(labels) < 2:
         raise ValueError(f"Need at least two classes to evaluate a classifier, found {labels}.")

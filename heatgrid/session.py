@@ -9,7 +9,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution with skew-join
-# splitting and partition coalescing, and Arrow for pandas interchange.
+# splitting and partition coalescing, and Arrow for pandas interchange. The
+# feature jobs build large column expressions on the Python side; without the
+# per-call debugging context each expression costs about a third of the JVM
+# round trips.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
