@@ -1,7 +1,9 @@
 """Descriptive statistics, class counts, extents and layer profiles.
 
-All of these are single aggregations (with partial aggregation on the map
-side), so they scale with the table and return a handful of rows.
+Moments and counts are single aggregations with partial aggregation on the
+map side; exact quantiles rank combined values across partitions (see
+:mod:`heatgrid.operators.quantiles`). All of them scale with the table and
+return a handful of rows.
 """
 
 from __future__ import annotations
@@ -12,9 +14,11 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from heatgrid.functions.geometry import is_finite
+from heatgrid.operators.quantiles import exact_quantiles
 from heatgrid.schema import CRS_LONLAT, HEAT_CLASSES, LABEL
 
 QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_NAMES = ("q25", "q50", "q75")
 
 
 def labelled(points: DataFrame, label: str = LABEL) -> DataFrame:
@@ -42,40 +46,50 @@ def describe_feature(df: DataFrame, column: str, approx_accuracy: int | None = N
     """count, mean, sample std, min, quartiles and max of one column.
 
     Quartiles interpolate linearly between order statistics (on 1..4 the first
-    quartile is 1.75). With ``approx_accuracy`` they come from the mergeable
-    quantile sketch of ``percentile_approx`` instead, whose rank error is
-    about ``1/approx_accuracy`` of the row count.
+    quartile is 1.75), ranked by :func:`exact_quantiles` so that no task holds
+    the whole column. With ``approx_accuracy`` they come from the mergeable
+    quantile sketch of ``percentile_approx`` instead, whose rank error is about
+    ``1/approx_accuracy`` of the row count.
     """
     c = F.col(column).cast("double")
     if approx_accuracy:
         q = F.percentile_approx(c, list(QUARTILES), approx_accuracy)
-    else:
-        q = F.percentile(c, F.array(*[F.lit(p) for p in QUARTILES]))
-    out = df.agg(*_moments(c), q.alias("_q"), F.max(c).alias("max"))
-    return out.select(
-        F.col("count").cast("long"), "mean", "std", "min",
-        F.col("_q")[0].cast("double").alias("q25"), F.col("_q")[1].cast("double").alias("q50"),
-        F.col("_q")[2].cast("double").alias("q75"), "max",
+        out = df.agg(*_moments(c), q.alias("_q"), F.max(c).alias("max"))
+        return out.select(
+            F.col("count").cast("long"), "mean", "std", "min",
+            F.col("_q")[0].cast("double").alias("q25"), F.col("_q")[1].cast("double").alias("q50"),
+            F.col("_q")[2].cast("double").alias("q75"), "max",
+        )
+    moments = df.agg(*_moments(c), F.max(c).alias("max")).withColumn("_one", F.lit(1))
+    quarts = exact_quantiles(df, column, list(QUARTILES), names=list(QUARTILE_NAMES)).withColumn("_one", F.lit(1))
+    # Both sides hold one row; the left join keeps the row of an all-null column.
+    return moments.join(quarts, "_one", "left").select(
+        F.col("count").cast("long"), "mean", "std", "min", *QUARTILE_NAMES, "max",
     )
 
 
+def _long_features(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
+    """Unpivot feature columns into (feature, value) rows, keeping ``keep`` columns."""
+    return df.select(
+        *keep,
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
+        ).alias("_kv"),
+    ).select(*keep, "_kv.feature", "_kv.value")
+
+
 def describe_features(df: DataFrame, columns: list[str]) -> DataFrame:
-    """:func:`describe_feature` for several columns, one row per column, in one pass.
+    """:func:`describe_feature` for several columns, one row per column.
 
-    The columns are unpivoted into (feature, value) rows and aggregated by
-    feature, so a single job computes all of them.
+    The columns are unpivoted into (feature, value) rows, so one aggregation
+    gives the moments and one ranking gives the quartiles of all of them.
     """
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
-        ).alias("_kv")
-    ).select("_kv.feature", "_kv.value")
-    q = F.percentile(F.col("value"), F.array(*[F.lit(p) for p in QUARTILES]))
-    out = long.groupBy("feature").agg(*_moments(F.col("value")), q.alias("_q"), F.max("value").alias("max"))
+    long = _long_features(df, columns, [])
+    moments = long.groupBy("feature").agg(*_moments(F.col("value")), F.max("value").alias("max"))
+    quarts = exact_quantiles(long, "value", list(QUARTILES), groups=["feature"], names=list(QUARTILE_NAMES))
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("feature"))
-    return out.select(
-        "feature", F.col("count").cast("long"), "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
+    return moments.join(quarts, "feature", "left").select(
+        "feature", F.col("count").cast("long"), "mean", "std", "min", *QUARTILE_NAMES,
         F.col("max").cast("double"), order.alias("_o"),
     ).orderBy("_o").drop("_o")
 
@@ -85,43 +99,44 @@ def summary_by_class(df: DataFrame, column: str, label: str = LABEL,
     """count, mean, median, sample std, min and max of a column per non-null label.
 
     The median is the exact middle value (the mean of the two middle values for
-    an even count) or, with ``approx_accuracy``, a sketch estimate.
+    an even count), ranked by :func:`exact_quantiles` so that a class with most
+    of the rows is not held by one task, or, with ``approx_accuracy``, a sketch
+    estimate.
     """
     c = F.col(column)
-    med = F.percentile_approx(c, 0.5, approx_accuracy) if approx_accuracy else F.median(c)
     out_t = c if keep_type else c.cast("double")
-    return (
-        labelled(df, label)
-        .groupBy(label)
-        .agg(
-            F.count(c).alias("count"),
-            F.avg(c).alias("mean"),
-            med.cast("double").alias("median"),
-            F.stddev_samp(c).alias("std"),
-            F.min(out_t).alias("min"),
-            F.max(out_t).alias("max"),
-        )
-        .select(label, F.col("count").cast("long"), "mean", "median", "std", "min", "max")
-    )
+    rows = labelled(df, label)
+    aggs = [
+        F.count(c).alias("count"),
+        F.avg(c).alias("mean"),
+        F.stddev_samp(c).alias("std"),
+        F.min(out_t).alias("min"),
+        F.max(out_t).alias("max"),
+    ]
+    if approx_accuracy:
+        aggs.append(F.percentile_approx(c, 0.5, approx_accuracy).cast("double").alias("median"))
+        out = rows.groupBy(label).agg(*aggs)
+    else:
+        medians = exact_quantiles(rows, column, [0.5], groups=[label], names=["median"])
+        out = rows.groupBy(label).agg(*aggs).join(medians, label, "left")
+    return out.select(label, F.col("count").cast("long"), "mean", "median", "std", "min", "max")
 
 
 def feature_summary_by_class(df: DataFrame, columns: list[str], label: str = LABEL) -> DataFrame:
-    """:func:`summary_by_class` for several columns: one row per (label, feature), in one pass."""
-    long = labelled(df, label).select(
-        label,
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
-        ).alias("_kv"),
-    ).select(label, "_kv.feature", "_kv.value")
+    """:func:`summary_by_class` for several columns: one row per (label, feature)."""
+    long = _long_features(labelled(df, label), columns, [label])
     v = F.col("value")
-    return long.groupBy(label, "feature").agg(
+    moments = long.groupBy(label, "feature").agg(
         F.count(v).cast("long").alias("count"),
         F.avg(v).alias("mean"),
-        F.median(v).alias("median"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     )
+    medians = exact_quantiles(long, "value", [0.5], groups=[label, "feature"], names=["median"])
+    return moments.join(medians, [label, "feature"], "left").select(
+        label, "feature", "count", "mean", "median", "std", "min", "max",
+    )
 
 
 def padded_bbox(points: DataFrame, margin: float = 0.01, lon: str = "Longitude",
