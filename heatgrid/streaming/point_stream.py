@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
@@ -94,6 +95,20 @@ def read_class_distribution(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ upsert
+def newest_per_key(rows: DataFrame, key: str = "point_id", order=("loaded_at", "surveyed_at")) -> DataFrame:
+    """One row per ``key``: the newest by ``order``, ties broken by the remaining columns.
+
+    The choice depends only on the rows, so a replayed batch keeps the same
+    row. The window holds the rows of one key of one batch.
+    """
+    present = [c for c in order if c in rows.columns]
+    # Maps have no order; every other column takes part in the tie-break.
+    rest = [f.name for f in rows.schema.fields
+            if f.name != key and f.name not in present and not isinstance(f.dataType, T.MapType)]
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in present + rest])
+    return rows.withColumn("_newest", F.row_number().over(w)).where(F.col("_newest") == 1).drop("_newest")
+
+
 def merge_by_key(spark: SparkSession, updates: DataFrame, table_dir: str, version: int,
                  key: str = "point_id") -> str:
     """Merge ``updates`` into the stored table by ``key``: replace matching rows, insert new ones.
@@ -106,7 +121,7 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, table_dir: str, versio
     """
     target = os.path.join(table_dir, f"v={version:08d}")
     prev = _latest_version(spark, table_dir, below=version)
-    upd = updates.dropDuplicates([key])
+    upd = newest_per_key(updates, key)
     if prev is None:
         merged = upd
     else:
@@ -168,6 +183,7 @@ __all__ = [
     "read_point_features",
     "start_class_distribution",
     "read_class_distribution",
+    "newest_per_key",
     "merge_by_key",
     "read_merged",
     "start_feature_upsert",

@@ -68,3 +68,23 @@ def test_upsert_replay_is_idempotent(spark, data_root):
     once = sorted(point_stream.read_merged(spark, table_dir).collect())
     point_stream.merge_by_key(spark, full, table_dir, version=2)  # the same batch again
     assert sorted(point_stream.read_merged(spark, table_dir).collect()) == once == sorted(full.collect())
+
+
+def test_newest_per_key_is_deterministic(spark):
+    # Made-up readings: point 1 arrives three times, twice with the same load time.
+    rows = [
+        (1, "2024-01-01 00:00:00", "2023-12-31 00:00:00", "a"),
+        (1, "2024-01-02 00:00:00", "2023-12-31 00:00:00", "b"),
+        (1, "2024-01-02 00:00:00", "2023-12-31 00:00:00", "c"),
+        (2, None, None, "x"),
+        (2, "2024-01-01 00:00:00", None, "y"),
+        (3, "2024-01-01 00:00:00", "2023-12-30 00:00:00", "z"),
+    ]
+    df = spark.createDataFrame(rows, "point_id long, loaded_at string, surveyed_at string, remarks string")
+    df = df.selectExpr("point_id", "cast(loaded_at as timestamp) loaded_at",
+                       "cast(surveyed_at as timestamp) surveyed_at", "remarks")
+    picks = []
+    for parts in (1, 3):
+        got = point_stream.newest_per_key(df.repartition(parts))
+        picks.append(sorted((r["point_id"], r["remarks"]) for r in got.collect()))
+    assert picks[0] == picks[1] == [(1, "c"), (2, "y"), (3, "z")]
