@@ -207,3 +207,32 @@ def fit_classifier(train: DataFrame, features: list[str], label: str = LABEL,
     )
     model = pipe.fit(weighted)
     return HeatModel(model, labels, st, n_train)
+
+
+def feature_importance(coefficients: DataFrame) -> DataFrame:
+    """Per (class, feature) of a fitted model: the feature's kind and radius and its weight.
+
+    Features are z-scored before fitting, so a coefficient's magnitude is the
+    change in the class's log-odds per standard deviation of the feature and
+    magnitudes compare across features. Columns: class, feature, kind (the
+    name without its radius suffix), radius_m, coefficient, importance (its
+    absolute value), share (of the class's total importance) and rank within
+    the class (1 = largest). Intercepts are left out.
+    """
+    terms = coefficients.where(F.col("term") != "intercept")
+    pattern = r"^(.*)_(\d+)m$"
+    radius = F.regexp_extract("term", pattern, 2)
+    by_class = Window.partitionBy("class")
+    imp = F.abs(F.col("coefficient"))
+    return terms.select(
+        "class",
+        F.col("term").alias("feature"),
+        F.when(radius != "", F.regexp_extract("term", pattern, 1)).otherwise(F.col("term")).alias("kind"),
+        F.when(radius != "", radius.cast("int")).alias("radius_m"),
+        "coefficient",
+        imp.alias("importance"),
+    ).select(
+        "*",
+        (F.col("importance") / F.sum("importance").over(by_class)).alias("share"),
+        F.row_number().over(by_class.orderBy(F.col("importance").desc(), F.col("feature"))).alias("rank"),
+    )

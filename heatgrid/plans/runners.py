@@ -338,6 +338,12 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.coefficients(spark)
 
 
+def feature_importance_by_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feature and radius weigh most for each heat class in the model fitted on all labelled points."""
+    _, fitted = _fitted_on_all(spark, data_dir)
+    return model.feature_importance(fitted.coefficients(spark))
+
+
 def predict_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted heat class of every labelled point under the model fitted on all of them."""
     table, fitted = _fitted_on_all(spark, data_dir)

@@ -80,3 +80,26 @@ def test_balanced_weights_sum(spark):
     w = {r.point_id: r.weight for r in model.balanced_weights(df).collect()}
     assert sum(w.values()) == pytest.approx(8)
     assert w[0] == pytest.approx(8 / (2 * 6)) and w[7] == pytest.approx(8 / (2 * 2))
+
+
+def test_feature_importance_parses_radius_and_ranks(spark):
+    coefs = spark.createDataFrame(
+        [
+            ("High", "bldg_count_50m", -0.5, 1.0, 1.0),
+            ("High", "road_len_m_200m", 1.5, 1.0, 1.0),
+            ("High", "plain", 0.0, 1.0, 1.0),
+            ("High", "intercept", 3.0, None, None),
+            ("Low", "bldg_count_50m", 2.0, 1.0, 1.0),
+            ("Low", "road_len_m_200m", -2.0, 1.0, 1.0),
+        ],
+        "class string, term string, coefficient double, mean double, std double",
+    )
+    rows = {(r["class"], r.feature): r for r in model.feature_importance(coefs).collect()}
+    assert set(rows) == {("High", "bldg_count_50m"), ("High", "road_len_m_200m"), ("High", "plain"),
+                         ("Low", "bldg_count_50m"), ("Low", "road_len_m_200m")}
+    hi = rows[("High", "road_len_m_200m")]
+    assert (hi.kind, hi.radius_m, hi.importance, hi.share, hi["rank"]) == ("road_len_m", 200, 1.5, 0.75, 1)
+    assert rows[("High", "plain")].radius_m is None and rows[("High", "plain")].kind == "plain"
+    # Equal magnitudes rank by feature name.
+    assert rows[("Low", "bldg_count_50m")]["rank"] == 1 and rows[("Low", "road_len_m_200m")]["rank"] == 2
+    assert rows[("Low", "bldg_count_50m")].share == 0.5
