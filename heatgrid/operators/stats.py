@@ -139,6 +139,37 @@ def feature_summary_by_class(df: DataFrame, columns: list[str], label: str = LAB
     )
 
 
+def station_drift(table: DataFrame, features: list[str], label: str = LABEL, station: str = "station",
+                  at: str = "surveyed_at", classes=HEAT_CLASSES) -> DataFrame:
+    """Per (station, survey month): class mix and feature means, and how the mix moves.
+
+    Columns: station, month (start of the UTC month of ``at``), n_readings,
+    n_labelled, ``share_<class>`` (of the labelled readings), ``share_change_<class>``
+    (the month's share minus the station's share over all its months) and
+    ``mean_<feature>``. A station whose mix or densities jump between months
+    was probably moved or miscalibrated. The grouping aggregates map-side
+    first, so a station with most of the readings costs one partial row per
+    task; the per-station window spans that station's months only.
+    """
+    lab = F.col(label)
+    aggs = [F.count(F.lit(1)).alias("n_readings"), F.count(lab).alias("n_labelled")]
+    aggs += [F.sum(F.when(lab == c, 1).otherwise(0)).alias(f"_n_{c}") for c in classes]
+    aggs += [F.avg(F.col(f)).alias(f"mean_{f}") for f in features]
+    months = table.groupBy(F.col(station).alias("station"), F.date_trunc("month", F.col(at)).alias("month")).agg(*aggs)
+    whole = Window.partitionBy("station")
+    shares, changes = [], []
+    for c in classes:
+        # Months or stations without labelled readings get null shares.
+        share = F.try_divide(F.col(f"_n_{c}"), F.col("n_labelled"))
+        overall = F.try_divide(F.sum(f"_n_{c}").over(whole), F.sum("n_labelled").over(whole))
+        shares.append(share.alias(f"share_{c}"))
+        changes.append((share - overall).alias(f"share_change_{c}"))
+    return months.select(
+        "station", "month", F.col("n_readings").cast("long"), F.col("n_labelled").cast("long"),
+        *shares, *changes, *[f"mean_{f}" for f in features],
+    )
+
+
 def padded_bbox(points: DataFrame, margin: float = 0.01, lon: str = "Longitude",
                 lat: str = "Latitude") -> DataFrame:
     """Extent of all points with finite coordinates, widened by ``margin`` degrees on each side."""

@@ -241,6 +241,11 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.describe_features(_feature_table(spark, data_dir), FEATURES)
 
 
+def station_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and survey month: class mix, its change against the station's whole record, feature means."""
+    return stats.station_drift(_feature_table(spark, data_dir), FEATURES)
+
+
 def summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per heat class: count, mean, median, deviation and extremes of the 100-unit building count."""
     t = feat.building_count_feature(_points(spark, data_dir), _footprints(spark, data_dir), 100)

@@ -103,3 +103,38 @@ def test_within_pairs_reach(spark):
     for r in pairs:
         by.setdefault(r.building_id, set()).add(r.radius_m)
     assert by == {1: {50, 100, 200}, 2: {100, 200}, 3: {200}, 4: {50, 100, 200}, 5: {200}}
+
+
+def test_station_drift_matches_pandas(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    from heatgrid.operators import stats
+
+    # Made-up readings: one busy station, a month without labels, a repeated row and a null time.
+    t = dt.datetime
+    rows = [
+        ("A", t(2022, 1, 3), "High", 1.0), ("A", t(2022, 1, 9), "Low", 3.0), ("A", t(2022, 1, 9), "Low", 3.0),
+        ("A", t(2022, 2, 1), "High", 5.0), ("A", t(2022, 2, 28, 23), None, None),
+        ("B", t(2022, 1, 31), None, 2.0), ("B", None, "Medium", 4.0),
+    ]
+    df = spark.createDataFrame(rows, "station string, surveyed_at timestamp, UHI_Class string, f double")
+    got = {(r.station, r.month): r for r in stats.station_drift(df, ["f"]).collect()}
+    pdf = pd.DataFrame(rows, columns=["station", "at", "cls", "f"])
+    pdf["month"] = pdf["at"].dt.to_period("M").dt.to_timestamp()
+    assert len(got) == pdf.groupby(["station", "month"], dropna=False).ngroups
+    for (st, month), g in pdf.groupby(["station", "month"], dropna=False):
+        key = (st, None if pd.isna(month) else month.to_pydatetime())
+        r = got[key]
+        assert r.n_readings == len(g) and r.n_labelled == g["cls"].notna().sum()
+        whole = pdf[pdf.station == st]
+        for c in ("High", "Low", "Medium"):
+            lab = g["cls"].notna().sum()
+            share = (g["cls"] == c).sum() / lab if lab else None
+            overall = (whole["cls"] == c).sum() / whole["cls"].notna().sum()
+            assert (r[f"share_{c}"] is None) if share is None else abs(r[f"share_{c}"] - share) < 1e-12
+            if share is not None:
+                assert abs(r[f"share_change_{c}"] - (share - overall)) < 1e-12
+        m = g["f"].mean()
+        assert (r.mean_f is None) if pd.isna(m) else abs(r.mean_f - m) < 1e-12
