@@ -19,6 +19,8 @@ Two granularities are offered:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,33 @@ from heatgrid.operators.grid import (
 LOC = ["lx", "ly"]  # projected position of a survey point
 
 
+@dataclass(frozen=True)
+class PreparedLayer:
+    """A footprint or road layer projected, collapsed by geometry and keyed by grid cell.
+
+    Built by :func:`prepare_footprints` or :func:`prepare_roads` for joins up
+    to ``max_radius`` on cells of ``cell_size``. The preparation does not
+    depend on the points, so a layer that is joined many times (every
+    micro-batch of a stream) is prepared and stored once.
+    """
+
+    table: DataFrame
+    max_radius: float
+    cell_size: float
+
+    def spec_for(self, max_radius: float, spec: GridSpec | None) -> GridSpec:
+        if float(max_radius) != self.max_radius:
+            raise ValueError(f"layer prepared for radius {self.max_radius}, used with {max_radius}")
+        if spec is not None and spec.cell_size != self.cell_size:
+            raise ValueError(f"layer prepared for cells of {self.cell_size}, used with {spec.cell_size}")
+        return spec or GridSpec(cell_size=self.cell_size)
+
+    def stored(self, path: str) -> PreparedLayer:
+        """Write the table to ``path`` and return the layer reading it back."""
+        self.table.write.mode("overwrite").parquet(path)
+        return PreparedLayer(self.table.sparkSession.read.parquet(path), self.max_radius, self.cell_size)
+
+
 # ------------------------------------------------------------------ layers
 def with_location(points: DataFrame, lon: str = "Longitude", lat: str = "Latitude") -> DataFrame:
     """Add the projected position ``lx, ly``; null when a coordinate is null or non-finite."""
@@ -68,10 +97,35 @@ def _has_vertices(geom: Column, depth: int) -> Column:
 
 
 # ------------------------------------------------------------ within join
+def _footprint_cells(footprints: DataFrame, size: float) -> DataFrame:
+    """Footprints with vertices, keyed by the cell ``cx, cy`` of their first projected vertex."""
+    shapes = footprints.where(_has_vertices(F.col("geometry"), 3)).withColumn(
+        "_v0", G.project_xy(F.get(F.get(F.get(F.col("geometry"), 0), 0), 0))
+    )
+    return shapes.withColumn("cx", cell_of(F.col("_v0.x"), size)).withColumn(
+        "cy", cell_of(F.col("_v0.y"), size)
+    ).drop("_v0").where(F.col("cx").isNotNull() & F.col("cy").isNotNull())
+
+
+def _shape_bounds(shapes: DataFrame, max_radius: float) -> DataFrame:
+    """Projected vertices, area and box; a footprint wider or taller than the largest buffer is dropped."""
+    R = float(max_radius)
+    shapes = _polygon_parts(shapes, "geometry").drop("geometry")
+    return shapes.where((F.col("xmax") - F.col("xmin") <= 2 * R) & (F.col("ymax") - F.col("ymin") <= 2 * R))
+
+
+def prepare_footprints(footprints: DataFrame, max_radius: float, spec: GridSpec | None = None) -> PreparedLayer:
+    """Footprints keyed by cell, one row per distinct geometry with its number of copies ``mult``."""
+    spec = spec or default_grid(max_radius)
+    shapes = _footprint_cells(footprints.select("geometry"), spec.cell_size)
+    shapes = shapes.groupBy("cx", "cy", "geometry").agg(F.count(F.lit(1)).alias("mult"))
+    return PreparedLayer(_shape_bounds(shapes, max_radius), float(max_radius), spec.cell_size)
+
+
 def _within_pairs(
     probes: DataFrame,
     probe_key: list[str],
-    footprints: DataFrame,
+    footprints: DataFrame | PreparedLayer,
     max_radius: float,
     spec: GridSpec,
     dedupe: bool,
@@ -81,32 +135,25 @@ def _within_pairs(
     ``probes`` carries ``lx, ly`` and ``probe_key``. Each footprint is keyed by
     the cell of its first vertex (a contained footprint has that vertex inside
     the buffer) and each probe by the up to 3x3 cells its buffer box covers.
-    With ``dedupe`` the result has ``mult`` (number of identical footprints)
-    instead of ``building_id``.
+    With ``dedupe`` (or a prepared layer) identical footprints are one row with
+    ``mult`` copies instead of a ``building_id``.
     """
     R = float(max_radius)
     size = spec.cell_size
-    shapes = footprints.where(_has_vertices(F.col("geometry"), 3)).withColumn(
-        "_v0", G.project_xy(F.get(F.get(F.get(F.col("geometry"), 0), 0), 0))
-    )
-    shapes = shapes.withColumn("cx", cell_of(F.col("_v0.x"), size)).withColumn(
-        "cy", cell_of(F.col("_v0.y"), size)
-    ).drop("_v0").where(F.col("cx").isNotNull() & F.col("cy").isNotNull())
     cells = cells_of_box(F.col("lx") - R, F.col("ly") - R, F.col("lx") + R, F.col("ly") + R, size)
     probes = probes.withColumn("_c", F.explode(cells)).select(
         *probe_key, *[c for c in LOC if c not in probe_key], F.col("_c.cx").alias("cx"),
         F.col("_c.cy").alias("cy"),
     )
-    shapes_s, probes_s = salt_hot_cells(shapes, probes, ["building_id"], probe_key, spec)
-    if dedupe:
-        shapes_s = shapes_s.groupBy(*JOIN_COLS, "geometry").agg(F.count(F.lit(1)).alias("mult"))
+    if isinstance(footprints, PreparedLayer) or dedupe:
+        prepared = footprints if isinstance(footprints, PreparedLayer) else prepare_footprints(footprints, R, spec)
+        shapes_s, probes_s = salt_hot_cells(
+            prepared.table, probes, ["xmin", "ymin", "xmax", "ymax", "bldg_area_m2"], probe_key, spec
+        )
     else:
-        shapes_s = shapes_s.select(*JOIN_COLS, "building_id", "geometry")
-    shapes_s = _polygon_parts(shapes_s, "geometry").drop("geometry")
-    # A footprint wider or taller than the largest buffer can never be within it.
-    shapes_s = shapes_s.where(
-        (F.col("xmax") - F.col("xmin") <= 2 * R) & (F.col("ymax") - F.col("ymin") <= 2 * R)
-    )
+        shapes = _footprint_cells(footprints, size)
+        shapes_s, probes_s = salt_hot_cells(shapes, probes, ["building_id"], probe_key, spec)
+        shapes_s = _shape_bounds(shapes_s.select(*JOIN_COLS, "building_id", "geometry"), R)
     pairs = shapes_s.join(probes_s, JOIN_COLS).where(
         (F.col("xmin") >= F.col("lx") - R)
         & (F.col("xmax") <= F.col("lx") + R)
@@ -119,20 +166,22 @@ def _within_pairs(
 
 def building_location_features(
     points: DataFrame,
-    footprints: DataFrame,
+    footprints: DataFrame | PreparedLayer,
     radii=(50, 100, 200),
     spec: GridSpec | None = None,
 ) -> DataFrame:
     """Per distinct point position: footprint count and area within each radius.
 
+    ``footprints`` is the layer itself or its :func:`prepare_footprints` form.
     Only positions with at least one footprint within the largest radius get a row.
     """
     radii = sorted(int(r) for r in radii)
-    spec = spec or default_grid(max(radii))
-    pairs = _within_pairs(
-        point_locations(points), LOC, footprints.select("building_id", "geometry"),
-        max(radii), spec, dedupe=True,
-    )
+    if isinstance(footprints, PreparedLayer):
+        spec = footprints.spec_for(max(radii), spec)
+    else:
+        spec = spec or default_grid(max(radii))
+        footprints = footprints.select("building_id", "geometry")
+    pairs = _within_pairs(point_locations(points), LOC, footprints, max(radii), spec, dedupe=True)
     aggs = []
     for r in radii:
         inside = F.col("reach_m") <= F.lit(float(r))
@@ -226,10 +275,18 @@ def _segment_cells(shapes: DataFrame, max_radius: float, size: float) -> DataFra
     ).drop("_c")
 
 
+def prepare_roads(roads: DataFrame, max_radius: float, spec: GridSpec | None = None) -> PreparedLayer:
+    """Road segments keyed by every cell within ``max_radius``; a line, its reverse and copies are one shape."""
+    spec = spec or default_grid(max_radius)
+    shapes = _road_shapes(roads.select("road_id", "geometry"), dedupe=True)
+    return PreparedLayer(_segment_cells(shapes, float(max_radius), spec.cell_size), float(max_radius),
+                         spec.cell_size)
+
+
 def _intersect_pairs(
     probes: DataFrame,
     probe_key: list[str],
-    roads: DataFrame,
+    roads: DataFrame | PreparedLayer,
     radii: list[int],
     clip_radii: list[int],
     spec: GridSpec,
@@ -242,7 +299,10 @@ def _intersect_pairs(
     """
     R = float(max(radii))
     size = spec.cell_size
-    segs = _segment_cells(_road_shapes(roads, dedupe), R, size)
+    if isinstance(roads, PreparedLayer):
+        segs = roads.table
+    else:
+        segs = _segment_cells(_road_shapes(roads, dedupe), R, size)
     probes = probes.withColumn("cx", cell_of(F.col("lx"), size)).withColumn("cy", cell_of(F.col("ly"), size))
     segs_s, probes_s = salt_hot_cells(segs, probes, ["rkey", "ax", "ay"], probe_key, spec)
     cand = segs_s.join(probes_s, JOIN_COLS)
@@ -276,7 +336,7 @@ def _intersect_pairs(
 
 def road_location_features(
     points: DataFrame,
-    roads: DataFrame,
+    roads: DataFrame | PreparedLayer,
     radii=(50, 100, 200),
     clip_radii=(200,),
     spec: GridSpec | None = None,
@@ -290,16 +350,18 @@ def road_location_features(
     length of every touching edge, both directions of two-way streets) and
     ``{clipped_prefix}_{r}m`` for each clip radius (only the part inside);
     with ``count_prefix`` also the number of touching edges per radius.
-    Only positions with at least one touching road get a row.
+    ``roads`` is the layer itself or its :func:`prepare_roads` form for the
+    largest of all radii. Only positions with at least one touching road get a row.
     """
     radii = sorted(int(r) for r in radii)
     clip_radii = sorted(int(r) for r in clip_radii)
     all_radii = sorted(set(radii) | set(clip_radii))
-    spec = spec or default_grid(max(all_radii))
-    pairs = _intersect_pairs(
-        point_locations(points), LOC, roads.select("road_id", "geometry"), all_radii, clip_radii,
-        spec, dedupe=True,
-    )
+    if isinstance(roads, PreparedLayer):
+        spec = roads.spec_for(max(all_radii), spec)
+    else:
+        spec = spec or default_grid(max(all_radii))
+        roads = roads.select("road_id", "geometry")
+    pairs = _intersect_pairs(point_locations(points), LOC, roads, all_radii, clip_radii, spec, dedupe=True)
     aggs = []
     for r in radii:
         aggs.append(

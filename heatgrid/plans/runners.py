@@ -495,7 +495,7 @@ def stream_point_features(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "stream_point_features")
     point_stream.start_point_features(
         _reading_stream(spark, data_dir), _footprints(spark, data_dir), _roads(spark, data_dir),
-        os.path.join(out, "features"), os.path.join(out, "checkpoint"),
+        os.path.join(out, "features"), os.path.join(out, "checkpoint"), layers_dir=os.path.join(out, "layers"),
     )
     return point_stream.read_point_features(spark, os.path.join(out, "features"))
 
@@ -505,7 +505,7 @@ def upsert_point_features(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "upsert_point_features")
     point_stream.start_feature_upsert(
         _reading_stream(spark, data_dir), _footprints(spark, data_dir), _roads(spark, data_dir),
-        os.path.join(out, "table"), os.path.join(out, "checkpoint"),
+        os.path.join(out, "table"), os.path.join(out, "checkpoint"), layers_dir=os.path.join(out, "layers"),
     )
     return point_stream.read_merged(spark, os.path.join(out, "table"))
 

@@ -9,7 +9,10 @@ no reading is lost and none is emitted twice.
 
 Feature computation joins each batch against fixed footprint and road layers
 with the same grid joins as the batch jobs, so a reading's features do not
-depend on when it arrives: late readings are processed like any other.
+depend on when it arrives: late readings are processed like any other. Given
+a ``layers_dir``, the layers are projected, collapsed and keyed by grid cell
+once when the stream starts and stored there; every batch then joins the
+stored tables instead of preparing the layers again.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from heatgrid.operators import features as feat
-from heatgrid.schema import LABEL
+from heatgrid.operators import spatial
+from heatgrid.schema import DEFAULT_RADII, LABEL
 
 
 def reading_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
@@ -35,6 +39,21 @@ def reading_stream(spark: SparkSession, source_dir: str, schema, glob: str | Non
     return reader.parquet(source_dir)
 
 
+def prepare_layers(footprints: DataFrame, roads: DataFrame, layers_dir: str, radii=DEFAULT_RADII):
+    """Prepare both fixed layers for the largest radius, store them below ``layers_dir`` and read them back."""
+    r = max(int(x) for x in radii)
+    return (
+        spatial.prepare_footprints(footprints, r).stored(os.path.join(layers_dir, "footprints")),
+        spatial.prepare_roads(roads, r).stored(os.path.join(layers_dir, "roads")),
+    )
+
+
+def _fixed_layers(footprints, roads, layers_dir: str | None):
+    if layers_dir is None:
+        return footprints, roads
+    return prepare_layers(footprints, roads, layers_dir)
+
+
 def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
     if until_done:
         query.awaitTermination()
@@ -44,13 +63,14 @@ def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
 
 
 def start_point_features(readings: DataFrame, footprints: DataFrame, roads: DataFrame, out_dir: str,
-                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                         checkpoint_dir: str, available_now: bool = True,
+                         layers_dir: str | None = None) -> StreamingQuery:
     """Compute the nine density features of every arriving reading and append them to ``out_dir``.
 
-    Footprint and road geometries are projected and deduplicated per batch
-    inside the feature join; to reuse them across batches, pass layers that
-    are already cached or written.
+    With ``layers_dir`` the fixed layers are prepared and stored once at the
+    start; without it each batch prepares them inside its feature join.
     """
+    footprints, roads = _fixed_layers(footprints, roads, layers_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table = feat.feature_table(batch, footprints, roads)
@@ -160,13 +180,15 @@ def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_feature_upsert(readings: DataFrame, footprints: DataFrame, roads: DataFrame, table_dir: str,
-                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                         checkpoint_dir: str, available_now: bool = True,
+                         layers_dir: str | None = None) -> StreamingQuery:
     """Keep a stored feature table current: each batch's features are merged in by ``point_id``.
 
     The batch id is the version number, so a batch replayed after a restart
     rewrites its own version from the same predecessor and the table ends up
-    unchanged.
+    unchanged. ``layers_dir`` works as in :func:`start_point_features`.
     """
+    footprints, roads = _fixed_layers(footprints, roads, layers_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table = feat.feature_table(batch, footprints, roads)
@@ -179,6 +201,7 @@ def start_feature_upsert(readings: DataFrame, footprints: DataFrame, roads: Data
 
 __all__ = [
     "reading_stream",
+    "prepare_layers",
     "start_point_features",
     "read_point_features",
     "start_class_distribution",

@@ -51,3 +51,27 @@ def test_pairs_match_counts_under_salting(spark):
     counted = {r.point_id: r["count"] for r in pairs.groupBy("point_id").count().collect()}
     assert sum(per_point.values()) == pairs.count()
     assert all(counted.get(k, 0) == v for k, v in per_point.items())
+
+
+def test_prepared_layers_give_the_same_features(spark, data_root):
+    import os
+
+    import pytest
+
+    from heatgrid.operators import features as feat
+    from heatgrid.operators import spatial
+
+    d = os.path.join(data_root, "odd")
+    pts = spark.read.parquet(os.path.join(d, "heat_points.parquet"))
+    fp = spark.read.parquet(os.path.join(d, "footprints.parquet"))
+    rd = spark.read.parquet(os.path.join(d, "road_edges.parquet"))
+    pfp, prd = spatial.prepare_footprints(fp, 200), spatial.prepare_roads(rd, 200)
+    raw = {r.point_id: r for r in feat.feature_table(pts, fp, rd).collect()}
+    prepared = {r.point_id: r for r in feat.feature_table(pts, pfp, prd).collect()}
+    assert raw.keys() == prepared.keys()
+    for k, r in raw.items():
+        for c, v in r.asDict().items():
+            w = prepared[k][c]
+            assert (v == w) if not isinstance(v, float) else abs(v - w) <= 1e-9 * max(1.0, abs(v)), (k, c)
+    with pytest.raises(ValueError):
+        spatial.building_location_features(pts, pfp, radii=[50, 100])

@@ -38,7 +38,9 @@ def test_feature_stream_resumes(spark, data_root):
     assert point_stream.read_point_features(spark, out).count() == parts[0].num_rows + parts[1].num_rows
     for i, part in enumerate(parts[2:], start=2):
         pq.write_table(part, os.path.join(src, f"arrival-{i}.parquet"))
-    point_stream.start_point_features(point_stream.reading_stream(spark, src, pts.schema), fp, rd, out, ckpt)
+    # The resumed run joins layers prepared and stored once at its start.
+    point_stream.start_point_features(point_stream.reading_stream(spark, src, pts.schema), fp, rd, out, ckpt,
+                                      layers_dir=os.path.join(work, "layers"))
     got = point_stream.read_point_features(spark, out)
     expected = feat.feature_table(pts, fp, rd)
     assert got.count() == pts.count() == got.select("point_id").distinct().count()
