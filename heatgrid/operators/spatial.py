@@ -136,7 +136,9 @@ def _within_pairs(
     the cell of its first vertex (a contained footprint has that vertex inside
     the buffer) and each probe by the up to 3x3 cells its buffer box covers.
     With ``dedupe`` (or a prepared layer) identical footprints are one row with
-    ``mult`` copies instead of a ``building_id``.
+    ``mult`` copies instead of a ``building_id``. A prepared layer was collapsed
+    when it was stored; a raw one is collapsed after salting, within the
+    partitioning of the join.
     """
     R = float(max_radius)
     size = spec.cell_size
@@ -145,15 +147,19 @@ def _within_pairs(
         *probe_key, *[c for c in LOC if c not in probe_key], F.col("_c.cx").alias("cx"),
         F.col("_c.cy").alias("cy"),
     )
-    if isinstance(footprints, PreparedLayer) or dedupe:
-        prepared = footprints if isinstance(footprints, PreparedLayer) else prepare_footprints(footprints, R, spec)
+    if isinstance(footprints, PreparedLayer):
         shapes_s, probes_s = salt_hot_cells(
-            prepared.table, probes, ["xmin", "ymin", "xmax", "ymax", "bldg_area_m2"], probe_key, spec
+            footprints.table, probes, ["xmin", "ymin", "xmax", "ymax", "bldg_area_m2"], probe_key, spec
         )
     else:
         shapes = _footprint_cells(footprints, size)
         shapes_s, probes_s = salt_hot_cells(shapes, probes, ["building_id"], probe_key, spec)
-        shapes_s = _shape_bounds(shapes_s.select(*JOIN_COLS, "building_id", "geometry"), R)
+        # Collapsing copies after the salted repartition reuses its partitioning: no extra shuffle.
+        if dedupe:
+            shapes_s = shapes_s.groupBy(*JOIN_COLS, "geometry").agg(F.count(F.lit(1)).alias("mult"))
+        else:
+            shapes_s = shapes_s.select(*JOIN_COLS, "building_id", "geometry")
+        shapes_s = _shape_bounds(shapes_s, R)
     pairs = shapes_s.join(probes_s, JOIN_COLS).where(
         (F.col("xmin") >= F.col("lx") - R)
         & (F.col("xmax") <= F.col("lx") + R)

@@ -44,7 +44,21 @@ def test_feature_stream_resumes(spark, data_root):
     got = point_stream.read_point_features(spark, out)
     expected = feat.feature_table(pts, fp, rd)
     assert got.count() == pts.count() == got.select("point_id").distinct().count()
-    assert sorted(got.select(*expected.columns).collect()) == sorted(expected.collect())
+    assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
+
+
+def assert_same_rows(got, expected):
+    """Equal rows by point_id; sums of floats may differ in the last bits with the order of addition."""
+    g = {r.point_id: r.asDict() for r in got}
+    e = {r.point_id: r.asDict() for r in expected}
+    assert g.keys() == e.keys()
+    for k, row in e.items():
+        for c, v in row.items():
+            w = g[k][c]
+            if isinstance(v, float) and isinstance(w, float):
+                assert abs(v - w) <= 1e-9 * max(1.0, abs(v)), (k, c, v, w)
+            else:
+                assert v == w, (k, c, v, w)
 
 
 def test_class_distribution_stream_resumes(spark, data_root):
