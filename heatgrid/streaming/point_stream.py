@@ -131,52 +131,85 @@ def newest_per_key(rows: DataFrame, key: str = "point_id", order=("loaded_at", "
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, table_dir: str, version: int,
                  key: str = "point_id") -> str:
-    """Merge ``updates`` into the stored table by ``key``: replace matching rows, insert new ones.
-
-    Each merge writes a complete new version folder (``v=<version>``) from
-    the previous version minus the updated keys, plus the updates; nothing is
-    deleted. Writing the same batch again as the same version reproduces the
-    same folder, so a replay leaves the table unchanged. The version folder
-    is returned.
+    """Merge ``updates`` into the table under ``table_dir`` by ``key``; returns the change-set folder.
+
+    Merge on read: the batch's rows, one per key (the newest, see
+    :func:`newest_per_key`), are written as change set ``v=<version>`` and
+    nothing else is touched, so a merge costs the size of the batch, not of
+    the table. :func:`read_merged` gives, per key, the row of the highest
+    version: an existing key is replaced, a new one inserted, none deleted.
+    Writing the same batch again as the same version rewrites the same
+    folder, so a replay leaves the table unchanged.
     """
     target = os.path.join(table_dir, f"v={version:08d}")
-    prev = _latest_version(spark, table_dir, below=version)
-    upd = newest_per_key(updates, key)
-    if prev is None:
-        merged = upd
-    else:
-        old = spark.read.parquet(prev)
-        merged = old.join(upd.select(key), key, "left_anti").unionByName(upd)
-    merged.write.mode("overwrite").parquet(target)
+    newest_per_key(updates, key).write.mode("overwrite").parquet(target)
     return target
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _finished(spark: SparkSession, table_dir: str, prefix: str) -> list[int]:
+    """Numbers of the completely written ``<prefix>=<n>`` folders, ascending."""
+    fs, path, jvm = _fs_and_path(spark, table_dir)
     if not fs.exists(path):
         return []
     out = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
         done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-        if name.startswith("v=") and done:
-            out.append(int(name[2:]))
+        if name.startswith(prefix + "=") and done:
+            out.append(int(name[len(prefix) + 1:]))
     return sorted(out)
 
 
-def _latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> str | None:
-    vs = [v for v in _versions(spark, table_dir) if below is None or v < below]
-    return os.path.join(table_dir, f"v={vs[-1]:08d}") if vs else None
+def read_merged(spark: SparkSession, table_dir: str, key: str = "point_id") -> DataFrame:
+    """The current table: per key, the row of the highest version.
 
+    Reads the latest snapshot written by :func:`compact` (if any) and the
+    change sets after it. The choice per key is a ``max_by`` aggregate, which
+    combines map-side, so a key updated in every batch is not collected into
+    one task.
+    """
+    snaps = _finished(spark, table_dir, "snapshot")
+    base = snaps[-1] if snaps else 0
+    changes = [v for v in _finished(spark, table_dir, "v") if v > base]
+    parts = []
+    if snaps:
+        parts.append(spark.read.parquet(os.path.join(table_dir, f"snapshot={base:08d}")).withColumn(
+            "_version", F.lit(base)))
+    for v in changes:
+        parts.append(spark.read.parquet(os.path.join(table_dir, f"v={v:08d}")).withColumn("_version", F.lit(v)))
+    if not parts:
+        raise FileNotFoundError(f"no merged table under {table_dir}")
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    cols = [c for c in rows.columns if c != "_version"]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_version")).alias("_row"))
+    return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
 
-def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current version of a table maintained by :func:`merge_by_key`."""
-    latest = _latest_version(spark, table_dir)
-    if latest is None:
+
+def compact(spark: SparkSession, table_dir: str, key: str = "point_id") -> str:
+    """Write the current table as a snapshot at the highest version; later reads start from it.
+
+    Earlier change sets stay in place (nothing is deleted); readers skip them.
+    Compacting again at the same version rewrites the same rows.
+    """
+    versions = _finished(spark, table_dir, "v") + _finished(spark, table_dir, "snapshot")
+    if not versions:
         raise FileNotFoundError(f"no merged table under {table_dir}")
-    return spark.read.parquet(latest)
+    top = max(versions)
+    snaps = _finished(spark, table_dir, "snapshot")
+    if snaps and snaps[-1] == top:
+        return os.path.join(table_dir, f"snapshot={top:08d}")
+    # Written to a fresh folder name, so the snapshot never reads itself.
+    target = os.path.join(table_dir, f"snapshot={top:08d}")
+    read_merged(spark, table_dir, key).write.mode("overwrite").parquet(target)
+    return target
 
 
 def start_feature_upsert(readings: DataFrame, footprints: DataFrame, roads: DataFrame, table_dir: str,
@@ -185,8 +218,10 @@ def start_feature_upsert(readings: DataFrame, footprints: DataFrame, roads: Data
     """Keep a stored feature table current: each batch's features are merged in by ``point_id``.
 
     The batch id is the version number, so a batch replayed after a restart
-    rewrites its own version from the same predecessor and the table ends up
-    unchanged. ``layers_dir`` works as in :func:`start_point_features`.
+    rewrites its own change set and the table ends up unchanged. Read the
+    table with :func:`read_merged`; run :func:`compact` now and then so reads
+    start from a recent snapshot. ``layers_dir`` works as in
+    :func:`start_point_features`.
     """
     footprints, roads = _fixed_layers(footprints, roads, layers_dir)
 
@@ -209,5 +244,6 @@ __all__ = [
     "newest_per_key",
     "merge_by_key",
     "read_merged",
+    "compact",
     "start_feature_upsert",
 ]

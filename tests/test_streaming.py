@@ -86,6 +86,32 @@ def test_upsert_replay_is_idempotent(spark, data_root):
     assert sorted(point_stream.read_merged(spark, table_dir).collect()) == once == sorted(full.collect())
 
 
+def test_merge_on_read_replaces_inserts_and_compacts(spark):
+    # Made-up feature rows: point 1 is updated twice, point 2 once, point 3 only inserted.
+    schema = "point_id long, loaded_at string, f double"
+    table_dir = os.path.join(tempfile.mkdtemp(prefix="heatgrid-merge-"), "table")
+
+    def batch(rows):
+        return spark.createDataFrame(rows, schema)
+
+    point_stream.merge_by_key(spark, batch([(1, "t1", 1.0), (2, "t1", 2.0)]), table_dir, version=1)
+    point_stream.merge_by_key(spark, batch([(1, "t2", 10.0), (3, "t2", 3.0)]), table_dir, version=2)
+
+    def current():
+        return sorted(tuple(r) for r in point_stream.read_merged(spark, table_dir).collect())
+
+    assert current() == [(1, "t2", 10.0), (2, "t1", 2.0), (3, "t2", 3.0)]
+    snap = point_stream.compact(spark, table_dir)
+    assert snap.endswith("snapshot=00000002")
+    assert current() == [(1, "t2", 10.0), (2, "t1", 2.0), (3, "t2", 3.0)]
+    # A change set after the snapshot wins over it; the key repeated within the batch keeps its newest row.
+    point_stream.merge_by_key(spark, batch([(1, "t3", 100.0), (1, "t4", 7.0), (2, "t3", None)]), table_dir, version=3)
+    assert current() == [(1, "t4", 7.0), (2, "t3", None), (3, "t2", 3.0)]
+    point_stream.compact(spark, table_dir)
+    point_stream.compact(spark, table_dir)  # compacting twice at one version changes nothing
+    assert current() == [(1, "t4", 7.0), (2, "t3", None), (3, "t2", 3.0)]
+
+
 def test_newest_per_key_is_deterministic(spark):
     # Made-up readings: point 1 arrives three times, twice with the same load time.
     rows = [
