@@ -6,8 +6,9 @@ third of all rows) lands on one executor. This method ranks values instead:
 
 1. Equal (group, value) pairs collapse into one row with their count, with
    map-side combining; a value repeated a billion times is one row.
-2. Those rows are range-partitioned and sorted by (group, value). Each key is
-   unique, so the ranges are balanced even when one value dominates.
+2. Those rows are range-partitioned into ``spark.sql.shuffle.partitions``
+   ranges and sorted by (group, value). Each key is unique, so the ranges are
+   balanced even when one value dominates.
 3. Inside each partition a running count gives every row its rank range
    relative to the partition start (Arrow batches through pandas, no shuffle).
 4. A small table of partition totals per group (at most partitions x groups
@@ -84,12 +85,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], groups: list[
         .groupBy(*[F.col(g) for g in keyed], v.alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ordered = vals.repartitionByRange(*keyed, "_v").sortWithinPartitions(*keyed, "_v")
+    # An explicit partition count keeps adaptive execution from coalescing this
+    # shuffle: the running counts and the partition totals below read it in two
+    # branches and must see the same partition ids.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = vals.repartitionByRange(parts, *keyed, "_v").sortWithinPartitions(*keyed, "_v")
     with_pid = ordered.select(F.spark_partition_id().alias("_pid"), *keyed, "_v", "_c")
     schema = T.StructType(list(with_pid.schema.fields) + [T.StructField("_before", T.LongType())])
     ranked = with_pid.mapInPandas(_running_counts(keyed), schema)
 
-    totals = ranked.groupBy("_pid", *keyed).agg(F.sum("_c").alias("_t"))
+    totals = with_pid.groupBy("_pid", *keyed).agg(F.sum("_c").alias("_t"))
     earlier = Window.partitionBy(*keyed).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # Renamed so the join back to ``ranked`` does not compare a column with itself.
     okeys = [f"_o{i}" for i in range(len(keyed))]

@@ -53,13 +53,14 @@ def odd_rows(seed=7):
     return rows
 
 
-@pytest.mark.parametrize("partitions", [1, 5])
-def test_grouped_quantiles_match_brute_force(spark, partitions):
+@pytest.mark.parametrize("partitions,coalesce", [(1, "false"), (5, "false"), (7, "true")])
+def test_grouped_quantiles_match_brute_force(spark, partitions, coalesce):
     rows = odd_rows()
     df = spark.createDataFrame(rows, "g string, v double")
     with conf(spark, **{
         "spark.sql.shuffle.partitions": partitions,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": coalesce,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
         "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
     }):
         got = {r["g"]: r for r in exact_quantiles(df, "v", PROBS, groups=["g"]).collect()}
