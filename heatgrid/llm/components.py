@@ -35,6 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     step is written to shared storage, so a lost executor repeats one step.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
+    links = stored(links, "components")
     mark = None
     while True:
         links = stored(_contract(_contract(links, large=True), large=False), "components")
