@@ -46,17 +46,19 @@ def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list
 
 
 def text_pieces(docs: DataFrame, max_tokens: int = MAX_TOKENS, text: str = "text") -> DataFrame:
-    """Cut texts into pieces of at most ``max_tokens`` words, numbered by ``piece`` from 0.
+    """Cut texts into pieces of at most ``max_tokens`` words, numbered by ``piece`` from 0, with their ``tokens``.
 
     The pieces of a text joined together are the text. Texts without words stay
     one piece.
     """
-    piece = rf"[{BLANKS}]*+(?:{WORD}+[{BLANKS}]*+){{1,{max_tokens}}}+"
-    whole = F.coalesce(F.col(text), F.lit(""))
-    pieces = F.regexp_extract_all(whole, F.lit(piece), F.lit(0))
-    cut = docs.select(*[c for c in docs.columns if c not in (text, "piece")],
-                      F.posexplode(F.when(F.size(pieces) > 0, pieces).otherwise(F.array(whole))).alias("piece", text))
-    return cut
+    pattern = rf"[{BLANKS}]*+(?:{WORD}+[{BLANKS}]*+){{1,{max_tokens}}}+"
+    others = [c for c in docs.columns if c not in (text, "piece", "tokens")]
+    counted = docs.select(*others, F.coalesce(F.col(text), F.lit("")).alias("_text"), word_count(F.col(text)).alias("_words"))
+    # Only long texts are searched for cuts.
+    long = F.col("_words") > max_tokens
+    pieces = F.when(long, F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))).otherwise(F.array("_text"))
+    cut = counted.select(*others, "_words", F.posexplode(pieces).alias("piece", text))
+    return cut.withColumn("tokens", F.when(long, word_count(F.col(text))).otherwise(F.col("_words")).cast("int")).drop("_words")
 
 
 def pack_batches(docs: DataFrame, key: str = "doc_id", text: str = "text", max_tokens: int = MAX_TOKENS,
@@ -70,8 +72,7 @@ def pack_batches(docs: DataFrame, key: str = "doc_id", text: str = "text", max_t
     """
     added = ("tokens", "padded", "batch", "slot")
     cells = 8 * max(1, math.ceil(docs.count() / RANK_ROWS))
-    pieces = text_pieces(docs.drop(*added), max_tokens, text).withColumns({
-        "tokens": word_count(F.col(text)).cast("int"), "_u": unit_hash(F.lit(seed), key, "piece")})
+    pieces = text_pieces(docs.drop(*added), max_tokens, text).withColumn("_u", unit_hash(F.lit(seed), key, "piece"))
     pieces = pieces.withColumn("_cell", F.floor(F.col("_u") * cells).cast("int"))
     sizes = stored(pieces.groupBy("tokens", "_cell").agg(F.count("*").alias("n")), "pack-lengths")
     # At most max_tokens + 1 lengths reach the driver.
