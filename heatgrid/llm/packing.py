@@ -79,12 +79,13 @@ def pack_batches(docs: DataFrame, key: str = "doc_id", text: str = "text", max_t
     found = sorted(sizes.groupBy(F.greatest("tokens", F.lit(1)).alias("t")).agg(F.sum("n")).collect())
     bounds = bucket_bounds(*np.array(found, dtype=np.int64).reshape(-1, 2).T, buckets) or [1]
 
-    padded = F.element_at(F.filter(F.array(*map(F.lit, bounds)), lambda b: b >= F.col("tokens")), 1)
+    padded = F.coalesce(*[F.when(F.col("tokens") <= b, b) for b in bounds])
     before = Window.partitionBy("padded").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("padded", padded).groupBy("padded", "_cell").agg(F.sum("n").alias("n")).select(
         "padded", "_cell", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
     row = F.row_number().over(Window.partitionBy("padded", "_cell").orderBy("_u", key, "piece"))
-    placed = pieces.withColumn("padded", padded).withColumn("_row", row).join(starts, ["padded", "_cell"])
+    # A left join: an inner one would filter on the keys below the cut, and count words again for that.
+    placed = pieces.withColumn("padded", padded).withColumn("_row", row).join(starts, ["padded", "_cell"], "left")
     place, rows = F.col("_start") + F.col("_row") - 1, F.floor(batch_tokens / F.col("padded"))
     return placed.withColumns({
         "batch": F.concat_ws("-", "padded", F.floor(place / rows)), "slot": (place % rows).cast("int"),
