@@ -8,8 +8,8 @@ candidate pair is produced once and needs no deduplication.
 
 Dense districts, repeated readings at one spot or a group of copied shapes can
 put a large share of all rows into one cell. Per cell we count rows on both
-sides; a cell with more than ``rows_per_task`` rows on either side is split
-into ``ceil(n / rows_per_task)`` salt buckets on that side, and the other side
+sides; a cell with more than ``rows_per_task`` rows on either side, or with
+very many candidate pairs, is split. By rows, a side is split into ``ceil(n / rows_per_task)`` salt buckets on that side, and the other side
 is replicated over those buckets. The table of hot cells has at most
 ``(rows_left + rows_right) / rows_per_task`` rows, so its size is bounded by
 construction; it is broadcast only after counting it, and joined by shuffle
@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 CELL_COLS = ["cx", "cy"]
 SALT_COLS = ["salt_shape", "salt_probe"]
 JOIN_COLS = CELL_COLS + SALT_COLS
+# A cell is split when its pairs would keep one task busy for more than so many tasks' share.
+HOT_CELL_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,14 @@ def cells_of_box(xmin: Column, ymin: Column, xmax: Column, ymax: Column, size: f
     )
 
 
+def _in_occupied_cells(shapes: DataFrame, probes: DataFrame, spec: GridSpec) -> DataFrame:
+    """Shapes in cells that hold a probe, filtered before any shuffle while the list of cells is short."""
+    cells = probes.select(*CELL_COLS).distinct()
+    if cells.count() > spec.max_broadcast_cells:
+        return shapes
+    return shapes.join(F.broadcast(cells), CELL_COLS, "left_semi")
+
+
 def salt_hot_cells(
     shapes: DataFrame,
     probes: DataFrame,
@@ -88,15 +98,20 @@ def salt_hot_cells(
     buckets and replicated over the ``s_probe`` probe buckets, and vice versa,
     so every (shape, probe) pair of the cell still meets in exactly one task.
     """
+    shapes = _in_occupied_cells(shapes, probes, spec)
     per_task = F.lit(int(spec.rows_per_task))
     shape_load = shapes.groupBy(*CELL_COLS).agg(F.count(F.lit(1)).alias("n_shape"))
     probe_load = probes.groupBy(*CELL_COLS).agg(F.count(F.lit(1)).alias("n_probe"))
     loads = shape_load.join(probe_load, CELL_COLS, "inner")
-    is_hot = (F.col("n_shape") > per_task) | (F.col("n_probe") > per_task)
-    hot = loads.where(is_hot).select(
-        *CELL_COLS,
-        F.ceil(F.col("n_shape") / per_task).cast("int").alias("s_shape"),
-        F.ceil(F.col("n_probe") / per_task).cast("int").alias("s_probe"),
+    # Tasks that the cell's pairs are worth, dealt to both sides in proportion to their rows.
+    tasks = F.ceil(F.col("n_shape") * F.col("n_probe") / F.lit(HOT_CELL_TASKS * spec.pairs_per_task))
+    is_hot = (F.col("n_shape") > per_task) | (F.col("n_probe") > per_task) | (tasks > 1)
+    by_pairs = F.least(F.ceil(F.sqrt(tasks * F.col("n_shape") / F.col("n_probe"))), tasks, F.col("n_shape"))
+    hot = loads.where(is_hot).withColumn(
+        "s_shape", F.greatest(F.ceil(F.col("n_shape") / per_task), by_pairs).cast("int")
+    ).select(
+        *CELL_COLS, "s_shape",
+        F.greatest(F.ceil(F.col("n_probe") / per_task), F.ceil(tasks / F.col("s_shape"))).cast("int").alias("s_probe"),
     )
     summary = loads.agg(
         F.sum(F.col("n_shape") * F.col("n_probe")).alias("pairs"),
@@ -109,9 +124,11 @@ def salt_hot_cells(
     parts = min(spec.max_partitions, max(floor_parts, -(-pairs // spec.pairs_per_task)))
     if n_hot == 0:
         zero = F.lit(0).cast("int")
+        # Dealt by cell alone: later groupings and the join can then reuse this shuffle.
+        salts = {"salt_shape": zero, "salt_probe": zero}
         return (
-            shapes.withColumn("salt_shape", zero).withColumn("salt_probe", zero).repartition(parts, *JOIN_COLS),
-            probes.withColumn("salt_shape", zero).withColumn("salt_probe", zero).repartition(parts, *JOIN_COLS),
+            shapes.repartition(parts, *CELL_COLS).withColumns(salts),
+            probes.repartition(parts, *CELL_COLS).withColumns(salts),
         )
     if n_hot <= spec.max_broadcast_cells:
         hot = F.broadcast(hot)

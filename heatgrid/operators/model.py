@@ -27,17 +27,10 @@ from pyspark.sql.window import Window
 
 from heatgrid.schema import LABEL
 
-MAX_CLASSES = 1000
 
-
-def distinct_labels(df: DataFrame, label: str = LABEL, max_classes: int = MAX_CLASSES) -> list[str]:
-    """Sorted distinct non-null labels; the list is bounded and checked before it is collected."""
-    rows = (
-        df.where(F.col(label).isNotNull()).select(label).distinct().limit(max_classes + 1).collect()
-    )
-    if len(rows) > max_classes:
-        raise ValueError(f"More than {max_classes} distinct labels in {label!r}.")
-    return sorted(r[0] for r in rows)
+def distinct_labels(df: DataFrame, label: str = LABEL) -> list[str]:
+    """Sorted distinct non-null labels; the classifier keeps a row of coefficients for each."""
+    return sorted(r[0] for r in df.where(F.col(label).isNotNull()).select(label).distinct().collect())
 
 
 def encode_labels(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -118,7 +111,7 @@ def balanced_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     whole = Window.partitionBy()
     counts = counts.withColumn("n", F.sum("n_c").over(whole)).withColumn("k", F.count(F.lit(1)).over(whole))
     weights = counts.select(label, (F.col("n") / (F.col("k") * F.col("n_c"))).alias("weight"))
-    return lab.join(F.broadcast(weights), label)
+    return lab.join(weights, label)
 
 
 @dataclass

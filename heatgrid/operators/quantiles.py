@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from heatgrid.session import output_dir
+
 _KEY = "_qkey"
 
 
@@ -85,16 +87,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], groups: list[
         .groupBy(*[F.col(g) for g in keyed], v.alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    # An explicit partition count keeps adaptive execution from coalescing this
-    # shuffle: the running counts and the partition totals below read it in two
-    # branches and must see the same partition ids.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = vals.repartitionByRange(parts, *keyed, "_v").sortWithinPartitions(*keyed, "_v")
     with_pid = ordered.select(F.spark_partition_id().alias("_pid"), *keyed, "_v", "_c")
     schema = T.StructType(list(with_pid.schema.fields) + [T.StructField("_before", T.LongType())])
-    ranked = with_pid.mapInPandas(_running_counts(keyed), schema)
+    # Stored once: the partition totals must come from the very partitions that were counted.
+    path = output_dir(df.sparkSession, "quantiles")
+    with_pid.mapInPandas(_running_counts(keyed), schema).write.parquet(path)
+    ranked = df.sparkSession.read.schema(schema).parquet(path)
 
-    totals = with_pid.groupBy("_pid", *keyed).agg(F.sum("_c").alias("_t"))
+    totals = ranked.groupBy("_pid", *keyed).agg(F.max(F.col("_before") + F.col("_c")).alias("_t"))
     earlier = Window.partitionBy(*keyed).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # Renamed so the join back to ``ranked`` does not compare a column with itself.
     okeys = [f"_o{i}" for i in range(len(keyed))]

@@ -67,54 +67,44 @@ def sample_points(points: DataFrame, n: int = 3000, seed: int = 42, label: str |
     return ranked.where(F.col("_rank") < n).select(*cols)
 
 
-def split_quotas(class_counts: dict[str, int], test_fraction: float = 0.25) -> dict[str, int]:
-    """Training rows per class for a stratified split.
+def split_quotas(class_counts: DataFrame, label: str, test_fraction: float = 0.25) -> DataFrame:
+    """Training rows per class for a stratified split, as ``quota`` beside ``label`` and ``count``.
 
     The test set has ``ceil(test_fraction * n)`` rows. Each class first gets
     ``floor(n_train * n_c / n)`` training rows; the remaining training rows go
     to the classes with the largest remainders, ties to the alphabetically
     first label.
     """
-    n = sum(class_counts.values())
-    n_test = math.ceil(test_fraction * n)
-    n_train = n - n_test
-    base = {c: (n_train * k) // n for c, k in class_counts.items()}
-    left = n_train - sum(base.values())
-    order = sorted(class_counts, key=lambda c: (-((n_train * class_counts[c]) % n), c))
-    for c in order[:left]:
-        base[c] += 1
-    return base
+    n = class_counts.agg(F.sum("count")).first()[0] or 0
+    n_train = n - math.ceil(test_fraction * n)
+    share = F.col("count") * F.lit(n_train)
+    # The windows run over one row per class.
+    whole = Window.partitionBy(F.lit(0))
+    turn = F.row_number().over(whole.orderBy(F.desc("_over"), label))
+    left = F.lit(n_train) - F.sum("_base").over(whole)
+    return (
+        class_counts.withColumn("_base", F.floor(share / F.lit(max(n, 1)))).withColumn("_over", share % F.lit(max(n, 1)))
+        .withColumn("quota", F.col("_base") + (turn <= left).cast("long")).drop("_base", "_over")
+    )
 
 
 def stratified_split(points: DataFrame, seed: int = 42, test_fraction: float = 0.25,
-                     label: str = LABEL, buckets: int = DEFAULT_BUCKETS,
-                     max_classes: int = 1000) -> DataFrame:
+                     label: str = LABEL, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``split`` ('train' or 'test') to every labelled row, keeping each class's share.
 
-    Class counts are one small aggregate; a class with fewer than two rows is
-    an error. With a single class the split is unstratified with the same sizes.
+    A class with fewer than two rows is an error, and so is a table without
+    labelled rows. There may be any number of classes.
     """
     src = points.where(F.col(label).isNotNull())
-    counts_rows = src.groupBy(label).count().limit(max_classes + 1).collect()
-    if len(counts_rows) > max_classes:
-        raise ValueError(f"More than {max_classes} distinct labels; not a class label column.")
-    counts = {r[label]: r["count"] for r in counts_rows}
-    if not counts:
-        raise ValueError("No labelled rows to split.")
-    small = sorted(c for c, k in counts.items() if k < 2)
+    counts = src.groupBy(label).count()
+    small = sorted(r[0] for r in counts.where("count < 2").limit(10).collect())
     if small:
-        raise ValueError(f"Classes with fewer than two rows cannot be split: {small}")
-    if len(counts) == 1:
-        quotas = split_quotas({"_all": sum(counts.values())}, test_fraction)
-        group_col = F.lit("_all")
-    else:
-        quotas = split_quotas(counts, test_fraction)
-        group_col = F.col(label)
-    quota_df = src.sparkSession.createDataFrame(
-        [(k, int(v)) for k, v in quotas.items()], "_grp string, _quota long"
-    )
-    ranked = _ranked(src.withColumn("_grp", group_col), draw_key("split", seed), ["_grp"], buckets)
-    out = ranked.join(F.broadcast(quota_df), "_grp").withColumn(
+        raise ValueError(f"Classes with fewer than two rows cannot be split, among them: {small}")
+    quotas = split_quotas(counts, label, test_fraction).select(F.col(label).alias("_grp"), F.col("quota").alias("_quota"))
+    if quotas.isEmpty():
+        raise ValueError("No labelled rows to split.")
+    ranked = _ranked(src.withColumn("_grp", F.col(label)), draw_key("split", seed), ["_grp"], buckets)
+    out = ranked.join(quotas, "_grp").withColumn(
         "split", F.when(F.col("_rank") < F.col("_quota"), F.lit("train")).otherwise(F.lit("test"))
     )
     return out.drop("_grp", "_k", "_rank", "_quota")

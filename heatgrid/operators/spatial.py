@@ -98,9 +98,9 @@ def _has_vertices(geom: Column, depth: int) -> Column:
 
 # ------------------------------------------------------------ within join
 def _footprint_cells(footprints: DataFrame, size: float) -> DataFrame:
-    """Footprints with vertices, keyed by the cell ``cx, cy`` of their first projected vertex."""
+    """Footprints with vertices, keyed by the cell ``cx, cy`` of the first vertex of any part."""
     shapes = footprints.where(_has_vertices(F.col("geometry"), 3)).withColumn(
-        "_v0", G.project_xy(F.get(F.get(F.get(F.col("geometry"), 0), 0), 0))
+        "_v0", G.project_xy(F.get(G.flat_vertices(F.col("geometry"), 3), 0))
     )
     return shapes.withColumn("cx", cell_of(F.col("_v0.x"), size)).withColumn(
         "cy", cell_of(F.col("_v0.y"), size)

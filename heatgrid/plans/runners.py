@@ -441,7 +441,7 @@ def write_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survey point table written as header-bearing CSV and read back as text columns."""
     path = os.path.join(output_dir(spark, "write_table_csv"), "points.csv")
     layers.write_table_csv(_points(spark, data_dir), path)
-    return spark.read.option("header", True).csv(path)
+    return layers.read_table_csv(spark, path)
 
 
 def scan_points_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,8 +450,10 @@ def scan_points_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded points with coordinate aliases resolved, from files that have them."""
-    return point_files.normalize_point_files(_read(spark, data_dir, "point_files")).points
+    """Uploaded points with coordinate aliases resolved; files without them are stored with the reason."""
+    res = point_files.normalize_point_files(_read(spark, data_dir, "point_files"))
+    res.rejected_files.write.parquet(os.path.join(output_dir(spark, "normalize_points"), "rejected_files"))
+    return res.points
 
 
 def ingest_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,6 +489,9 @@ def road_network_from_osm(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- streaming
 def _reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = _points(spark, data_dir).schema
+    path = layers.table_path(data_dir, "heat_points")
+    if layers.is_folder(spark, path):
+        return point_stream.reading_stream(spark, path, schema)
     return point_stream.reading_stream(spark, data_dir, schema, glob="heat_points.parquet")
 
 

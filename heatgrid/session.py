@@ -44,13 +44,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     A cluster names it in ``spark.checkpoint.dir``; only when nothing is set
-    (a local run) is a fresh folder created.
+    (a local run) is a fresh folder created. On a cluster, a folder of the
+    machine the session runs on would be out of the executors' reach, so a
+    missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share.")
     if not configured:
         configured = tempfile.mkdtemp(prefix="heatgrid-ckpt-")
     sc.setCheckpointDir(configured)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from heatgrid.schema import CRS_LONLAT, crs_of, with_crs
 
+# Quotes are doubled and blanks kept, as common CSV readers expect.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 OPTIONAL_ROAD_COLUMNS = ("highway", "name", "length")
 
 
@@ -24,6 +26,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
+
+
 def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
     """Read a Parquet table; a missing path raises ``FileNotFoundError``."""
     if not _exists(spark, path):
@@ -83,7 +90,12 @@ def write_table_csv(df: DataFrame, path: str, drop_geometry: bool = True) -> Non
         f.name for f in df.schema.fields
         if not (drop_geometry and f.dataType.typeName() in ("array", "struct", "map"))
     ]
-    df.select(*flat).write.mode("overwrite").option("header", True).csv(path)
+    df.select(*flat).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_table_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by :func:`write_table_csv`, as text columns."""
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

@@ -181,8 +181,10 @@ def read_merged(spark: SparkSession, table_dir: str, key: str = "point_id") -> D
     if snaps:
         parts.append(spark.read.parquet(os.path.join(table_dir, f"snapshot={base:08d}")).withColumn(
             "_version", F.lit(base)))
-    for v in changes:
-        parts.append(spark.read.parquet(os.path.join(table_dir, f"v={v:08d}")).withColumn("_version", F.lit(v)))
+    if changes:
+        # One table partitioned by version, however many batches were merged.
+        folders = [os.path.join(table_dir, f"v={v:08d}") for v in changes]
+        parts.append(spark.read.option("basePath", table_dir).parquet(*folders).withColumnRenamed("v", "_version"))
     if not parts:
         raise FileNotFoundError(f"no merged table under {table_dir}")
     rows = parts[0]

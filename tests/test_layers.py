@@ -1,3 +1,5 @@
+import csv
+import glob
 import os
 import tempfile
 
@@ -31,3 +33,12 @@ def test_footprint_flags(spark, data_root):
     bad = fp.where("NOT geometry_ok").count()
     nulls = fp.where("geometry IS NULL OR size(geometry) = 0").count()
     assert bad >= nulls > 0
+
+
+def test_csv_keeps_quotes_blanks_and_line_breaks(spark, tmp_path):
+    rows = [("1", 'say "hi", ok'), ("2", " padded "), ("3", "two\nlines")]
+    out = str(tmp_path / "table.csv")
+    layers.write_table_csv(spark.createDataFrame(rows, "a string, b string").coalesce(1), out)
+    with open(glob.glob(f"{out}/part-*")[0], newline="") as f:
+        assert [tuple(r) for r in csv.reader(f)] == [("a", "b"), *rows]
+    assert [tuple(r) for r in layers.read_table_csv(spark, out).orderBy("a").collect()] == rows

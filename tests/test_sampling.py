@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from heatgrid.operators import sampling
 
 
-def test_split_quotas_largest_remainder_ties_alphabetical():
+def quotas_of(spark, counts):
+    df = spark.createDataFrame(list(counts.items()), "label string, count long")
+    return {r.label: r.quota for r in sampling.split_quotas(df, "label").collect()}
+
+
+def test_split_quotas_largest_remainder_ties_alphabetical(spark):
     # 1,500 labelled points: High 362, Low 696, Medium 442; High and Medium tie on the remainder.
-    q = sampling.split_quotas({"High": 362, "Low": 696, "Medium": 442})
+    q = quotas_of(spark, {"High": 362, "Low": 696, "Medium": 442})
     assert q == {"High": 272, "Low": 522, "Medium": 331}
     assert sum(q.values()) == 1500 - 375
 
@@ -40,7 +45,7 @@ def test_large_n_ranked_path_matches_top_n(spark, data_root, monkeypatch):
 def test_stratified_split_sizes(spark, data_root):
     pts = spark.read.parquet(os.path.join(data_root, "odd", "heat_points.parquet"))
     counts = {r.UHI_Class: r["count"] for r in pts.where("UHI_Class IS NOT NULL").groupBy("UHI_Class").count().collect()}
-    quotas = sampling.split_quotas(counts)
+    quotas = quotas_of(spark, counts)
     out = sampling.stratified_split(pts, 42, buckets=16)
     got = {(r.UHI_Class, r.split): r["count"] for r in out.groupBy("UHI_Class", "split").count().collect()}
     for c, n in counts.items():
@@ -57,6 +62,12 @@ def test_split_rejects_tiny_class(spark):
         sampling.stratified_split(df)
 
 
+def test_split_of_many_classes(spark):
+    df = spark.range(6000).select(F.col("id").alias("point_id"), F.concat(F.lit("c"), F.col("id") % 1500).alias("UHI_Class"))
+    sizes = sampling.stratified_split(df).groupBy("UHI_Class", "split").count().collect()
+    assert {(r.split, r["count"]) for r in sizes} == {("train", 3), ("test", 1)} and len(sizes) == 3000
+
+
 def test_single_class_split_is_unstratified(spark):
     df = spark.createDataFrame([(i, "A") for i in range(10)], "point_id long, UHI_Class string")
     out = sampling.stratified_split(df)

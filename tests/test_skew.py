@@ -1,6 +1,7 @@
 """Hot spots: many readings at one position, one footprint and one road copied many times."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatgrid.operators import features as feat
@@ -75,3 +76,20 @@ def test_prepared_layers_give_the_same_features(spark, data_root):
             assert (v == w) if not isinstance(v, float) else abs(v - w) <= 1e-9 * max(1.0, abs(v)), (k, c)
     with pytest.raises(ValueError):
         spatial.building_location_features(pts, pfp, radii=[50, 100])
+
+
+def test_cells_with_many_pairs_are_split(spark):
+    points, footprints, _ = _layers(spark)
+    whole = spatial.within_pairs(points, footprints, [200], spec=GridSpec(cell_size=200.0))
+    split = spatial.within_pairs(points, footprints, [200], spec=GridSpec(cell_size=200.0, pairs_per_task=50))
+    key = lambda rows: sorted((r.point_id, r.building_id) for r in rows.collect())
+    assert key(split) == key(whole) != []
+
+
+def test_footprint_with_an_empty_first_part_counts(spark):
+    points, footprints, _ = _layers(spark)
+    usable = footprints.where("size(geometry) > 0")
+    padded = usable.withColumn("geometry", F.concat(F.slice("geometry", 1, 1).cast(usable.schema["geometry"].dataType), "geometry"))
+    emptied = padded.withColumn("geometry", F.transform("geometry", lambda part, i: F.when(i > 0, part).otherwise(F.slice(part, 1, 0))))
+    count = lambda layer: sorted(map(str, feat.building_features(points, layer, [200]).collect()))
+    assert count(emptied) == count(usable)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from heatgrid.operators import features as feat
 from heatgrid.operators import stats
+from heatgrid.plans import runners
 from heatgrid.streaming import point_stream
 
 
@@ -130,3 +131,11 @@ def test_newest_per_key_is_deterministic(spark):
         got = point_stream.newest_per_key(df.repartition(parts))
         picks.append(sorted((r["point_id"], r["remarks"]) for r in got.collect()))
     assert picks[0] == picks[1] == [(1, "c"), (2, "y"), (3, "z")]
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    points = spark.read.parquet(os.path.join(data_root, "sf0.001", "heat_points.parquet"))
+    points.repartition(3).write.parquet(str(tmp_path / "heat_points.parquet"))
+    streamed = runners.stream_class_distribution(spark, str(tmp_path)).collect()
+    single = runners.stream_class_distribution(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert sorted(map(str, streamed)) == sorted(map(str, single)) and streamed
