@@ -44,6 +44,12 @@ def mercator_y(lat: Column) -> Column:
     return _lit(EARTH_RADIUS_WEB_MERCATOR) * F.log(F.tan(_lit(math.pi / 4) + F.radians(lat) / 2))
 
 
+def lonlat_of(x: Column, y: Column) -> tuple[Column, Column]:
+    """Longitude and latitude in degrees of a Web Mercator position."""
+    return (F.degrees(x / _lit(EARTH_RADIUS_WEB_MERCATOR)),
+            F.degrees(F.atan(F.sinh(y / _lit(EARTH_RADIUS_WEB_MERCATOR)))))
+
+
 def project_xy(v: Column) -> Column:
     """Project one lon/lat vertex struct to Web Mercator."""
     return F.struct(mercator_x(v["x"]).alias("x"), mercator_y(v["y"]).alias("y"))
@@ -196,9 +202,7 @@ def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column,
 
 
 # --------------------------------------------------------- segment vs 64-gon
-_NORMALS = [
-    (math.cos((k + 0.5) * _SECTOR), math.sin((k + 0.5) * _SECTOR)) for k in range(BUFFER_SIDES)
-]
+_NORMALS = [(math.cos((k + 0.5) * _SECTOR), math.sin((k + 0.5) * _SECTOR)) for k in range(BUFFER_SIDES)]
 
 
 def with_clip(df: DataFrame, ax: str, ay: str, dx: str, dy: str, r: float, name: str,
@@ -294,9 +298,6 @@ def segment_distance(ax: Column, ay: Column, dx: Column, dy: Column) -> Column:
     return F.hypot(ax + t * dx, ay + t * dy)
 
 
-_NORMALS = [(math.cos((k + 0.5) * _SECTOR), math.sin((k + 0.5) * _SECTOR)) for k in range(BUFFER_SIDES)]
-
-
 def meets_by_edges(ax: Column, ay: Column, dx: Column, dy: Column, r: float) -> Column:
     """Exact meeting test of the segment ``a + t*d`` against all 64 edge half-planes.
 

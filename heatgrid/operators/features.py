@@ -53,6 +53,17 @@ def building_count_feature(points: DataFrame, footprints: DataFrame, radius: int
     return _zero_filled(points, loc, [col], _types([col]))
 
 
+def building_height_features(points: DataFrame, footprints: DataFrame, radii=DEFAULT_RADII) -> DataFrame:
+    """Append per radius the number, mean height and built volume of the footprints whose height is known.
+
+    Without such footprints number and volume are 0 and the mean is null.
+    """
+    loc = spatial.height_location_features(points, footprints, radii)
+    added = [c for c in loc.columns if c not in spatial.LOC]
+    filled = [F.col(c) if c.startswith("bldg_height") else F.coalesce(c, F.lit(0)).alias(c) for c in added]
+    return spatial.with_location(points).join(loc, spatial.LOC, "left").select(*points.columns, *filled)
+
+
 def road_features(points: DataFrame, roads: DataFrame, radii=DEFAULT_RADII,
                   spec: GridSpec | None = None) -> DataFrame:
     """Append the unclipped ``road_len_m_{r}m``: whole length of every edge touching each buffer."""

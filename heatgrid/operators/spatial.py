@@ -19,6 +19,7 @@ Two granularities are offered:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,7 @@ from heatgrid.operators.grid import (
     default_grid,
     salt_hot_cells,
 )
+from heatgrid.schema import CRS_LONLAT, layer_crs
 
 LOC = ["lx", "ly"]  # projected position of a survey point
 
@@ -80,9 +82,9 @@ def point_locations(points: DataFrame) -> DataFrame:
     return with_location(points).select(*LOC).where(F.col("lx").isNotNull()).distinct()
 
 
-def _polygon_parts(df: DataFrame, geom: str) -> DataFrame:
+def _polygon_parts(df: DataFrame, geom: str, crs: str) -> DataFrame:
     """Projected geometry, its vertices, bounding box and area for a polygon column."""
-    g = G.project_polygon(F.col(geom))
+    g = G.project_polygon(F.col(geom)) if crs == CRS_LONLAT else F.col(geom)
     df = df.withColumns({"_g": g})
     df = df.withColumns({"verts": G.flat_vertices(F.col("_g"), 3), "bldg_area_m2": G.polygon_area(F.col("_g"))})
     xs = F.transform("verts", lambda v: v["x"])
@@ -97,29 +99,31 @@ def _has_vertices(geom: Column, depth: int) -> Column:
 
 
 # ------------------------------------------------------------ within join
-def _footprint_cells(footprints: DataFrame, size: float) -> DataFrame:
+def _footprint_cells(footprints: DataFrame, size: float, crs: str) -> DataFrame:
     """Footprints with vertices, keyed by the cell ``cx, cy`` of the first vertex of any part."""
+    first = F.get(G.flat_vertices(F.col("geometry"), 3), 0)
     shapes = footprints.where(_has_vertices(F.col("geometry"), 3)).withColumn(
-        "_v0", G.project_xy(F.get(G.flat_vertices(F.col("geometry"), 3), 0))
+        "_v0", G.project_xy(first) if crs == CRS_LONLAT else first
     )
     return shapes.withColumn("cx", cell_of(F.col("_v0.x"), size)).withColumn(
         "cy", cell_of(F.col("_v0.y"), size)
     ).drop("_v0").where(F.col("cx").isNotNull() & F.col("cy").isNotNull())
 
 
-def _shape_bounds(shapes: DataFrame, max_radius: float) -> DataFrame:
+def _shape_bounds(shapes: DataFrame, max_radius: float, crs: str) -> DataFrame:
     """Projected vertices, area and box; a footprint wider or taller than the largest buffer is dropped."""
     R = float(max_radius)
-    shapes = _polygon_parts(shapes, "geometry").drop("geometry")
+    shapes = _polygon_parts(shapes, "geometry", crs).drop("geometry")
     return shapes.where((F.col("xmax") - F.col("xmin") <= 2 * R) & (F.col("ymax") - F.col("ymin") <= 2 * R))
 
 
 def prepare_footprints(footprints: DataFrame, max_radius: float, spec: GridSpec | None = None) -> PreparedLayer:
     """Footprints keyed by cell, one row per distinct geometry with its number of copies ``mult``."""
     spec = spec or default_grid(max_radius)
-    shapes = _footprint_cells(footprints.select("geometry"), spec.cell_size)
+    crs = layer_crs(footprints, "footprint")
+    shapes = _footprint_cells(footprints.select("geometry"), spec.cell_size, crs)
     shapes = shapes.groupBy("cx", "cy", "geometry").agg(F.count(F.lit(1)).alias("mult"))
-    return PreparedLayer(_shape_bounds(shapes, max_radius), float(max_radius), spec.cell_size)
+    return PreparedLayer(_shape_bounds(shapes, max_radius, crs), float(max_radius), spec.cell_size)
 
 
 def _within_pairs(
@@ -129,14 +133,15 @@ def _within_pairs(
     max_radius: float,
     spec: GridSpec,
     dedupe: bool,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """Pairs (probe, footprint) with the footprint wholly inside the probe's largest buffer.
 
     ``probes`` carries ``lx, ly`` and ``probe_key``. Each footprint is keyed by
     the cell of its first vertex (a contained footprint has that vertex inside
     the buffer) and each probe by the up to 3x3 cells its buffer box covers.
-    With ``dedupe`` (or a prepared layer) identical footprints are one row with
-    ``mult`` copies instead of a ``building_id``. A prepared layer was collapsed
+    With ``dedupe`` (or a prepared layer) footprints with equal geometry and
+    ``attributes`` are one row with ``mult`` copies instead of a ``building_id``. A prepared layer was collapsed
     when it was stored; a raw one is collapsed after salting, within the
     partitioning of the join.
     """
@@ -152,14 +157,15 @@ def _within_pairs(
             footprints.table, probes, ["xmin", "ymin", "xmax", "ymax", "bldg_area_m2"], probe_key, spec
         )
     else:
-        shapes = _footprint_cells(footprints, size)
+        crs = layer_crs(footprints, "footprint")
+        shapes = _footprint_cells(footprints, size, crs)
         shapes_s, probes_s = salt_hot_cells(shapes, probes, ["building_id"], probe_key, spec)
         # Collapsing copies after the salted repartition reuses its partitioning: no extra shuffle.
         if dedupe:
-            shapes_s = shapes_s.groupBy(*JOIN_COLS, "geometry").agg(F.count(F.lit(1)).alias("mult"))
+            shapes_s = shapes_s.groupBy(*JOIN_COLS, "geometry", *attributes).agg(F.count(F.lit(1)).alias("mult"))
         else:
-            shapes_s = shapes_s.select(*JOIN_COLS, "building_id", "geometry")
-        shapes_s = _shape_bounds(shapes_s, R)
+            shapes_s = shapes_s.select(*JOIN_COLS, "building_id", "geometry", *attributes)
+        shapes_s = _shape_bounds(shapes_s, R, crs)
     pairs = shapes_s.join(probes_s, JOIN_COLS).where(
         (F.col("xmin") >= F.col("lx") - R)
         & (F.col("xmax") <= F.col("lx") + R)
@@ -200,6 +206,27 @@ def building_location_features(
     return pairs.groupBy(*LOC).agg(*aggs)
 
 
+def height_location_features(points: DataFrame, footprints: DataFrame, radii=(50, 100, 200),
+                             height: str = "height_m", spec: GridSpec | None = None) -> DataFrame:
+    """Per distinct point position and radius: footprints of known height, their mean height and built volume.
+
+    A height that is null, not finite or not above zero is unknown.
+    """
+    radii = sorted(int(r) for r in radii)
+    h = F.col(height)
+    known = footprints.where(G.is_finite(h) & (h > 0)).select("building_id", "geometry", h.alias("height"))
+    pairs = _within_pairs(point_locations(points), LOC, known, max(radii), spec or default_grid(max(radii)),
+                          dedupe=True, attributes=["height"])
+    aggs = []
+    for r in radii:
+        total = lambda value: F.sum(F.when(F.col("reach_m") <= float(r), value))
+        n = total(F.col("mult"))
+        aggs += [n.alias(f"bldg_known_{r}m"),
+                 (total(F.col("mult") * F.col("height")) / n).alias(f"bldg_height_m_{r}m"),
+                 total(F.col("mult") * F.col("bldg_area_m2") * F.col("height")).alias(f"bldg_volume_m3_{r}m")]
+    return pairs.groupBy(*LOC).agg(*aggs)
+
+
 def within_pairs(
     points: DataFrame,
     footprints: DataFrame,
@@ -241,7 +268,7 @@ def _road_shapes(roads: DataFrame, dedupe: bool) -> DataFrame:
     )
 
 
-def _segment_cells(shapes: DataFrame, max_radius: float, size: float) -> DataFrame:
+def _segment_cells(shapes: DataFrame, max_radius: float, size: float, crs: str) -> DataFrame:
     """One row per (road segment, grid cell within ``max_radius`` of the segment).
 
     A long segment is cut into pieces no longer than a cell before covering,
@@ -249,7 +276,7 @@ def _segment_cells(shapes: DataFrame, max_radius: float, size: float) -> DataFra
     """
     R = float(max_radius)
     segs = (
-        shapes.withColumn("_g", G.project_line(F.col("geometry")))
+        shapes.withColumn("_g", G.project_line(F.col("geometry")) if crs == CRS_LONLAT else F.col("geometry"))
         .withColumn("road_len_m", G.line_length(F.col("_g")))
         .withColumn("_s", F.explode(G.line_segments(F.col("_g"))))
         .select(
@@ -285,8 +312,8 @@ def prepare_roads(roads: DataFrame, max_radius: float, spec: GridSpec | None = N
     """Road segments keyed by every cell within ``max_radius``; a line, its reverse and copies are one shape."""
     spec = spec or default_grid(max_radius)
     shapes = _road_shapes(roads.select("road_id", "geometry"), dedupe=True)
-    return PreparedLayer(_segment_cells(shapes, float(max_radius), spec.cell_size), float(max_radius),
-                         spec.cell_size)
+    cells = _segment_cells(shapes, float(max_radius), spec.cell_size, layer_crs(roads, "road"))
+    return PreparedLayer(cells, float(max_radius), spec.cell_size)
 
 
 def _intersect_pairs(
@@ -308,7 +335,7 @@ def _intersect_pairs(
     if isinstance(roads, PreparedLayer):
         segs = roads.table
     else:
-        segs = _segment_cells(_road_shapes(roads, dedupe), R, size)
+        segs = _segment_cells(_road_shapes(roads, dedupe), R, size, layer_crs(roads, "road"))
     probes = probes.withColumn("cx", cell_of(F.col("lx"), size)).withColumn("cy", cell_of(F.col("ly"), size))
     segs_s, probes_s = salt_hot_cells(segs, probes, ["rkey", "ax", "ay"], probe_key, spec)
     cand = segs_s.join(probes_s, JOIN_COLS)
@@ -422,6 +449,7 @@ __all__ = [
     "with_location",
     "point_locations",
     "building_location_features",
+    "height_location_features",
     "within_pairs",
     "road_location_features",
     "intersect_pairs",

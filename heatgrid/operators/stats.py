@@ -225,11 +225,10 @@ def profile_layer(df: DataFrame, layer: str, crs: str = CRS_LONLAT, max_columns:
 
 def validate_points(points: DataFrame, lon: str = "Longitude", lat: str = "Latitude",
                     label: str = LABEL) -> DataFrame:
-    """Per point: whether its coordinates and its label are usable. No row is dropped."""
+    """Every point with ``coords_ok`` and ``label_ok``: whether its coordinates and its label are usable."""
     x, y = F.col(lon), F.col(lat)
     coords_ok = (
         is_finite(x) & is_finite(y) & x.between(-180.0, 180.0) & y.between(-90.0, 90.0)
     )
     label_ok = F.coalesce(F.col(label).isin(*HEAT_CLASSES), F.lit(False))
-    return points.select("point_id", F.coalesce(coords_ok, F.lit(False)).alias("coords_ok"),
-                         label_ok.alias("label_ok"))
+    return points.withColumns({"coords_ok": F.coalesce(coords_ok, F.lit(False)), "label_ok": label_ok})

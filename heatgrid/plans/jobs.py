@@ -17,14 +17,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatgrid.functions import geometry as G
 from heatgrid.operators import features as feat
-from heatgrid.operators import metrics, model, roads, sampling, stats
+from heatgrid.operators import hotspots, metrics, model, roads, sampling, stats
+from heatgrid.operators.grid import cell_of
 from heatgrid.schema import (
+    CRS_LONLAT,
     DEFAULT_RADII,
     HEAT_CLASSES,
     LABEL,
     building_feature_names,
     feature_names,
+    layer_crs,
 )
 from heatgrid.session import ensure_checkpoint_dir, output_dir
 from heatgrid.sources import layers
@@ -65,6 +69,19 @@ def build_feature_table(points: DataFrame, footprints: DataFrame, roads_df: Data
     return table
 
 
+def features_from_layers(points: DataFrame, footprints_path: str, roads_path: str) -> DataFrame:
+    """``point_id`` and the nine features from stored layers, each in the coordinate system recorded with it.
+
+    A layer without a recorded system, or in an unknown one, is an error.
+    """
+    spark = points.sparkSession
+    footprints = layers.read_table(spark, footprints_path, "footprint layer")
+    roads_df = layers.read_table(spark, roads_path, "road layer")
+    for layer, name in ((footprints, "footprint"), (roads_df, "road")):
+        layer_crs(layer, name, default=None)
+    return feat.feature_table(points, footprints, roads_df).select("point_id", *feature_names(DEFAULT_RADII))
+
+
 @dataclass
 class Evaluation:
     report: DataFrame
@@ -79,8 +96,8 @@ def evaluate_model(points: DataFrame, footprints: DataFrame, roads_df: DataFrame
     """Sample labelled points, build features, split by class, fit, and evaluate on the test rows.
 
     Without ``roads_df`` the six building features are used, otherwise the
-    nine features of :func:`build_feature_table`. The confusion matrix is
-    written as CSV under ``out_dir``/confusion_matrix.csv.
+    nine features of :func:`build_feature_table`. The sample with its features
+    and the confusion matrix are written as CSV under ``out_dir``.
     """
     # The sample is small and every spatial step reads it; write it once.
     sample = _checkpoint(sampling.sample_points(points, n, seed), "sample")
@@ -91,7 +108,10 @@ def evaluate_model(points: DataFrame, footprints: DataFrame, roads_df: DataFrame
         cols = feature_names(DEFAULT_RADII)
         table = feat.feature_table(sample, footprints, roads_df)
     # Written once: the split's class counts and both split halves read it back.
-    table = sampling.stratified_split(_checkpoint(table, "sample_features"), seed, test_fraction)
+    table = _checkpoint(table, "sample_features")
+    if out_dir:
+        layers.write_table_csv(table, os.path.join(out_dir, "features.csv"))
+    table = sampling.stratified_split(table, seed, test_fraction)
     labels = model.distinct_labels(table)
     if len(labels) < 2:
         raise ValueError(f"Need at least two classes to evaluate a classifier, found {labels}.")
@@ -159,6 +179,42 @@ def score_new_points(points: DataFrame, footprints: DataFrame, roads_df: DataFra
     return scored.select("point_id", *probs, "pred_class")
 
 
+def score_elsewhere(points: DataFrame, footprints: DataFrame, roads_df: DataFrame, places: DataFrame,
+                    keep: list[str]) -> DataFrame:
+    """Fit on all labelled survey points, then score ``places``: the columns ``keep``, ``p_*`` and ``pred_class``.
+
+    ``places`` have Longitude and Latitude; any labels of theirs are not used.
+    """
+    fitted = fit_all_labelled(_checkpoint(feat.feature_table(points, footprints, roads_df)))
+    table = feat.feature_table(places.select(*keep), footprints, roads_df)
+    probs = [f"p_{c.lower()}" for c in fitted.labels]
+    return _checkpoint(fitted.predict(table, keep=keep).select(*keep, *probs, "pred_class"))
+
+
+def built_up_cells(footprints: DataFrame, size: float = 100.0) -> DataFrame:
+    """Square cells that hold a footprint vertex: ``cell_x, cell_y`` and their centre in degrees."""
+    shape = F.col("geometry")
+    if layer_crs(footprints, "footprint") == CRS_LONLAT:
+        shape = G.project_polygon(shape)
+    cell = lambda v: F.struct(cell_of(v["x"], size).alias("cell_x"), cell_of(v["y"], size).alias("cell_y"))
+    vertices = F.filter(G.flat_vertices(shape, 3), lambda v: G.is_finite(v["x"]) & G.is_finite(v["y"]))
+    cells = footprints.select(F.explode(F.array_distinct(F.transform(vertices, cell))).alias("c")).select("c.*").distinct()
+    lon, lat = G.lonlat_of((F.col("cell_x") + 0.5) * size, (F.col("cell_y") + 0.5) * size)
+    return cells.withColumns({"Longitude": lon, "Latitude": lat})
+
+
+def heat_hotspots(points: DataFrame, footprints: DataFrame, distance: float = 100.0) -> DataFrame:
+    """Clusters of High readings by size, with their centre and mean building count within 100 units."""
+    hot = stats.validate_points(points).where(F.col("coords_ok") & (F.col(LABEL) == "High"))
+    hot = hotspots.cluster_points(hot.select("point_id", "Longitude", "Latitude"), distance)
+    counted = feat.building_count_feature(_checkpoint(hot), footprints, 100)
+    found = counted.groupBy(F.col("cluster").alias("hotspot_id")).agg(
+        F.count("*").alias("points"), F.avg("Longitude").alias("Longitude"), F.avg("Latitude").alias("Latitude"),
+        F.avg("bldg_count_100m").alias("mean_bldg_count_100m"))
+    return hotspots.ranked_by_size(_checkpoint(found), "points", "hotspot_id", "hotspot_rank").select(
+        "hotspot_id", "points", "Longitude", "Latitude", "mean_bldg_count_100m", "hotspot_rank")
+
+
 def road_network_from_osm(points: DataFrame, nodes: DataFrame, ways: DataFrame, out_path: str,
                           margin: float = 0.01) -> DataFrame:
     """Directed drivable edges in the padded box of all points, written as the road layer.

@@ -122,8 +122,10 @@ def attach_buffers(spark: SparkSession, data_dir: str, radius: int = 200) -> Dat
     """Each (point, touching road) pair with the point's buffer polygon."""
     pts = _points(spark, data_dir)
     pairs = spatial.intersect_pairs(pts, _roads(spark, data_dir), [radius]).select("point_id", "road_id")
-    buf = spatial.buffers(pts, [radius]).select("point_id", F.col("geometry").alias("buffer"))
-    return pairs.join(buf, "point_id", "left")
+    # Positions are joined, and polygons built after that.
+    placed = pairs.join(spatial.with_location(pts).select("point_id", *spatial.LOC), "point_id")
+    return placed.select("point_id", "road_id", G.buffer_polygon(
+        F.col("lx"), F.col("ly"), F.lit(float(radius))).alias("buffer"))
 
 
 # ------------------------------------------------------- per-point sums
@@ -171,6 +173,12 @@ def building_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.building_features(_points(spark, data_dir), _footprints(spark, data_dir))
 
 
+def building_height_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, mean height and built volume of the buildings of known height around every point."""
+    pts = _points(spark, data_dir).select("point_id", "Longitude", "Latitude")
+    return feat.building_height_features(pts, _footprints(spark, data_dir)).drop("Longitude", "Latitude")
+
+
 def road_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with the whole length of touching roads at 50, 100 and 200 units."""
     return feat.road_features(_points(spark, data_dir), _roads(spark, data_dir))
@@ -286,12 +294,9 @@ def profile_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per point: usable coordinates and usable label; bad rows are also stored for review."""
     flags = stats.validate_points(_points(spark, data_dir))
-    out = output_dir(spark, "validate_points")
-    bad = flags.where(~F.col("coords_ok") | ~F.col("label_ok"))
-    _points(spark, data_dir).join(bad, "point_id", "left_semi").write.mode("overwrite").parquet(
-        os.path.join(out, "quarantine")
-    )
-    return flags
+    flags.where(~F.col("coords_ok") | ~F.col("label_ok")).write.parquet(
+        os.path.join(output_dir(spark, "validate_points"), "quarantine"))
+    return flags.select("point_id", "coords_ok", "label_ok")
 
 
 # ------------------------------------------------------------- sampling
@@ -413,6 +418,23 @@ def score_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _roads(spark, data_dir), model_dir)
 
 
+def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted heat class of every 100 unit cell with buildings, also stored as a coloured map layer."""
+    footprints = _footprints(spark, data_dir)
+    grid = jobs.score_elsewhere(_points(spark, data_dir), footprints, _roads(spark, data_dir),
+                                jobs.built_up_cells(footprints), ["cell_x", "cell_y", "Longitude", "Latitude"])
+    cell = F.concat_ws("/", "cell_x", "cell_y")
+    layer = metrics.prediction_markers(grid.withColumns({"point_id": cell, LABEL: F.lit(None).cast("string")}))
+    layers.write_json_lines(layer.withColumnRenamed("point_id", "cell"),
+                            os.path.join(output_dir(spark, "heat_grid"), "cells.json"))
+    return grid
+
+
+def heat_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected clusters of High readings, largest first."""
+    return jobs.heat_hotspots(_points(spark, data_dir), _footprints(spark, data_dir))
+
+
 # --------------------------------------------------------- layers, files
 def select_layer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The road layer reduced to road_id, geometry and the optional columns."""
@@ -466,6 +488,20 @@ def ingest_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "points"))
 
 
+def score_point_files(points: DataFrame, footprints: DataFrame, roads_df: DataFrame, folder: str,
+                      out_dir: str) -> DataFrame:
+    """Predicted heat class of every point in a folder of uploaded CSV files.
+
+    The predictions and the list of rejected files are written below ``out_dir``.
+    """
+    uploads = point_files.ingest_point_files(point_files.read_point_files(points.sparkSession, folder))
+    uploads.rejected_files.write.parquet(os.path.join(out_dir, "rejected_files"))
+    scored = jobs.score_elsewhere(points, footprints, roads_df, uploads.points,
+                                  ["file_name", "line_no", "Longitude", "Latitude"])
+    layers.write_table_csv(scored, os.path.join(out_dir, "predictions.csv"))
+    return scored
+
+
 # ---------------------------------------------------------- street network
 def drivable_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ways that belong to the drivable street network."""

@@ -62,3 +62,12 @@ def with_crs(df: DataFrame, column: str = "geometry", crs: str = CRS_LONLAT) ->
 
 def crs_of(df: DataFrame, column: str = "geometry") -> str | None:
     return df.schema[column].metadata.get("crs")
+
+
+def layer_crs(layer: DataFrame, name: str, default: str | None = CRS_LONLAT) -> str:
+    """The system a layer is stored in, ``default`` if none is recorded; any but the two known ones is an error."""
+    crs = crs_of(layer) or default
+    if crs not in (CRS_LONLAT, CRS_WEB_MERCATOR):
+        raise ValueError(f"The {name} layer is stored in {crs or 'no recorded system'}, "
+                         f"not in {CRS_LONLAT} or {CRS_WEB_MERCATOR}.")
+    return crs
