@@ -19,8 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrid.llm.components import connected_components
-from heatgrid.llm.tables import read_corpus, runs, stored
+from heatgrid.llm.tables import read_corpus, runs
+from heatgrid.operators.components import connected_components
+from heatgrid.session import stored
 
 MIN_COSINE = 0.95
 RECALL = 0.999

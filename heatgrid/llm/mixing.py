@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatgrid.llm.tables import group_key, read_corpus, stored, unit_hash, word_count
+from heatgrid.llm.tables import group_key, read_corpus, unit_hash, word_count
+from heatgrid.session import stored
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5

@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatgrid.llm.tables import BLANKS, RANK_ROWS, WORD, read_corpus, stored, unit_hash, word_count
+from heatgrid.llm.tables import BLANKS, RANK_ROWS, WORD, read_corpus, unit_hash, word_count
+from heatgrid.session import stored
 
 MAX_TOKENS = 2048
 BATCH_TOKENS = 16_384

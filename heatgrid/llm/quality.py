@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrid.llm.logistic import bounded_sample, fit_logistic, probability
-from heatgrid.llm.tables import WORD, group_key, read_corpus, stored
+from heatgrid.llm.tables import WORD, group_key, read_corpus
+from heatgrid.session import stored
 
 THRESHOLD = 0.5
 SAMPLE_PER_CLASS = 3000

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrid.llm.tables import ranked, read_corpus, stored, unit_hash
+from heatgrid.llm.tables import ranked, read_corpus, unit_hash
+from heatgrid.session import stored
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
