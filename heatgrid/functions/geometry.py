@@ -190,6 +190,41 @@ def line_segments(geom: Column) -> Column:
     )
 
 
+# ------------------------------------------------------- points in polygons
+def ring_edges(ring: Column) -> Column:
+    """Edges of a ring as ``array<struct<a, b>>``, with the one from its last vertex to its first."""
+    return F.transform(ring, lambda v, i: F.struct(v.alias("a"), F.get(ring, (i + 1) % F.size(ring)).alias("b")))
+
+
+def edges_hold(parts: Column, x: Column, y: Column) -> Column:
+    """Whether (x, y) is inside or on the border of a polygon given as parts, rings and :func:`ring_edges`.
+
+    Edges that a ray from (x, y) toward larger x can't meet may be left out.
+    """
+
+    def side(e: Column) -> Column:  # above 0: left of the edge, 0: on its line
+        a, b = e["a"], e["b"]
+        return (b["x"] - a["x"]) * (y - a["y"]) - (b["y"] - a["y"]) * (x - a["x"])
+
+    def touches(e: Column) -> Column:
+        a, b = e["a"], e["b"]
+        return ((side(e) == 0) & x.between(F.least(a["x"], b["x"]), F.greatest(a["x"], b["x"]))
+                & y.between(F.least(a["y"], b["y"]), F.greatest(a["y"], b["y"])))
+
+    def crosses(e: Column) -> Column:
+        rises = e["b"]["y"] > e["a"]["y"]
+        return ((e["a"]["y"] > y) != (e["b"]["y"] > y)) & F.when(rises, side(e) > 0).otherwise(side(e) < 0)
+
+    on_border = lambda ring: F.exists(ring, touches)
+    encloses = lambda ring: F.size(F.filter(ring, crosses)) % 2 == 1
+
+    def holds(part: Column) -> Column:
+        shell, holes = F.get(part, 0), F.slice(part, 2, F.greatest(F.size(part), F.lit(1)))
+        return (on_border(shell) | encloses(shell)) & ~F.exists(holes, lambda hole: encloses(hole) & ~on_border(hole))
+
+    return F.exists(parts, holds)
+
+
 # ------------------------------------------------------------ great circle
 def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column,
                 radius: float = 6371009.0) -> Column:

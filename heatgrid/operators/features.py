@@ -106,6 +106,15 @@ def feature_table(points: DataFrame, footprints: DataFrame, roads: DataFrame, ra
     return _zero_filled(points, loc, bcols + rcols, _types(bcols + rcols))
 
 
+def whole_and_clipped_features(points: DataFrame, footprints: DataFrame, roads: DataFrame, radii=DEFAULT_RADII,
+                               clipped_radii=(200,)) -> DataFrame:
+    """Building features, whole road lengths at every radius, and ``road_clip_m_{r}m`` at ``clipped_radii``."""
+    cols = building_feature_names(radii) + road_feature_names(radii) + [f"road_clip_m_{int(r)}m" for r in clipped_radii]
+    loc = spatial.building_location_features(points, footprints, radii).join(
+        spatial.road_location_features(points, roads, radii, clipped_radii), spatial.LOC, "full")
+    return _zero_filled(points, loc, cols, _types(cols))
+
+
 def merge_features(building_table: DataFrame, road_table: DataFrame, clipped_table: DataFrame,
                    radii=DEFAULT_RADII, clipped_radius: int = 200) -> DataFrame:
     """Join building and road feature tables of the same points on ``point_id``.

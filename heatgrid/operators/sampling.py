@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from heatgrid.schema import LABEL
+from heatgrid.session import stored
 
 DEFAULT_BUCKETS = 4096
 TOP_N_LIMIT = 100_000  # below this, a bounded top-n is cheaper than ranking
@@ -39,10 +40,15 @@ def _ranked(df: DataFrame, order_key, group: list[str], buckets: int) -> DataFra
     """Add ``_rank``: the 0-based position of each row within its group by (order_key, point_id)."""
     shift = 63 - int(math.log2(buckets))
     keyed = df.withColumn("_k", order_key).withColumn("_b", F.shiftrightunsigned(F.col("_k"), shift))
+    return _ranked_in_buckets(keyed, ["_k", "point_id"], group)
+
+
+def _ranked_in_buckets(keyed: DataFrame, order: list[str], group: list[str]) -> DataFrame:
+    """Add ``_rank`` by ``order``, given buckets ``_b`` whose numbers follow that order."""
     sizes = keyed.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    inner = Window.partitionBy(*group, "_b").orderBy("_k", "point_id")
+    inner = Window.partitionBy(*group, "_b").orderBy(*order)
     return (
         keyed.join(offsets, [*group, "_b"])
         .withColumn("_rank", F.col("_off") + F.row_number().over(inner) - 1)
@@ -88,6 +94,23 @@ def split_quotas(class_counts: DataFrame, label: str, test_fraction: float = 0.2
     )
 
 
+def _checked_quotas(src: DataFrame, label: str, test_fraction: float) -> DataFrame:
+    """Training rows per class as ``_grp, _quota``; a class that cannot be split is an error."""
+    counts = src.groupBy(label).count()
+    small = sorted(r[0] for r in counts.where("count < 2").limit(10).collect())
+    if small:
+        raise ValueError(f"Classes with fewer than two rows cannot be split, among them: {small}")
+    quotas = split_quotas(counts, label, test_fraction).select(F.col(label).alias("_grp"), F.col("quota").alias("_quota"))
+    if quotas.isEmpty():
+        raise ValueError("No labelled rows to split.")
+    return quotas
+
+
+def _with_split(ranked: DataFrame, quotas: DataFrame) -> DataFrame:
+    part = F.when(F.col("_rank") < F.col("_quota"), F.lit("train")).otherwise(F.lit("test"))
+    return ranked.join(quotas, "_grp").withColumn("split", part).drop("_grp", "_rank", "_quota")
+
+
 def stratified_split(points: DataFrame, seed: int = 42, test_fraction: float = 0.25,
                      label: str = LABEL, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``split`` ('train' or 'test') to every labelled row, keeping each class's share.
@@ -96,15 +119,22 @@ def stratified_split(points: DataFrame, seed: int = 42, test_fraction: float = 0
     labelled rows. There may be any number of classes.
     """
     src = points.where(F.col(label).isNotNull())
-    counts = src.groupBy(label).count()
-    small = sorted(r[0] for r in counts.where("count < 2").limit(10).collect())
-    if small:
-        raise ValueError(f"Classes with fewer than two rows cannot be split, among them: {small}")
-    quotas = split_quotas(counts, label, test_fraction).select(F.col(label).alias("_grp"), F.col("quota").alias("_quota"))
-    if quotas.isEmpty():
-        raise ValueError("No labelled rows to split.")
+    quotas = _checked_quotas(src, label, test_fraction)
     ranked = _ranked(src.withColumn("_grp", F.col(label)), draw_key("split", seed), ["_grp"], buckets)
-    out = ranked.join(quotas, "_grp").withColumn(
-        "split", F.when(F.col("_rank") < F.col("_quota"), F.lit("train")).otherwise(F.lit("test"))
-    )
-    return out.drop("_grp", "_k", "_rank", "_quota")
+    return _with_split(ranked.drop("_k"), quotas)
+
+
+def chronological_split(points: DataFrame, test_fraction: float = 0.25, label: str = LABEL,
+                        order=("loaded_at", "point_id")) -> DataFrame:
+    """Like :func:`stratified_split`, but the test rows of a class are its last ones by ``order``.
+
+    Rows are ranked within range partitions. The order is unique, so that many
+    readings loaded at one moment still spread over several partitions.
+    """
+    src = points.where(F.col(label).isNotNull())
+    quotas = _checked_quotas(src, label, test_fraction)
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = src.withColumn("_grp", F.col(label)).repartitionByRange(parts, "_grp", *order)
+    # Stored, as sizes and ranks must see the same ranges.
+    ranges = stored(ranges.withColumn("_b", F.spark_partition_id()), "time-ranges")
+    return _with_split(_ranked_in_buckets(ranges, list(order), ["_grp"]), quotas)

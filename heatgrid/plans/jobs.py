@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from heatgrid.functions import geometry as G
 from heatgrid.operators import features as feat
 from heatgrid.operators import hotspots, metrics, model, roads, sampling, stats
+from heatgrid.operators.areas import within_areas
 from heatgrid.operators.grid import cell_of
 from heatgrid.schema import (
     CRS_LONLAT,
@@ -32,6 +34,7 @@ from heatgrid.schema import (
 )
 from heatgrid.session import ensure_checkpoint_dir, output_dir
 from heatgrid.sources import layers
+from heatgrid.streaming import point_stream
 
 
 def _checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -129,6 +132,51 @@ def evaluate_model(points: DataFrame, footprints: DataFrame, roads_df: DataFrame
     return Evaluation(metrics.classification_report(cm, classes), cm, pred, fitted)
 
 
+# Each set refines the one before it.
+FEATURE_SETS = {
+    "count_100m": ["bldg_count_100m"],
+    "counts": [f"bldg_count_{r}m" for r in DEFAULT_RADII],
+    "buildings": building_feature_names(DEFAULT_RADII),
+    "roads_whole": feature_names(DEFAULT_RADII),
+    "roads_clipped": [*building_feature_names(DEFAULT_RADII), "road_len_m_50m", "road_len_m_100m", "road_clip_m_200m"],
+}
+
+
+def compare_feature_sets(points: DataFrame, footprints: DataFrame, roads_df: DataFrame, out_dir: str,
+                         test_fraction: float = 0.25, classes=HEAT_CLASSES) -> DataFrame:
+    """Accuracy and macro F1 of the classifier for each of ``FEATURE_SETS``.
+
+    It learns from the earlier readings of each class and is tested on the
+    later ones. The readings with features, split and predictions are stored
+    under ``out_dir``/sample, and a confusion matrix per set as CSV.
+    """
+    labelled = points.where(F.col(LABEL).isin(*classes))
+    table = _checkpoint(feat.whole_and_clipped_features(labelled, footprints, roads_df), "features")
+    table = _checkpoint(sampling.chronological_split(table, test_fraction), "split")
+    labels = model.distinct_labels(table)
+    if len(labels) < 2:
+        raise ValueError(f"Need at least two classes to compare feature sets, found {labels}.")
+    train = table.where(F.col("split") == "train")
+    n_train = train.count()
+    for name, cols in FEATURE_SETS.items():
+        fitted = model.fit_classifier(train, cols, labels=labels)
+        table = fitted.predict(table, keep=table.columns).select(*table.columns, F.col("pred_class").alias(f"pred_{name}"))
+    sample = os.path.join(out_dir, "sample")
+    table.write.parquet(sample)
+    test = points.sparkSession.read.parquet(sample).where(F.col("split") == "test")
+
+    def scores(name: str) -> DataFrame:
+        confusion = metrics.confusion_matrix(test, classes, pred=f"pred_{name}")
+        layers.write_table_csv(confusion, os.path.join(out_dir, f"confusion_{name}.csv"))
+        of_row = lambda row, value: F.max(F.when(F.col("row_label") == row, F.col(value)))
+        return metrics.classification_report(confusion, classes).agg(
+            F.lit(name).alias("feature_set"), F.lit(len(FEATURE_SETS[name])).alias("n_features"),
+            F.lit(n_train).cast("long").alias("train_rows"), of_row("accuracy", "support").alias("test_rows"),
+            of_row("accuracy", "f1").alias("accuracy"), of_row("macro avg", "f1").alias("macro_f1"))
+
+    return reduce(DataFrame.unionByName, map(scores, FEATURE_SETS))
+
+
 @dataclass
 class MapLayer:
     markers: DataFrame
@@ -215,6 +263,47 @@ def heat_hotspots(points: DataFrame, footprints: DataFrame, distance: float = 10
         "hotspot_id", "points", "Longitude", "Latitude", "mean_bldg_count_100m", "hotspot_rank")
 
 
+def district_heat_summary(points: DataFrame, footprints: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per district of the footprints: its readings, their heat class shares and mean building count within 100 units.
+
+    A reading belongs to every district with an area around it. Shares are of
+    the readings with a known class.
+    """
+    x, y = F.col("Longitude"), F.col("Latitude")
+    of_class = {c: F.count(F.when(F.col(LABEL) == c, 1)).alias(f"n_{c.lower()}") for c in HEAT_CLASSES}
+    spots = points.where(G.is_finite(x) & G.is_finite(y)).groupBy("Longitude", "Latitude").agg(
+        F.count("*").alias("n"), *of_class.values())
+    spots = _checkpoint(feat.building_count_feature(_checkpoint(spots, "spots"), footprints, 100), "spots")
+    n, known = F.sum("n"), F.sum(F.col("n_low") + F.col("n_medium") + F.col("n_high"))
+    share = lambda c: F.try_divide(F.sum(f"n_{c}"), known).alias(f"share_{c}")
+    found = within_areas(spots, areas, "district").groupBy("district").agg(
+        n.alias("points"), share("low"), share("medium"), share("high"),
+        (F.sum(F.col("n") * F.col("bldg_count_100m")) / n).alias("mean_bldg_count_100m"))
+    return footprints.select("district").distinct().join(found, "district", "left").withColumn(
+        "points", F.coalesce("points", F.lit(0).cast("long")))
+
+
+def refresh_features(table_dir: str, sheet: DataFrame, footprints: DataFrame) -> DataFrame:
+    """Bring a stored feature table up to date with a new footprint sheet; the points it changes.
+
+    ``footprints`` is the whole layer, the sheet included. Only points with a
+    footprint of the sheet in their widest buffer are computed again, from the
+    whole layer, so that a sheet that arrives twice changes nothing. The table
+    is one kept by :func:`heatgrid.streaming.point_stream.merge_by_key`; no
+    stream may write to it at the same time.
+    """
+    spark = sheet.sparkSession
+    table = point_stream.read_merged(spark, table_dir)
+    cols = building_feature_names(DEFAULT_RADII)
+    widest = f"bldg_count_{max(DEFAULT_RADII)}m"
+    kept = table.select(*[c for c in table.columns if c not in cols], F.col(widest).alias("_before"))
+    near = feat.building_count_feature(kept, sheet, max(DEFAULT_RADII)).where(F.col(widest) > 0).drop(widest)
+    fresh = feat.building_features(_checkpoint(near, "near_sheet"), footprints)
+    changed = fresh.where(F.col(widest) != F.col("_before")).select(*table.columns)
+    written = point_stream.merge_by_key(spark, changed, table_dir, point_stream.next_version(spark, table_dir))
+    return spark.read.schema(table.schema).parquet(written).select("point_id", *cols)
+
+
 def road_network_from_osm(points: DataFrame, nodes: DataFrame, ways: DataFrame, out_path: str,
                           margin: float = 0.01) -> DataFrame:
     """Directed drivable edges in the padded box of all points, written as the road layer.

@@ -2,7 +2,7 @@
 
 Every function here takes a session and the folder that holds the layer
 tables (``heat_points``, ``footprints``, ``road_edges``, ``osm_nodes``,
-``osm_ways``, ``point_files``, one Parquet table each) and returns the job's
+``osm_ways``, ``point_files``, ``district_areas``, one Parquet table each) and returns the job's
 result as a DataFrame. Jobs that also store results write them below the
 session's shared checkpoint folder (``spark.checkpoint.dir``), one fresh
 folder per run.
@@ -435,6 +435,18 @@ def heat_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.heat_hotspots(_points(spark, data_dir), _footprints(spark, data_dir))
 
 
+def district_heat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat class shares and mean building density of every district."""
+    return jobs.district_heat_summary(_points(spark, data_dir), _footprints(spark, data_dir),
+                                      _read(spark, data_dir, "district_areas"))
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each refinement of the features adds to the classifier, tested on later readings."""
+    return jobs.compare_feature_sets(_points(spark, data_dir), _footprints(spark, data_dir), _roads(spark, data_dir),
+                                     output_dir(spark, "compare_feature_sets"))
+
+
 # --------------------------------------------------------- layers, files
 def select_layer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The road layer reduced to road_id, geometry and the optional columns."""

@@ -166,6 +166,11 @@ def _finished(spark: SparkSession, table_dir: str, prefix: str) -> list[int]:
     return sorted(out)
 
 
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    """The number after the last completely written change set or snapshot."""
+    return max([0, *_finished(spark, table_dir, "v"), *_finished(spark, table_dir, "snapshot")]) + 1
+
+
 def read_merged(spark: SparkSession, table_dir: str, key: str = "point_id") -> DataFrame:
     """The current table: per key, the row of the highest version.
 
@@ -245,6 +250,7 @@ __all__ = [
     "read_class_distribution",
     "newest_per_key",
     "merge_by_key",
+    "next_version",
     "read_merged",
     "compact",
     "start_feature_upsert",
