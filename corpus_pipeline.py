@@ -40,8 +40,11 @@ def remove_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or thin out documents until each source has its share."""
-    return draw_mix(mix_sources(docs))
+    """Repeat or thin out documents until each source has its share.
+
+    Batches are made of all shards, so the rows don't keep theirs.
+    """
+    return draw_mix(mix_sources(docs)).drop("shard")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
