@@ -113,8 +113,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 
 
 def draw_mix(mixed: DataFrame, key: str = "doc_id", seed: int = 11) -> DataFrame:
-    """One row per taken copy with its ``shard``, in random order within each shard."""
-    rows = mixed.select("*", F.posexplode("shards").alias("_copy", "shard"))
+    """One row per taken copy with its ``shard``, in random order within each shard.
+
+    A ``shard`` column of the input is replaced.
+    """
+    rows = mixed.drop("shard").select("*", F.posexplode("shards").alias("_copy", "shard"))
     return (rows.repartition("shard").sortWithinPartitions("shard", unit_hash(F.lit(seed), "_copy", key))
             .drop("size", "source_size", "target", "copies", "shards", "_copy"))
 
