@@ -96,6 +96,31 @@ def unit_vectors(column: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def lowest_connected(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row and every column of a link table, the lowest id it is connected to, its own included.
+
+    ``left`` and ``right`` are the ids of the rows and of the columns. Each
+    component is searched from one of its rows, so the table is read about twice.
+    """
+    roots = left.copy(), right.copy()
+    open_rows, open_columns = links.any(axis=1), links.any(axis=0)
+    for start in np.flatnonzero(open_rows):
+        if not open_rows[start]:
+            continue
+        open_rows[start] = False
+        rows, members = np.array([start]), ([start], [])
+        while len(rows):
+            columns = np.flatnonzero(links[rows].any(axis=0) & open_columns)
+            open_columns[columns] = False
+            rows = np.flatnonzero(links[:, columns].any(axis=1) & open_rows)
+            open_rows[rows] = False
+            members[0].extend(rows)
+            members[1].extend(columns)
+        root = min(left[members[0]].min(), right[members[1]].min())
+        roots[0][members[0]] = roots[1][members[1]] = root
+    return roots
+
+
 def _compare(left: pd.DataFrame, right: pd.DataFrame | None, cosine: float) -> Iterator[pd.DataFrame]:
     """Links within a block, or between two blocks, of one cap that no earlier cap holds too."""
     other = left if right is None else right
@@ -120,11 +145,10 @@ def _compare(left: pd.DataFrame, right: pd.DataFrame | None, cosine: float) -> I
             table[tuple(np.array(marks).T)] = 1
     new = near[np.ix_(hit, back)] & (a @ b.T == 0)
     left_ids, right_ids = left["id"].to_numpy()[hit], other["id"].to_numpy()[back]
-    for ids, others, weights, links in ((left_ids, right_ids, other["copies"].to_numpy()[back], new),
-                                        (right_ids, left_ids, left["copies"].to_numpy()[hit], new.T)):
-        some = links.any(axis=1)
-        lowest = np.where(links, others[None, :], np.iinfo(np.int64).max).min(axis=1)
-        yield pd.DataFrame({"id": ids, "lowest": lowest, "links": links @ weights})[some]
+    left_roots, right_roots = lowest_connected(new, left_ids, right_ids)
+    for ids, roots, weights, links in ((left_ids, left_roots, other["copies"].to_numpy()[back], new),
+                                       (right_ids, right_roots, left["copies"].to_numpy()[hit], new.T)):
+        yield pd.DataFrame({"id": ids, "root": roots, "links": links @ weights})[links.any(axis=1)]
         if right is None:
             return
 
@@ -157,7 +181,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
                            F.lit(True).alias("kept"))
     found = stored(found, "vector-links")
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
-    tied = connected_components(found.select(F.col("id").alias("a"), F.col("lowest").alias("b")))
+    tied = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     classes = distinct.join(linked, "id", "left").join(tied, distinct["id"] == tied["node"], "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))
@@ -168,7 +192,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
 
 
 def _cap_links(distinct: DataFrame, code: CapCode, cosine: float) -> DataFrame:
-    """(id, lowest, links): per vector and cap, the vectors linked there and the smallest of their ids."""
+    """(id, root, links): per vector and cap, the number of vectors linked there and the lowest id connected there."""
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
@@ -199,7 +223,7 @@ def _cap_links(distinct: DataFrame, code: CapCode, cosine: float) -> DataFrame:
                 yield from _compare(group[first], group[~first], cosine)
 
     return members.repartition("group").sortWithinPartitions("group").mapInPandas(
-        compare, "id long, lowest long, links long")
+        compare, "id long, root long, links long")
 
 
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,22 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert found["n_links"].tolist() == [*(near.sum(axis=1) - 1), 0, 0, 0, 0, 0]
     label = components(list(range(len(x))), lambda a, b: near[a, b])
     assert found["component_id"].tolist() == [*label, 900, 901, 902, 903, 904]
+
+
+def test_chains_of_vectors_stay_whole(spark, monkeypatch):
+    # Each plane holds a chain of vectors 15 degrees apart, so that only neighbours are linked.
+    chains = [[10 * k + i for i in order] for k, order in enumerate([(1, 5, 6, 2), (3, 8, 1, 9, 2), (4, 7, 5, 6), (1, 2, 3, 4)])]
+    rows = []
+    for k, chain in enumerate(chains):
+        for step, key in enumerate(chain):
+            vector = [0.0] * 8
+            vector[2 * k:2 * k + 2] = [float(np.cos(np.pi / 12 * step)), float(np.sin(np.pi / 12 * step))]
+            rows.append((key, vector))
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for block in (caps.BLOCK_ROWS, 3):
+        monkeypatch.setattr(caps, "BLOCK_ROWS", block)
+        found = {r.vec_id: r for r in caps.near_vectors(vectors).collect()}
+        for chain in chains:
+            assert [found[key].component_id for key in chain] == [min(chain)] * len(chain)
+            assert [found[key].n_links for key in chain] == [1] + [2] * (len(chain) - 2) + [1]
+            assert sum(found[key].kept for key in chain) == 1
