@@ -207,6 +207,14 @@ def _even_slices(k: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def _components(hashed: DataFrame, first: str, distance: int) -> DataFrame:
+    """(print, first, component) of every distinct fingerprint, ``first`` being the lowest value of that column under it."""
+    prints = stored(hashed.groupBy(F.col("simhash").alias("print")).agg(F.min(first).alias("first")), "simhash-prints")
+    tied = connected_components(print_links(prints, distance))
+    return stored(prints.join(tied, prints["print"] == tied["node"], "left").select(
+        "print", "first", F.coalesce("component", "print").alias("component")), "simhash-roots")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS,
                     distance: int = MAX_DISTANCE) -> DataFrame:
     """(key, simhash, component_id, kept) of every document.
@@ -220,10 +228,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     has none.
     """
     hashed = stored(with_fingerprint(docs.select(key, text), text, width).select(key, "simhash"), "simhash")
-    prints = stored(hashed.groupBy(F.col("simhash").alias("print")).agg(F.min(key).alias("first")), "simhash-prints")
-    tied = connected_components(print_links(prints, distance))
-    rooted = stored(prints.join(tied, prints["print"] == tied["node"], "left").select(
-        "print", "first", F.coalesce("component", "print").alias("component")), "simhash-roots")
+    rooted = _components(hashed, key, distance)
     lowest = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
     found = rooted.join(lowest, "component").select(F.col("print").alias("simhash"), "component_id")
     return hashed.join(found, "simhash").select(
@@ -232,9 +237,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS,
                          distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents with one of each near-duplicate group left, with all their columns."""
-    kept = near_duplicates(docs, key, text, width, distance).filter("kept").select(F.col(key).alias("_kept"))
-    return docs.join(kept, docs[key].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates([key])
+    """The documents with one of each near-duplicate group left, with all their columns.
+
+    The row with the lowest key stays, one without a key only where its whole
+    group has none. Rows are told apart by key and text, so different texts
+    under one key, or without any, each count as a document.
+    """
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    hashed = stored(with_fingerprint(docs.select(key, text), text, width).select("simhash", row.alias("row")), "simhash")
+    kept = _components(hashed, "row", distance).groupBy("component").agg(F.min("first").alias("_kept")).select("_kept")
+    marked = docs.withColumn("_row", row)
+    same = (marked["_row"]["text"] == kept["_kept"]["text"]) & marked["_row"]["key"].eqNullSafe(kept["_kept"]["key"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,15 @@ def test_documents_match_all_pairs(odd_documents, documents, monkeypatch):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_stay_without_or_under_one_key(documents):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(50))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (None, text("c")), (5, text("c")), (7, text("d")),
+            (7, text("e")), (7, text("e")), (8, text("e")), (9, text("f")), (None, None), (None, " ")]
+    left = simhash.drop_near_duplicates(documents([(key, t, "en", "a", 0) for key, t in rows]))
+    found = sorted(((r.text or "").split(" ")[0], r.doc_id) for r in left.collect())
+    assert found == [("", None), ("a0", None), ("b0", None), ("c0", 5), ("d0", 7), ("e0", 7), ("f0", 9)]
+
+
 def test_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(caps, "BLOCK_ROWS", 16)
     random = np.random.default_rng(3)
