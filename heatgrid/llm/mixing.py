@@ -1,8 +1,8 @@
 """Mix sources to target weights in whole blocks of documents.
 
 Each source is cut into blocks by a hash of the document key. The mix takes
-blocks, in a random order per source, until the source's target is reached, and
-a second pass over blocks where the target exceeds the source. A splitting tree
+all blocks as often as the source's target holds the whole source, and fills the
+rest of the target with a random sample of blocks. A splitting tree
 deals the drawn blocks to the output shards: every node ranks its blocks in
 random order and gives each half of its shards an exact share, which makes the
 counts per source multivariate hypergeometric. Only tables of sources and of
@@ -46,20 +46,40 @@ def capped_targets(sources: DataFrame, share: float = TOTAL_SHARE, repeats: int
 
 
 def _draws(blocks: DataFrame, seed: int) -> DataFrame:
-    """Add ``copies``: how often the mix takes each block, so that a source's words come near its target."""
-    source = Window.partitionBy("_group")
+    """Add ``copies``: how often the mix takes each block, so that a source's words come near its target.
+
+    What whole passes leave of the target is drawn from the largest block to
+    the smallest. Each is taken with the chance that the open words of the
+    target have among the words of all blocks not yet decided, which gives
+    large and small blocks the same chance. A block is passed over when it is
+    larger than the gap, and taken when the smaller ones can't fill the gap
+    without it; where both hold, the choice that ends nearer to the target wins.
+    """
     passes = F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0))
-    shuffled = source.orderBy(unit_hash(F.lit(seed), "_group", "_block"), "_block")
-    so_far = F.sum("words").over(shuffled.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    blocks = blocks.withColumn("_passes", passes).withColumn(
-        "_rest", F.col("target") - F.col("_passes") * F.col("source_size"))
-    blocks = blocks.withColumn("_taken", so_far <= F.col("_rest"))
-    # One further block, the one nearest in size, fills what is left of the target.
-    gap = F.col("_rest") - F.coalesce(F.sum(F.when(F.col("_taken"), F.col("words"))).over(source), F.lit(0))
-    blocks = blocks.withColumn("_gap", gap)
-    nearest = F.row_number().over(source.orderBy("_taken", F.abs(F.col("words") - F.col("_gap")), "_block")) == 1
-    fills = ~F.col("_taken") & nearest & (F.col("words") < 2 * F.col("_gap"))
-    return blocks.withColumn("copies", (F.col("_passes") + (F.col("_taken") | fills).cast("int")).cast("int"))
+    block = F.struct("words", "_block", unit_hash(F.lit(seed), "_group", "_block").alias("u"))
+    # A source has at most BLOCKS_PER_SOURCE blocks, so its array stays small.
+    sources = blocks.groupBy("_group", "source_size", "target").agg(
+        F.sort_array(F.collect_list(block), asc=False).alias("_blocks")).withColumn("_passes", passes)
+    rest = F.col("target") - F.col("_passes") * F.col("source_size")
+    size = F.col("source_size").cast("double")
+
+    def decide(state: Column, block: Column) -> Column:
+        words, gap, smaller = block["words"], state["gap"], state["open"] - block["words"]
+        fits, needed = words <= gap, gap > smaller
+        take = (F.when(words == 0, block["u"] * size <= rest)
+                .when(fits & needed, True)
+                .when(fits, block["u"] * state["open"] < gap)
+                .when(needed, words - gap < gap - smaller)
+                .otherwise(False))
+        return F.struct((gap - F.when(take, words).otherwise(0)).alias("gap"), smaller.alias("open"),
+                        F.concat(state["taken"], F.array(take)).alias("taken"))
+
+    start = F.struct(rest.cast("double").alias("gap"), size.alias("open"), F.array().cast("array<boolean>").alias("taken"))
+    taken = F.aggregate("_blocks", start, decide, lambda state: state["taken"])
+    return sources.withColumn("_taken", taken).select(
+        "_group", "source_size", "target", "_passes", F.explode(F.arrays_zip("_blocks", "_taken")).alias("_one")).select(
+        "_group", F.col("_one._blocks._block").alias("_block"), "source_size", "target",
+        (F.col("_passes") + F.col("_one._taken").cast("int")).cast("int").alias("copies"))
 
 
 def splitting_tree(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -93,17 +113,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     """
     added = ("size", "source_size", "target", "copies", "shards")
     sized = docs.withColumn("_size", word_count(F.col("text")) if size is None else size).drop(*added)
+    # Documents without a key spread over the blocks by text, or by size where there is no text.
+    unnamed = F.when(F.col(key).isNull(), F.col("text" if "text" in docs.columns else "_size"))
     sized = sized.withColumns({
         "_group": group_key(source),
-        "_block": F.pmod(F.xxhash64(F.lit(seed), key), F.lit(BLOCKS_PER_SOURCE)).cast("int"),
+        "_block": F.pmod(F.xxhash64(F.lit(seed), key, unnamed), F.lit(BLOCKS_PER_SOURCE)).cast("int"),
     })
     blocks = stored(sized.groupBy("_group", "_block").agg(F.sum("_size").alias("words")), "mix-blocks")
     turn = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("_group") == "", "_group")) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (turn % len(weights) + 1).cast("int"))
     sources = blocks.groupBy("_group").agg(F.sum("words").alias("source_size")).withColumn("weight", weight)
     targets = capped_targets(sources, share, repeats)
-    plan = stored(_draws(blocks.join(targets, "_group"), seed).select(
-        "_group", "_block", "source_size", "target", "copies"), "mix-plan")
+    plan = stored(_draws(blocks.join(targets, "_group"), seed), "mix-plan")
     drawn = plan.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).filter("copies > 0")
     dealt = splitting_tree(drawn.select("_group", "_block", "_copy"), shards, seed)
     dealt = dealt.groupBy("_group", "_block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))

@@ -59,6 +59,16 @@ def test_mix_meets_targets(documents):
     assert again.sort_index().tolist() == mixed.set_index("doc_id")["copies"].sort_index().tolist()
 
 
+def test_mix_meets_targets_beside_a_very_long_document(documents):
+    # In each source, one document holds 40% of the words. Every fourth source has no keys.
+    rows = [(None if s % 4 == 3 else 1000 * s + i, f"w{i} " * (1200 if i == 0 else 1 + i % 11), "en", f"s{s:02}", 0)
+            for s in range(12) for i in range(300)]
+    mixed = mixing.mix_sources(documents(rows), share=0.6).toPandas()
+    for _, group in mixed.groupby("source"):
+        assert abs((group["size"] * group["copies"]).sum() - group["target"].iat[0]) <= 11
+    assert 0 < mixed[mixed["size"] == 1200]["copies"].sum() < 12
+
+
 def test_tree_deals_equal_shares(spark):
     blocks = spark.range(700).select(F.lit("=a").alias("_group"), F.col("id").cast("int").alias("_block"), F.lit(1).alias("_copy"))
     sizes = [r["count"] for r in mixing.splitting_tree(blocks, 7, 1).groupBy("shard").count().collect()]
