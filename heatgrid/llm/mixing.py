@@ -3,9 +3,9 @@
 Each source is cut into blocks by a hash of the document key. The mix takes
 all blocks as often as the source's target holds the whole source, and fills the
 rest of the target with a random sample of blocks. A splitting tree
-deals the drawn blocks to the output shards: every node ranks its blocks in
-random order and gives each half of its shards an exact share, which makes the
-counts per source multivariate hypergeometric. Only tables of sources and of
+deals the drawn blocks to the output shards: every node has its blocks in random
+order and gives each half of its shards an exact share, which makes the counts
+per source multivariate hypergeometric. Only tables of sources and of
 blocks are planned; documents are joined to their block's plan once.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatgrid.llm.tables import group_key, read_corpus, unit_hash, word_count
+from heatgrid.llm.tables import group_key, ranked, read_corpus, unit_hash, word_count
 from heatgrid.session import stored
 
 WEIGHTS = (5, 2, 1)
@@ -83,19 +83,29 @@ def _draws(blocks: DataFrame, seed: int) -> DataFrame:
 
 
 def splitting_tree(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Add ``shard`` to drawn blocks, halving the shards of every node until each node has one."""
-    tree = blocks.withColumns({"_from": F.lit(0), "_wide": F.lit(shards)})
-    for level in range((shards - 1).bit_length()):
-        node = Window.partitionBy("_from", "_wide")
-        place = F.row_number().over(node.orderBy(unit_hash(F.lit(seed), F.lit(level), "_group", "_block", "_copy"),
-                                                 "_group", "_block", "_copy"))
+    """Add ``shard`` to drawn blocks, halving the shards of every node until each node has one.
+
+    All blocks are ranked once in random order, in cells of limited size. Each
+    node is a run of ranks, still in random order, and its first blocks go to
+    the left half of its shards. ``blocks`` is read three times, so it should
+    be cheap to read.
+    """
+    names = ["_source", "_block", "_copy"]
+    tree = blocks.withColumnRenamed("_group", "_source")
+    tree = ranked(tree.withColumn("_u", unit_hash(F.lit(seed), *names)), None, "_u", names, blocks.count(), "_place")
+    tree = tree.withColumns({"_from": F.lit(0), "_wide": F.lit(shards)})
+    for _ in range((shards - 1).bit_length()):
         half = F.floor(F.col("_wide") / 2).cast("int")
-        left = place * F.col("_wide") <= F.count("*").over(node) * half
-        tree = tree.withColumn("_left", left).withColumns({
-            "_from": F.when(F.col("_left"), F.col("_from")).otherwise(F.col("_from") + half),
-            "_wide": F.when(F.col("_left"), half).otherwise(F.col("_wide") - half),
+        tree = tree.withColumn("_half", half).withColumn("_cut", F.floor(F.col("_place_of") * F.col("_half") / F.col("_wide")))
+        left = F.col("_place") < F.col("_cut")
+        tree = tree.withColumns({
+            "_from": F.when(left, F.col("_from")).otherwise(F.col("_from") + F.col("_half")),
+            "_wide": F.when(left, F.col("_half")).otherwise(F.col("_wide") - F.col("_half")),
+            "_place": F.when(left, F.col("_place")).otherwise(F.col("_place") - F.col("_cut")),
+            "_place_of": F.when(left, F.col("_cut")).otherwise(F.col("_place_of") - F.col("_cut")),
         })
-    return tree.withColumn("shard", F.col("_from")).drop("_from", "_wide", "_left")
+    return tree.withColumnRenamed("_source", "_group").withColumn("shard", F.col("_from")).drop(
+        "_u", "_place", "_place_of", "_from", "_wide", "_half", "_cut")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE,

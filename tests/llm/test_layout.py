@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from heatgrid.llm import mixing, packing, sharding, web_archives
+from heatgrid.llm import mixing, packing, sharding, tables, web_archives
 
 
 def test_bucket_bounds_are_optimal():
@@ -75,6 +75,17 @@ def test_tree_deals_equal_shares(spark):
     assert sizes == [100] * 7
 
 
+def test_tree_ranks_blocks_in_cells(spark, monkeypatch):
+    monkeypatch.setattr(tables, "RANK_ROWS", 100)
+    blocks = spark.range(3001).select(F.col("id").cast("string").alias("_group"), F.lit(0).alias("_block"), F.lit(1).alias("_copy"))
+    tree = mixing.splitting_tree(blocks, 6, 1)
+    sizes = [r["count"] for r in tree.groupBy("shard").count().collect()]
+    assert len(sizes) == 6 and sum(sizes) == 3001 and max(sizes) - min(sizes) <= 2
+    plan = tree._jdf.queryExecution().optimizedPlan().toString()
+    ranks = [line for line in plan.splitlines() if "Window [row_number()" in line]
+    assert ranks and all("_cell" in line for line in ranks)
+
+
 def test_odd_rows_are_mixed(odd_documents):
     mixed = mixing.mix_sources(odd_documents)
     assert mixed.count() == 9
