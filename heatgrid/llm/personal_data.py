@@ -19,7 +19,7 @@ from functools import cache
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrid.llm.tables import read_corpus
@@ -187,8 +187,11 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     found = with_personal_data(docs).select("doc_id", "personal_data")
     common = KINDS[:4]
-    counts = [F.size(F.filter("personal_data", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in common]
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", *counts, F.sha2(
+    return found.select("doc_id", *map(number_of, common), F.sha2(
         places(F.filter("personal_data", lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
         places(F.col("personal_data")).alias("spans"))

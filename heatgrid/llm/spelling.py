@@ -14,7 +14,9 @@ in each cell that the budget allows. A task holds the lower levels of one cell.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import compress, count
+from operator import ne
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,7 +27,7 @@ from heatgrid.session import stored
 LETTERS = "A-Za-zÀ-ÿ"
 LETTER_GROUPS = 12
 # A trie is cut once it holds more words than this.
-CELL_WORDS = 20_000
+CELL_WORDS = 5000
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -38,42 +40,79 @@ def letter_counts(word: str) -> list[int]:
 
 
 def one_edit_apart(word: str, other: str) -> bool:
-    """Whether one inserted, deleted or replaced letter turns ``word`` into the different ``other``."""
+    """Whether one inserted, deleted or replaced letter turns one of two different words into the other."""
     if len(word) < len(other):
         word, other = other, word
-    at = next((i for i, (a, b) in enumerate(zip(word, other)) if a != b), len(other))
+    at = next(compress(count(), map(ne, word, other)), len(other))
     return word[at + 1:] == other[at + (len(word) == len(other)):]
 
 
+class Leaf:
+    """Words with the same letter counts, thus of one length, by their first and by their second half."""
+
+    def __init__(self):
+        self.size, self.heads, self.tails = 0, {}, {}
+
+    def add(self, word: str) -> None:
+        self.size = len(word)
+        middle = self.size // 2
+        self.heads.setdefault(word[:middle], []).append(word)
+        self.tails.setdefault(word[middle:], []).append(word)
+
+    def near(self, word: str) -> Iterator[str]:
+        """Words one edit from ``word``, which is as long as they or one letter longer: one edit leaves a half as it is."""
+        middle = self.size // 2
+        head, tail = word[:middle], word[len(word) - self.size + middle:]
+        for other in self.heads.get(head, ()):
+            if one_edit_apart(word, other):
+                yield other
+        for other in self.tails.get(tail, ()):
+            if not other.startswith(head) and one_edit_apart(word, other):
+                yield other
+
+
 class CountTrie:
     """Words below their letter counts, one level per group from ``top`` on."""
 
     def __init__(self, top: int):
-        self.top, self.root = top, {}
+        self.top, self.root, self.searched = top, {}, {}
 
     def add(self, word: str) -> None:
         *counts, last = letter_counts(word)[self.top:]
         node = self.root
-        for count in counts:
-            node = node.setdefault(count, {})
-        node.setdefault(last, []).append(word)
-
-    def reach(self, word: str, surplus: int, deficit: int) -> Iterator[str]:
-        """Words whose counts exceed those of ``word`` by ``surplus`` at most and fall short by ``deficit`` at most."""
-        counts = letter_counts(word)[self.top:]
-        open_nodes = [(self.root, 0, surplus, deficit)]
+        for n in counts:
+            node = node.setdefault(n, {})
+        node.setdefault(last, Leaf()).add(word)
+
+    def near(self, word: str, surplus: int, deficit: int) -> Iterator[str]:
+        """Words one edit from ``word`` and no longer than it, within the budget left for these levels."""
+        counts = (*letter_counts(word)[self.top:], surplus, deficit)
+        leaves = self.searched.get(counts)
+        if leaves is None:
+            # Anagrams share a search.
+            if len(self.searched) == CELL_WORDS:
+                self.searched.clear()
+            leaves = self.searched[counts] = self._leaves(counts[:-2], surplus, deficit)
+        for leaf in leaves:
+            if leaf.size <= len(word):
+                yield from leaf.near(word)
+
+    def _leaves(self, counts: Sequence[int], surplus: int, deficit: int) -> list[Leaf]:
+        """Leaves whose counts exceed ``counts`` by ``surplus`` at most and fall short by ``deficit`` at most."""
+        found, open_nodes = [], [(self.root, 0, surplus, deficit)]
         while open_nodes:
             node, level, more, less = open_nodes.pop()
             if level == len(counts):
-                yield from node
+                found.append(node)
                 continue
-            count = counts[level]
-            if count in node:
-                open_nodes.append((node[count], level + 1, more, less))
-            if more and count + 1 in node:
-                open_nodes.append((node[count + 1], level + 1, 0, less))
-            if less and count - 1 in node:
-                open_nodes.append((node[count - 1], level + 1, more, 0))
+            n = counts[level]
+            if n in node:
+                open_nodes.append((node[n], level + 1, more, less))
+            if more and n + 1 in node:
+                open_nodes.append((node[n + 1], level + 1, 0, less))
+            if less and n - 1 in node:
+                open_nodes.append((node[n - 1], level + 1, more, 0))
+        return found
 
 
 def cells_to_search(word: str, top: int) -> Iterator[tuple[list[int], int, int]]:
@@ -105,8 +144,8 @@ def word_counts(docs: DataFrame, text: str = "text", min_letters: int = 6, min_c
 
 def near_words(words: DataFrame, rows: int) -> DataFrame:
     """(a, b): every pair of words one edit apart, once. ``words`` are distinct, and ``rows`` is their number."""
-    # About four cells for each further level; a cell then holds some thousand words.
-    top = min(8, max(2, round(math.log(max(rows, 1) / 1000, 4))))
+    # Each further level cuts a cell in about four; most then hold some hundred words.
+    top = min(8, max(2, round(math.log(max(rows, 1) / 100, 4))))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -139,11 +178,10 @@ def near_words(words: DataFrame, rows: int) -> DataFrame:
                 if not seeks:
                     trie.add(word)
                     continue
-                home = surplus and deficit
-                for other in trie.reach(word, surplus, deficit):
-                    gap = len(word) - len(other)
-                    if (gap == 1 or gap == 0 and (not home or other < word)) and one_edit_apart(word, other):
-                        pairs.append((word, other))
+                # Words of one length in one cell find each other.
+                at_home = surplus and deficit
+                pairs += [(word, other) for other in trie.near(word, surplus, deficit)
+                          if not at_home or len(other) < len(word) or other < word]
             yield pd.DataFrame(pairs, columns=["a", "b"], dtype=object)
 
     # Words that live in a cell come before those that seek there.

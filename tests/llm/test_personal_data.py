@@ -1,8 +1,9 @@
 import random
 import re
+from hashlib import sha256
 
 from heatgrid.llm.personal_data import (
-    KINDS, mask_personal_data, personal_data, right_check_digit, with_personal_data)
+    KINDS, document_personal_data, mask_personal_data, personal_data, right_check_digit, with_personal_data)
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -67,3 +68,13 @@ def test_spans_and_masks_of_documents(spark, odd_documents):
     assert all(not r.personal_data for r in found.collect())
     df = spark.createDataFrame([("to ann@example.com, 10.0.0.1",), (None,)], "text string")  # made-up address
     assert [r.text for r in mask_personal_data(df).collect()] == ["to <email>, <ip>", None]
+
+
+def test_places_of_stored_documents(documents, tmp_path):
+    text = "ann@example.com or bob@example.com from 10.0.0.1, token: 1eb9c654e721b4f81208"  # made-up items
+    documents([(1, text, "en", "a", 0), (2, None, "en", "a", 0)]).write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = document_personal_data(documents([]).sparkSession, str(tmp_path)).orderBy("doc_id").collect()
+    places = "email:0:15,email:19:34,ip:40:48"
+    assert first.spans == f"{places},secret:57:77"
+    assert first[1:6] == (2, 1, 0, 0, sha256(places.encode()).hexdigest())
+    assert second[1:] == (0, 0, 0, 0, sha256(b"").hexdigest(), "")
