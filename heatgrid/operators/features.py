@@ -11,17 +11,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heatgrid.operators import spatial
 from heatgrid.operators.grid import GridSpec
 from heatgrid.schema import DEFAULT_RADII, building_feature_names, road_feature_names
 
 
+def join_positions(points: DataFrame, loc_features: DataFrame) -> DataFrame:
+    """All points with the features of their position, null where it has none.
+
+    Points without a position match nothing; a number hashed from their columns
+    keeps them from meeting in one task.
+    """
+    x, y = spatial.LOC
+    located = spatial.with_location(points)
+    hashed = F.xxhash64(*[f.name for f in points.schema if not isinstance(f.dataType, T.MapType)])
+    apart = F.when(F.col(x).isNull(), F.pmod(hashed, F.lit(10_000)) + 1).otherwise(0)
+    located = located.withColumns({"_apart": apart, x: F.coalesce(x, F.lit(0.0)), y: F.coalesce(y, F.lit(0.0))})
+    return located.join(loc_features.withColumn("_apart", F.lit(0).cast("long")), [x, y, "_apart"], "left").drop("_apart")
+
+
 def _zero_filled(points: DataFrame, loc_features: DataFrame, columns: list[str],
                  types: dict[str, str]) -> DataFrame:
     """Left-join per-position features onto the points and fill missing values with zero."""
     original = points.columns
-    joined = spatial.with_location(points).join(loc_features, spatial.LOC, "left")
+    joined = join_positions(points, loc_features)
     out = [F.col(c) for c in original]
     for c in columns:
         zero = F.lit(0).cast(types[c])
@@ -61,7 +76,7 @@ def building_height_features(points: DataFrame, footprints: DataFrame, radii=DEF
     loc = spatial.height_location_features(points, footprints, radii)
     added = [c for c in loc.columns if c not in spatial.LOC]
     filled = [F.col(c) if c.startswith("bldg_height") else F.coalesce(c, F.lit(0)).alias(c) for c in added]
-    return spatial.with_location(points).join(loc, spatial.LOC, "left").select(*points.columns, *filled)
+    return join_positions(points, loc).select(*points.columns, *filled)
 
 
 def road_features(points: DataFrame, roads: DataFrame, radii=DEFAULT_RADII,

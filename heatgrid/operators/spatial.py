@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatgrid.functions import geometry as G
+from heatgrid.operators.cell_tree import build_tree, sums_in_buffers
+from heatgrid.operators.curve import CURVE, near_cells, write_along_curve
 from heatgrid.operators.grid import (
     JOIN_COLS,
     GridSpec,
@@ -61,10 +63,16 @@ class PreparedLayer:
         return spec or GridSpec(cell_size=self.cell_size)
 
     def stored(self, path: str) -> PreparedLayer:
-        """Write the table to ``path`` and return the layer reading it back."""
-        self.table.write.mode("overwrite").parquet(path)
+        """Write the table to ``path`` along a space-filling curve and return the layer reading it back."""
+        write_along_curve(self.table, path)
         return PreparedLayer(self.table.sparkSession.read.parquet(path), self.max_radius, self.cell_size)
 
+    def near(self, probes: DataFrame) -> DataFrame:
+        """The rows around the cells of ``probes``; of a stored layer only their surroundings are read."""
+        if CURVE not in self.table.columns:
+            return self.table
+        return near_cells(self.table, probes.select("cx", "cy").distinct()).drop(CURVE)
+
 
 # ------------------------------------------------------------------ layers
 def with_location(points: DataFrame, lon: str = "Longitude", lat: str = "Latitude") -> DataFrame:
@@ -118,18 +126,27 @@ def _shape_bounds(shapes: DataFrame, max_radius: float, crs: str) -> DataFrame:
 
 
 def prepare_footprints(footprints: DataFrame, max_radius: float, spec: GridSpec | None = None) -> PreparedLayer:
-    """Footprints keyed by cell, one row per distinct geometry with its number of copies ``mult``."""
+    """Footprints as a tree of pre-summed cells (see :mod:`heatgrid.operators.cell_tree`)."""
     spec = spec or default_grid(max_radius)
     crs = layer_crs(footprints, "footprint")
     shapes = _footprint_cells(footprints.select("geometry"), spec.cell_size, crs)
     shapes = shapes.groupBy("cx", "cy", "geometry").agg(F.count(F.lit(1)).alias("mult"))
-    return PreparedLayer(_shape_bounds(shapes, max_radius, crs), float(max_radius), spec.cell_size)
+    tree = build_tree(_shape_bounds(shapes, max_radius, crs), spec.cell_size)
+    return PreparedLayer(tree, float(max_radius), spec.cell_size)
+
+
+def _probe_cells(probes: DataFrame, probe_key: list[str], radius: float, size: float) -> DataFrame:
+    """The probes' key and position, once per cell that a buffer's box covers."""
+    x, y = F.col("lx"), F.col("ly")
+    cells = cells_of_box(x - radius, y - radius, x + radius, y + radius, size)
+    return probes.withColumn("_c", F.explode(cells)).select(
+        *probe_key, *[c for c in LOC if c not in probe_key], F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
 
 
 def _within_pairs(
     probes: DataFrame,
     probe_key: list[str],
-    footprints: DataFrame | PreparedLayer,
+    footprints: DataFrame,
     max_radius: float,
     spec: GridSpec,
     dedupe: bool,
@@ -140,32 +157,20 @@ def _within_pairs(
     ``probes`` carries ``lx, ly`` and ``probe_key``. Each footprint is keyed by
     the cell of its first vertex (a contained footprint has that vertex inside
     the buffer) and each probe by the up to 3x3 cells its buffer box covers.
-    With ``dedupe`` (or a prepared layer) footprints with equal geometry and
-    ``attributes`` are one row with ``mult`` copies instead of a ``building_id``. A prepared layer was collapsed
-    when it was stored; a raw one is collapsed after salting, within the
-    partitioning of the join.
+    With ``dedupe`` footprints with equal geometry and ``attributes`` are one
+    row with ``mult`` copies instead of a ``building_id``.
     """
     R = float(max_radius)
-    size = spec.cell_size
-    cells = cells_of_box(F.col("lx") - R, F.col("ly") - R, F.col("lx") + R, F.col("ly") + R, size)
-    probes = probes.withColumn("_c", F.explode(cells)).select(
-        *probe_key, *[c for c in LOC if c not in probe_key], F.col("_c.cx").alias("cx"),
-        F.col("_c.cy").alias("cy"),
-    )
-    if isinstance(footprints, PreparedLayer):
-        shapes_s, probes_s = salt_hot_cells(
-            footprints.table, probes, ["xmin", "ymin", "xmax", "ymax", "bldg_area_m2"], probe_key, spec
-        )
+    probes = _probe_cells(probes, probe_key, R, spec.cell_size)
+    crs = layer_crs(footprints, "footprint")
+    shapes = _footprint_cells(footprints, spec.cell_size, crs)
+    shapes_s, probes_s = salt_hot_cells(shapes, probes, ["building_id"], probe_key, spec)
+    # Collapsing copies after the salted repartition reuses its partitioning: no extra shuffle.
+    if dedupe:
+        shapes_s = shapes_s.groupBy(*JOIN_COLS, "geometry", *attributes).agg(F.count(F.lit(1)).alias("mult"))
     else:
-        crs = layer_crs(footprints, "footprint")
-        shapes = _footprint_cells(footprints, size, crs)
-        shapes_s, probes_s = salt_hot_cells(shapes, probes, ["building_id"], probe_key, spec)
-        # Collapsing copies after the salted repartition reuses its partitioning: no extra shuffle.
-        if dedupe:
-            shapes_s = shapes_s.groupBy(*JOIN_COLS, "geometry", *attributes).agg(F.count(F.lit(1)).alias("mult"))
-        else:
-            shapes_s = shapes_s.select(*JOIN_COLS, "building_id", "geometry", *attributes)
-        shapes_s = _shape_bounds(shapes_s, R, crs)
+        shapes_s = shapes_s.select(*JOIN_COLS, "building_id", "geometry", *attributes)
+    shapes_s = _shape_bounds(shapes_s, R, crs)
     pairs = shapes_s.join(probes_s, JOIN_COLS).where(
         (F.col("xmin") >= F.col("lx") - R)
         & (F.col("xmax") <= F.col("lx") + R)
@@ -190,9 +195,11 @@ def building_location_features(
     radii = sorted(int(r) for r in radii)
     if isinstance(footprints, PreparedLayer):
         spec = footprints.spec_for(max(radii), spec)
-    else:
-        spec = spec or default_grid(max(radii))
-        footprints = footprints.select("building_id", "geometry")
+        probes = _probe_cells(point_locations(points), LOC, max(radii), spec.cell_size)
+        trees, probes = salt_hot_cells(footprints.near(probes), probes, ["px", "py", "part"], LOC, spec)
+        return sums_in_buffers(trees.join(probes, JOIN_COLS), radii, LOC)
+    spec = spec or default_grid(max(radii))
+    footprints = footprints.select("building_id", "geometry")
     pairs = _within_pairs(point_locations(points), LOC, footprints, max(radii), spec, dedupe=True)
     aggs = []
     for r in radii:
@@ -250,22 +257,16 @@ def within_pairs(
 
 
 # --------------------------------------------------------- intersects join
-def _road_shapes(roads: DataFrame, dedupe: bool) -> DataFrame:
-    """Road geometries keyed by ``rkey`` with copy multiplicity ``mult``.
+def _road_shapes(roads: DataFrame) -> DataFrame:
+    """Roads with vertices, under ``rkey``: equal for copies and for a line and its reverse.
 
-    With ``dedupe`` a line and its reverse (the two directed edges of a
-    two-way street) and exact copies collapse into one row; intersection and
-    lengths do not depend on direction.
+    The two directed edges of a two-way street are such a pair; intersection
+    and lengths do not depend on direction, so both get the same vertex order.
     """
-    roads = roads.where(_has_vertices(F.col("geometry"), 2))
-    if not dedupe:
-        return roads.select(
-            F.col("road_id").alias("rkey"), F.lit(1).cast("long").alias("mult"), "geometry"
-        )
     rev = F.reverse(F.transform(F.col("geometry"), lambda part: F.reverse(part)))
-    return roads.groupBy(F.least(F.col("geometry"), rev).alias("geometry")).agg(
-        F.min("road_id").alias("rkey"), F.count(F.lit(1)).alias("mult")
-    )
+    shapes = roads.where(_has_vertices(F.col("geometry"), 2)).withColumn("geometry", F.least(F.col("geometry"), rev))
+    # Two hashes, of 96 bits together, stand for the geometry, which then need not be shuffled.
+    return shapes.withColumn("rkey", F.struct(F.xxhash64("geometry").alias("h"), F.hash("geometry").alias("g")))
 
 
 def _segment_cells(shapes: DataFrame, max_radius: float, size: float, crs: str) -> DataFrame:
@@ -278,9 +279,9 @@ def _segment_cells(shapes: DataFrame, max_radius: float, size: float, crs: str)
     segs = (
         shapes.withColumn("_g", G.project_line(F.col("geometry")) if crs == CRS_LONLAT else F.col("geometry"))
         .withColumn("road_len_m", G.line_length(F.col("_g")))
-        .withColumn("_s", F.explode(G.line_segments(F.col("_g"))))
+        .select("*", F.posexplode(G.line_segments(F.col("_g"))).alias("seg", "_s"))
         .select(
-            "rkey", "mult", "road_len_m",
+            *[c for c in ("road_id", "rkey", "mult") if c in shapes.columns], "seg", "road_len_m",
             F.col("_s.a.x").alias("ax"), F.col("_s.a.y").alias("ay"),
             F.col("_s.b.x").alias("bx"), F.col("_s.b.y").alias("by"),
         )
@@ -311,7 +312,8 @@ def _segment_cells(shapes: DataFrame, max_radius: float, size: float, crs: str)
 def prepare_roads(roads: DataFrame, max_radius: float, spec: GridSpec | None = None) -> PreparedLayer:
     """Road segments keyed by every cell within ``max_radius``; a line, its reverse and copies are one shape."""
     spec = spec or default_grid(max_radius)
-    shapes = _road_shapes(roads.select("road_id", "geometry"), dedupe=True)
+    shapes = _road_shapes(roads.select("geometry")).groupBy("rkey").agg(
+        F.first("geometry").alias("geometry"), F.count(F.lit(1)).alias("mult"))
     cells = _segment_cells(shapes, float(max_radius), spec.cell_size, layer_crs(roads, "road"))
     return PreparedLayer(cells, float(max_radius), spec.cell_size)
 
@@ -332,17 +334,24 @@ def _intersect_pairs(
     """
     R = float(max(radii))
     size = spec.cell_size
+    probes = probes.withColumn("cx", cell_of(F.col("lx"), size)).withColumn("cy", cell_of(F.col("ly"), size))
     if isinstance(roads, PreparedLayer):
-        segs = roads.table
+        segs_s, probes_s = salt_hot_cells(roads.near(probes), probes, ["rkey"], probe_key, spec)
     else:
-        segs = _segment_cells(_road_shapes(roads, dedupe), R, size, layer_crs(roads, "road"))
-    probes = probes.withColumn("cx", cell_of(F.col("lx"), size)).withColumn("cy", cell_of(F.col("ly"), size))
-    segs_s, probes_s = salt_hot_cells(segs, probes, ["rkey", "ax", "ay"], probe_key, spec)
+        shapes = _road_shapes(roads) if dedupe else roads.where(_has_vertices(F.col("geometry"), 2)).withColumns(
+            {"rkey": F.col("road_id"), "mult": F.lit(1).cast("long")})
+        segs = _segment_cells(shapes, R, size, layer_crs(roads, "road"))
+        # All segments of a road get the same salt, and only those near a probe are shuffled.
+        segs_s, probes_s = salt_hot_cells(segs, probes, ["road_id"], probe_key, spec)
+        if dedupe:
+            ends = ["ax", "ay", "bx", "by"]
+            segs_s = segs_s.groupBy(*JOIN_COLS, "rkey", "seg").agg(
+                F.count(F.lit(1)).alias("mult"), *[F.first(c).alias(c) for c in ("road_len_m", *ends)])
     cand = segs_s.join(probes_s, JOIN_COLS)
     ax = F.col("ax") - F.col("lx")
     ay = F.col("ay") - F.col("ly")
     cand = cand.select(
-        *probe_key, *[c for c in LOC if c not in probe_key], "rkey", "mult", "road_len_m",
+        *probe_key, *[c for c in LOC if c not in probe_key], "rkey", "salt_shape", "mult", "road_len_m",
         ax.alias("rax"), ay.alias("ray"),
         (F.col("bx") - F.col("ax")).alias("rdx"), (F.col("by") - F.col("ay")).alias("rdy"),
     )
@@ -363,7 +372,8 @@ def _intersect_pairs(
         lo, hi, ok = F.col(f"c{r}_lo"), F.col(f"c{r}_hi"), F.col(f"c{r}_ok")
         clipped = G.segment_clipped_length(F.col("seg_len"), dist, ra, rb, lo, hi, ok, r)
         aggs.append(F.sum(clipped).alias(f"clip_{r}"))
-    out = cand.groupBy(*probe_key, "rkey").agg(*aggs)
+    # Copies of a road may have different salts; each salt holds its own number of them.
+    out = cand.groupBy(*probe_key, "rkey", "salt_shape").agg(*aggs).drop("salt_shape")
     return out.where(F.col(f"meets_{int(R)}"))
 
 

@@ -54,7 +54,8 @@ def density_by_class(points: DataFrame, footprints: DataFrame, out_dir: str | No
     (``density.csv``) and the overall description of the count as
     ``describe.csv``.
     """
-    head = sampling.head_points(points, n)
+    # Each job of the join reads these rows.
+    head = _checkpoint(sampling.head_points(points, n), "first_points")
     col = f"bldg_count_{int(radius)}m"
     dens = _checkpoint(feat.building_count_feature(head, footprints, radius))
     if out_dir:

@@ -20,7 +20,7 @@ from heatgrid.operators import features as feat
 from heatgrid.operators import metrics, model, roads, sampling, spatial, stats
 from heatgrid.plans import jobs
 from heatgrid.schema import DEFAULT_RADII, LABEL, feature_names
-from heatgrid.session import ensure_checkpoint_dir, output_dir
+from heatgrid.session import ensure_checkpoint_dir, output_dir, stored
 from heatgrid.sources import layers, point_files
 from heatgrid.streaming import point_stream
 
@@ -231,7 +231,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the 100-unit building count over all points."""
     t = feat.building_count_feature(_points(spark, data_dir), _footprints(spark, data_dir), 100)
-    return stats.describe_feature(t, "bldg_count_100m")
+    return stats.describe_feature(stored(t, "features"), "bldg_count_100m")
 
 
 def describe_feature_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ def _feature_table(spark, data_dir):
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of each of the nine features."""
-    return stats.describe_features(_feature_table(spark, data_dir), FEATURES)
+    return stats.describe_features(stored(_feature_table(spark, data_dir), "features"), FEATURES)
 
 
 def station_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +257,7 @@ def station_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per heat class: count, mean, median, deviation and extremes of the 100-unit building count."""
     t = feat.building_count_feature(_points(spark, data_dir), _footprints(spark, data_dir), 100)
-    return stats.summary_by_class(t, "bldg_count_100m")
+    return stats.summary_by_class(stored(t, "features"), "bldg_count_100m")
 
 
 def summary_by_class_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +268,7 @@ def summary_by_class_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per heat class and feature: the class summary of each of the nine features."""
-    return stats.feature_summary_by_class(_feature_table(spark, data_dir), FEATURES)
+    return stats.feature_summary_by_class(stored(_feature_table(spark, data_dir), "features"), FEATURES)
 
 
 def padded_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
