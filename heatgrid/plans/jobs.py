@@ -23,6 +23,7 @@ from heatgrid.operators import features as feat
 from heatgrid.operators import hotspots, metrics, model, roads, sampling, stats
 from heatgrid.operators.areas import within_areas
 from heatgrid.operators.grid import cell_of
+from heatgrid.operators.network import simplify_network
 from heatgrid.schema import (
     CRS_LONLAT,
     DEFAULT_RADII,
@@ -317,3 +318,11 @@ def road_network_from_osm(points: DataFrame, nodes: DataFrame, ways: DataFrame,
     edges = roads.road_edges_in_bbox(nodes, ways, bbox)
     layers.write_layer(edges, out_path)
     return points.sparkSession.read.parquet(out_path)
+
+
+def simplify_road_network(points: DataFrame, nodes: DataFrame, ways: DataFrame, out_path: str,
+                          margin: float = 0.01) -> DataFrame:
+    """The main street network around the points with edges between true junctions, written as the road layer."""
+    edges = roads.road_edges_in_bbox(nodes, ways, stats.bbox_values(points, margin), with_nodes=True)
+    layers.write_layer(simplify_network(edges), out_path)
+    return points.sparkSession.read.parquet(out_path)

@@ -534,6 +534,13 @@ def road_network_from_osm(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simplify_road_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connected main network with edges between true junctions, written as the road layer and read back."""
+    path = os.path.join(output_dir(spark, "simplify_road_network"), "roads")
+    return jobs.simplify_road_network(
+        _points(spark, data_dir), _read(spark, data_dir, "osm_nodes"), _read(spark, data_dir, "osm_ways"), path)
+
+
 # -------------------------------------------------------------- streaming
 def _reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = _points(spark, data_dir).schema
