@@ -21,7 +21,7 @@ from heatgrid.operators import metrics, model, roads, sampling, spatial, stats
 from heatgrid.plans import jobs
 from heatgrid.schema import DEFAULT_RADII, LABEL, feature_names
 from heatgrid.session import ensure_checkpoint_dir, output_dir, stored
-from heatgrid.sources import layers, point_files
+from heatgrid.sources import column_types, layers, point_files
 from heatgrid.streaming import point_stream
 
 FEATURES = feature_names(DEFAULT_RADII)
@@ -500,6 +500,12 @@ def ingest_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "points"))
 
 
+def infer_point_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type of every column of the uploads; their lines are also stored as one table of these types."""
+    return column_types.infer_point_types(_read(spark, data_dir, "point_files"),
+                                          os.path.join(output_dir(spark, "infer_point_types"), "points"))
+
+
 def score_point_files(points: DataFrame, footprints: DataFrame, roads_df: DataFrame, folder: str,
                       out_dir: str) -> DataFrame:
     """Predicted heat class of every point in a folder of uploaded CSV files.
