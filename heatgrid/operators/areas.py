@@ -33,14 +33,15 @@ def _area_cells(areas: DataFrame, name: str, size: float) -> DataFrame:
     return boxes.select(name, "_c.*", parts.alias("edges"))
 
 
-def within_areas(spots: DataFrame, areas: DataFrame, name: str, cell_degrees: float = 0.002,
+def within_areas(spots: DataFrame, areas: DataFrame, name: str, cell_size: float = 0.002,
                  spec: GridSpec | None = None) -> DataFrame:
     """Every row of ``spots`` once for each distinct ``name`` with an area that holds it.
 
     ``spots`` are distinct rows with finite Longitude and Latitude. A position
-    on a border is inside, also on the border of a hole.
+    on a border is inside, also on the border of a hole. Both may also be in
+    another plane system, with a ``cell_size`` in its units.
     """
-    spec = spec or GridSpec(cell_size=cell_degrees)
+    spec = spec or GridSpec(cell_size=cell_size)
     x, y = F.col("Longitude"), F.col("Latitude")
     probes = spots.withColumns({"cx": cell_of(x, spec.cell_size), "cy": cell_of(y, spec.cell_size)})
     shapes, probes = salt_hot_cells(_area_cells(areas, name, spec.cell_size), probes, [name, "edges"],

@@ -135,7 +135,7 @@ def prepare_footprints(footprints: DataFrame, max_radius: float, spec: GridSpec
     return PreparedLayer(tree, float(max_radius), spec.cell_size)
 
 
-def _probe_cells(probes: DataFrame, probe_key: list[str], radius: float, size: float) -> DataFrame:
+def probe_cells(probes: DataFrame, probe_key: list[str], radius: float, size: float) -> DataFrame:
     """The probes' key and position, once per cell that a buffer's box covers."""
     x, y = F.col("lx"), F.col("ly")
     cells = cells_of_box(x - radius, y - radius, x + radius, y + radius, size)
@@ -161,7 +161,7 @@ def _within_pairs(
     row with ``mult`` copies instead of a ``building_id``.
     """
     R = float(max_radius)
-    probes = _probe_cells(probes, probe_key, R, spec.cell_size)
+    probes = probe_cells(probes, probe_key, R, spec.cell_size)
     crs = layer_crs(footprints, "footprint")
     shapes = _footprint_cells(footprints, spec.cell_size, crs)
     shapes_s, probes_s = salt_hot_cells(shapes, probes, ["building_id"], probe_key, spec)
@@ -195,7 +195,7 @@ def building_location_features(
     radii = sorted(int(r) for r in radii)
     if isinstance(footprints, PreparedLayer):
         spec = footprints.spec_for(max(radii), spec)
-        probes = _probe_cells(point_locations(points), LOC, max(radii), spec.cell_size)
+        probes = probe_cells(point_locations(points), LOC, max(radii), spec.cell_size)
         trees, probes = salt_hot_cells(footprints.near(probes), probes, ["px", "py", "part"], LOC, spec)
         return sums_in_buffers(trees.join(probes, JOIN_COLS), radii, LOC)
     spec = spec or default_grid(max(radii))
@@ -269,12 +269,25 @@ def _road_shapes(roads: DataFrame) -> DataFrame:
     return shapes.withColumn("rkey", F.struct(F.xxhash64("geometry").alias("h"), F.hash("geometry").alias("g")))
 
 
-def _segment_cells(shapes: DataFrame, max_radius: float, size: float, crs: str) -> DataFrame:
-    """One row per (road segment, grid cell within ``max_radius`` of the segment).
+def segment_cells(radius: float, size: float) -> Column:
+    """All cells within ``radius`` of the segment from ``ax, ay`` to ``bx, by``, and maybe some others near it.
 
     A long segment is cut into pieces no longer than a cell before covering,
     so a long diagonal does not claim its whole bounding box.
     """
+    ax, ay, bx, by = (F.col(c) for c in ("ax", "ay", "bx", "by"))
+    n = F.greatest(F.ceil(F.hypot(bx - ax, by - ay) / size), F.lit(1))
+
+    def piece_cells(j: Column) -> Column:
+        (x0, y0), (x1, y1) = ((ax + t * (bx - ax), ay + t * (by - ay)) for t in (j / n, (j + 1) / n))
+        return cells_of_box(F.least(x0, x1) - radius, F.least(y0, y1) - radius, F.greatest(x0, x1) + radius,
+                            F.greatest(y0, y1) + radius, size)
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), n.cast("int") - 1), piece_cells)))
+
+
+def _segment_cells(shapes: DataFrame, max_radius: float, size: float, crs: str) -> DataFrame:
+    """One row per (road segment, grid cell within ``max_radius`` of the segment)."""
     R = float(max_radius)
     segs = (
         shapes.withColumn("_g", G.project_line(F.col("geometry")) if crs == CRS_LONLAT else F.col("geometry"))
@@ -290,20 +303,7 @@ def _segment_cells(shapes: DataFrame, max_radius: float, size: float, crs: str)
             & G.is_finite(F.col("bx")) & G.is_finite(F.col("by"))
         )
     )
-    n = F.greatest(F.ceil(F.hypot(F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")) / size), F.lit(1))
-
-    def piece_cells(j):
-        t0 = j / n
-        t1 = (j + 1) / n
-        x0 = F.col("ax") + t0 * (F.col("bx") - F.col("ax"))
-        x1 = F.col("ax") + t1 * (F.col("bx") - F.col("ax"))
-        y0 = F.col("ay") + t0 * (F.col("by") - F.col("ay"))
-        y1 = F.col("ay") + t1 * (F.col("by") - F.col("ay"))
-        return cells_of_box(
-            F.least(x0, x1) - R, F.least(y0, y1) - R, F.greatest(x0, x1) + R, F.greatest(y0, y1) + R, size
-        )
-
-    cells = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), n.cast("int") - 1), piece_cells)))
+    cells = segment_cells(R, size)
     return segs.withColumn("_c", F.explode(cells)).withColumn("cx", F.col("_c.cx")).withColumn(
         "cy", F.col("_c.cy")
     ).drop("_c")

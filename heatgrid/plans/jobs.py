@@ -24,6 +24,7 @@ from heatgrid.operators import hotspots, metrics, model, roads, sampling, stats
 from heatgrid.operators.areas import within_areas
 from heatgrid.operators.grid import cell_of
 from heatgrid.operators.network import simplify_network
+from heatgrid.operators.tiles import tile_pyramid
 from heatgrid.schema import (
     CRS_LONLAT,
     DEFAULT_RADII,
@@ -229,6 +230,16 @@ def score_new_points(points: DataFrame, footprints: DataFrame, roads_df: DataFra
     return scored.select("point_id", *probs, "pred_class")
 
 
+def map_tiles(points: DataFrame, footprints: DataFrame, roads_df: DataFrame, out_path: str,
+              max_zoom: int = 18) -> DataFrame:
+    """Predicted heat classes of all points per map tile and zoom level, written as JSON lines."""
+    table = _checkpoint(feat.feature_table(points, footprints, roads_df))
+    scored = fit_all_labelled(table).predict(table, keep=["Longitude", "Latitude"])
+    tiles = _checkpoint(tile_pyramid(scored, max_zoom), "map_tiles")
+    layers.write_json_lines(tiles, out_path)
+    return tiles
+
+
 def score_elsewhere(points: DataFrame, footprints: DataFrame, roads_df: DataFrame, places: DataFrame,
                     keep: list[str]) -> DataFrame:
     """Fit on all labelled survey points, then score ``places``: the columns ``keep``, ``p_*`` and ``pred_class``.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from heatgrid.functions import geometry as G
 from heatgrid.operators import features as feat
-from heatgrid.operators import metrics, model, roads, sampling, spatial, stats
+from heatgrid.operators import metrics, model, nearest, roads, sampling, spatial, stats
 from heatgrid.plans import jobs
 from heatgrid.schema import DEFAULT_RADII, LABEL, feature_names
 from heatgrid.session import ensure_checkpoint_dir, output_dir, stored
@@ -430,6 +430,17 @@ def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid
 
 
+def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted heat classes per map tile at every zoom level, also stored as JSON lines."""
+    return jobs.map_tiles(_points(spark, data_dir), _footprints(spark, data_dir), _roads(spark, data_dir),
+                          os.path.join(output_dir(spark, "map_tiles"), "tiles.json"))
+
+
+def proximity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of every point to the nearest building and the nearest road."""
+    return nearest.proximity_features(_points(spark, data_dir), _footprints(spark, data_dir), _roads(spark, data_dir))
+
+
 def heat_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected clusters of High readings, largest first."""
     return jobs.heat_hotspots(_points(spark, data_dir), _footprints(spark, data_dir))
