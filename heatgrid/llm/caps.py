@@ -65,6 +65,22 @@ class CapCode:
         return found
 
 
+def threshold_for(a: np.ndarray, b: np.ndarray, caps: float) -> float:
+    """The threshold that on average ``caps`` directions of each vector exceed, given its codeword scores.
+
+    Directions are counted, never listed: for each word of the first half, a
+    search among the sorted scores of the second tells how many exceed the
+    threshold together with it.
+    """
+    a, b = np.sort(a, axis=1), np.sort(b, axis=1)
+    low, high = float((a[:, 0] + b[:, 0]).min()), float((a[:, -1] + b[:, -1]).max())
+    for _ in range(40):
+        middle = (low + high) / 2
+        found = sum(b.shape[1] * len(s) - np.searchsorted(t, middle - s).sum() for s, t in zip(a, b))
+        low, high = (middle, high) if found > caps * len(a) else (low, middle)
+    return low
+
+
 def cap_code(dimension: int, rows: int, cosine: float = MIN_COSINE, recall: float = RECALL) -> CapCode:
     """A code for ``rows`` vectors that lets pairs at ``cosine`` share a cap with probability ``recall``.
 
@@ -81,9 +97,8 @@ def cap_code(dimension: int, rows: int, cosine: float = MIN_COSINE, recall: floa
     per_row = 8
     while True:
         code = CapCode(dimension, max(8, math.ceil(math.sqrt(rows * per_row / CAP_ROWS))))
-        sample = np.concatenate([(a[:, None] + b[None, :]).ravel() for a, b in zip(*code.scores(x[:50]))])
         share = min(1.0, per_row / code.words ** 2)
-        code.threshold = float(np.quantile(sample, 1 - share))
+        code.threshold = threshold_for(*code.scores(x[:50]), per_row) if share < 1 else -math.inf
         code.least = max(1, per_row // 2)
         met = np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(code.caps(x), code.caps(y))])
         if met >= recall or share == 1.0:
