@@ -207,7 +207,7 @@ class Model:
             if len(table):
                 at = np.minimum(np.searchsorted(table, keys[some]), len(table) - 1)
                 seen = np.flatnonzero(table[at] == keys[some])
-                found[some[seen]] = _open(f"{self.words.path}/pair-counts-{s}", "<u4")[at[seen]]
+                found[some[seen]] = _open(f"{self.words.path}/pair-counts-{s}", "<i8")[at[seen]]
         return found
 
     def token_scores(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -245,13 +245,15 @@ def fit_model(docs: DataFrame, text: str = "text") -> Model:
     """Count words and pairs of all texts; null texts count as empty ones.
 
     The files lie below the shared checkpoint folder. Their size grows with the
-    number of distinct pairs.
+    number of distinct pairs. More than 4 billion distinct words are an error.
     """
     path = output_dir(docs.sparkSession, "language-model")
     words = count_words(docs, text, path)
     model = Model(words, max(1, math.ceil(words.tokens / SHARD_TOKENS)))
     if not words.tokens:
         return model
+    if words.words >= 1 << 32:
+        raise ValueError(f"Pairs hold word numbers of 32 bits, but there are {words.words} distinct words.")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = Counter()
@@ -270,7 +272,7 @@ def fit_model(docs: DataFrame, text: str = "text") -> Model:
                               [np.frombuffer(c, "<u4").astype(np.int64) for c in group["counts"]])
         shard = int(group["shard"].iat[0])
         write_file(f"{path}/pairs-{shard}", keys.tobytes())
-        write_file(f"{path}/pair-counts-{shard}", counts.astype("<u4").tobytes())
+        write_file(f"{path}/pair-counts-{shard}", counts.astype("<i8").tobytes())
         # Columns of the statistics that pairs decide; the last is a count of words before a word.
         begins = np.column_stack([counts, counts == 1, counts == 2, counts > 2, np.zeros_like(counts)])
         first, begins = merged([keys >> np.uint64(32)], [begins.astype(np.int64)])
@@ -278,7 +280,7 @@ def fit_model(docs: DataFrame, text: str = "text") -> Model:
         ends = np.column_stack([np.zeros((len(second), 4), np.int64), before])
         ids, rows = merged([first, second], [begins, ends])
         place = np.searchsorted(words.starts, ids.astype(np.int64), side="right") - 1
-        found = by_shard(place, ids.astype("<u4"), rows, "<u4")
+        found = by_shard(place, ids.astype("<u4"), rows, "<i8")
         sizes = np.array([(counts == k).sum() for k in range(1, 5)], dtype="<i8")
         return pd.concat([found, pd.DataFrame([(-1, b"", sizes.tobytes())], columns=found.columns)])
 
@@ -290,7 +292,7 @@ def fit_model(docs: DataFrame, text: str = "text") -> Model:
         table = np.zeros((words.starts[shard + 1] - words.starts[shard], STATS), dtype="<i8")
         table[:, 0] = mapped_array(f"{path}/counts-{shard}", "<i8")
         for keys, rows in zip(group["keys"], group["counts"]):
-            table[np.frombuffer(keys, "<u4") - words.starts[shard], 1:] += np.frombuffer(rows, "<u4").reshape(-1, STATS - 1)
+            table[np.frombuffer(keys, "<u4") - words.starts[shard], 1:] += np.frombuffer(rows, "<i8").reshape(-1, STATS - 1)
         write_file(f"{path}/stats-{shard}", table.tobytes())
         sizes = [int((table[:, 5] == k).sum()) for k in range(1, 5)]
         return pd.DataFrame({"level": [1], "sizes": [sizes], "total": [int(table[:, 5].sum())]})
