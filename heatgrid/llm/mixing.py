@@ -3,10 +3,11 @@
 Each source is cut into blocks by a hash of the document key. The mix takes
 all blocks as often as the source's target holds the whole source, and fills the
 rest of the target with a random sample of blocks. A splitting tree
-deals the drawn blocks to the output shards: every node has its blocks in random
-order and gives each half of its shards an exact share, which makes the counts
-per source multivariate hypergeometric. Only tables of sources and of
-blocks are planned; documents are joined to their block's plan once.
+deals them to the output shards: every node has a quota of blocks per source and
+splits these quotas between the two halves of its shards by a multivariate
+hypergeometric draw; each shard then draws its blocks from the permuted blocks of
+the sources. Only tables of sources and of blocks are planned; documents are
+joined to their block's plan once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ TOTAL_SHARE = 1.5
 MAX_REPEATS = 2
 BLOCKS_PER_SOURCE = 512
 SHARDS = 32
+# Parts of a shard's random order that tasks sort on their own.
+SLICES = 256
 
 
 def capped_targets(sources: DataFrame, share: float = TOTAL_SHARE, repeats: int = MAX_REPEATS) -> DataFrame:
@@ -82,30 +85,42 @@ def _draws(blocks: DataFrame, seed: int) -> DataFrame:
         (F.col("_passes") + F.col("_one._taken").cast("int")).cast("int").alias("copies"))
 
 
+def split_quotas(nodes: DataFrame, seed: int) -> DataFrame:
+    """One level of the splitting tree: the source quotas of every node dealt to its two halves.
+
+    A node stands for the shards from ``_from`` on, ``_wide`` of them, and has a
+    row with the ``quota`` of blocks per source. The left half draws its share of
+    all the node's blocks without putting any back, so its counts per source are
+    multivariate hypergeometric; the right half gets the rest. Nodes with one
+    shard stay as they are.
+    """
+    seats = nodes.withColumn("_seat", F.explode(F.sequence(F.lit(1), F.col("quota"))))
+    seats = stored(seats.withColumn("_u", unit_hash(F.lit(seed), "_from", "_wide", "_source", "_seat")), "mix-seats")
+    seats = ranked(seats, "_from", "_u", ["_source", "_seat"], seats.count(), "_place")
+    half = F.floor(F.col("_wide") / 2).cast("int")
+    left = F.col("_place") < F.floor(F.col("_place_of") * half / F.col("_wide"))
+    return seats.groupBy(
+        "_source", F.when(left, F.col("_from")).otherwise(F.col("_from") + half).alias("_from"),
+        F.when(left, half).otherwise(F.col("_wide") - half).alias("_wide")).agg(F.count("*").alias("quota"))
+
+
 def splitting_tree(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Add ``shard`` to drawn blocks, halving the shards of every node until each node has one.
+    """Add ``shard`` to drawn blocks: quotas are split down to single shards, which then draw their blocks.
 
-    All blocks are ranked once in random order, in cells of limited size. Each
-    node is a run of ranks, still in random order, and its first blocks go to
-    the left half of its shards. ``blocks`` is read three times, so it should
-    be cheap to read.
+    Each source's blocks are put in random order, and every shard takes the next
+    ones up to its quota. ``blocks`` should be cheap to read.
     """
-    names = ["_source", "_block", "_copy"]
-    tree = blocks.withColumnRenamed("_group", "_source")
-    tree = ranked(tree.withColumn("_u", unit_hash(F.lit(seed), *names)), None, "_u", names, blocks.count(), "_place")
-    tree = tree.withColumns({"_from": F.lit(0), "_wide": F.lit(shards)})
-    for _ in range((shards - 1).bit_length()):
-        half = F.floor(F.col("_wide") / 2).cast("int")
-        tree = tree.withColumn("_half", half).withColumn("_cut", F.floor(F.col("_place_of") * F.col("_half") / F.col("_wide")))
-        left = F.col("_place") < F.col("_cut")
-        tree = tree.withColumns({
-            "_from": F.when(left, F.col("_from")).otherwise(F.col("_from") + F.col("_half")),
-            "_wide": F.when(left, F.col("_half")).otherwise(F.col("_wide") - F.col("_half")),
-            "_place": F.when(left, F.col("_place")).otherwise(F.col("_place") - F.col("_cut")),
-            "_place_of": F.when(left, F.col("_cut")).otherwise(F.col("_place_of") - F.col("_cut")),
-        })
-    return tree.withColumnRenamed("_source", "_group").withColumn("shard", F.col("_from")).drop(
-        "_u", "_place", "_place_of", "_from", "_wide", "_half", "_cut")
+    blocks = blocks.withColumnRenamed("_group", "_source")
+    nodes = blocks.groupBy("_source").agg(F.count("*").alias("quota")).withColumns({"_from": F.lit(0), "_wide": F.lit(shards)})
+    for level in range((shards - 1).bit_length()):
+        nodes = split_quotas(nodes, seed + level)
+    # A source has a limited number of blocks, so these windows stay small.
+    order = Window.partitionBy("_source")
+    leaves = nodes.withColumn("_seat", F.explode(F.sequence(F.lit(1), F.col("quota")))).select(
+        "_source", F.col("_from").alias("shard"), F.row_number().over(order.orderBy("_from", "_seat")).alias("_turn"))
+    drawn = blocks.withColumn("_turn", F.row_number().over(order.orderBy(
+        unit_hash(F.lit(seed), "_source", "_block", "_copy"), "_block", "_copy")))
+    return drawn.join(leaves, ["_source", "_turn"]).drop("_turn").withColumnRenamed("_source", "_group")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE,
@@ -146,11 +161,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 def draw_mix(mixed: DataFrame, key: str = "doc_id", seed: int = 11) -> DataFrame:
     """One row per taken copy with its ``shard``, in random order within each shard.
 
-    A ``shard`` column of the input is replaced.
+    Rows are dealt by shard and by a slice of the random order, so that no task
+    holds a whole shard. A ``shard`` column of the input is replaced.
     """
     rows = mixed.drop("shard").select("*", F.posexplode("shards").alias("_copy", "shard"))
-    return (rows.repartition("shard").sortWithinPartitions("shard", unit_hash(F.lit(seed), "_copy", key))
-            .drop("size", "source_size", "target", "copies", "shards", "_copy"))
+    rows = rows.withColumn("_at", unit_hash(F.lit(seed), "_copy", key)).withColumn("_slice", F.floor(F.col("_at") * SLICES))
+    return (rows.repartition("shard", "_slice").sortWithinPartitions("shard", "_at")
+            .drop("size", "source_size", "target", "copies", "shards", "_copy", "_at", "_slice"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
