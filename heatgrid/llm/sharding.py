@@ -1,8 +1,9 @@
 """Shards that each hold the corpus mixture, by proportional stratified interleaving.
 
 Rows are shuffled within their source by a seeded hash. A row's fractional rank,
-(rank + 0.5) / rows of the source, spreads every source evenly over [0, 1), so
-that any run of the rows sorted by it has the mixture of the whole. Cutting the
+(rank + offset) / rows of the source, spreads every source evenly over [0, 1), so
+that any run of the rows sorted by it has the mixture of the whole. Each source has
+an offset of its own, which spreads many small sources as well. Cutting the
 order into equal runs gives shards whose row counts differ by one at most.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrid.llm.tables import ranked, read_corpus, unit_hash
+from heatgrid.llm.tables import group_key, ranked, read_corpus, unit_hash
 from heatgrid.session import stored
 
 SHARDS = 40
@@ -30,7 +31,8 @@ def stratified_shards(rows: DataFrame, shards: int = SHARDS, key: str = "doc_id"
     rows = stored(rows.drop("shard", "slot").withColumn("_u", unit_hash(F.lit(seed), key)), "shard-rows")
     n = rows.count()
     within = ranked(rows, source, "_u", [key], n, "_rank")
-    spread = stored(within.withColumn("_at", (F.col("_rank") + 0.5) / F.col("_rank_of")), "shard-ranks")
+    offset = unit_hash(F.lit(seed), group_key(source))
+    spread = stored(within.withColumn("_at", (F.col("_rank") + offset) / F.col("_rank_of")), "shard-ranks")
     placed = ranked(spread, None, "_at", ["_u", key, source], n, "_place")
     shard = F.expr(f"_place * {shards} div {max(n, 1)}")
     start = F.expr(f"(shard * {n} + {shards - 1}) div {shards}")
