@@ -34,7 +34,7 @@ MIN_EVIDENCE_KNOWN = 4.0
 MIN_WEIGHT = math.log(3)
 
 # Letters of other scripts that look like a Latin one.
-LOOK_ALIKES = dict(zip("авекмнорстухіјѕһԁԛԝαβεικνορτυχı", "abekmhopctyxijshdqwabeiknoptuxi"))
+LOOK_ALIKES = dict(zip("авекмнорстухіјѕһԁԛԝαβεικνορτυχı", "abekmhopctyxijshdqwabeikvoptuxi"))
 # Digits and signs put in place of letters. i, l and 1 look alike and become one letter.
 SUBSTITUTES = dict(zip("013456789@l", "oieasgtbgai"))
 # Common English terms of abuse.
