@@ -1,6 +1,6 @@
 """Document quality by hierarchical empirical Bayes.
 
-A classifier judges each text by its make-up. Its probabilities, averaged per
+A classifier judges each text by its words and its make-up. Its probabilities, averaged per
 site and per section of a site, say how good the place is; places with few
 documents are shrunk toward the site, and sites toward the whole corpus, by as
 much as the data say that places differ. Text evidence and the place's rate
@@ -9,6 +9,8 @@ then combine on the log-odds scale.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from heatgrid.session import stored
 
 THRESHOLD = 0.5
 SAMPLE_PER_CLASS = 3000
+WORD_BINS = 4096
 
 
 def text_features(text: Column) -> list[Column]:
@@ -35,15 +38,52 @@ def text_features(text: Column) -> list[Column]:
             F.sqrt(repeated), F.least((length + 50) / (words + 10), F.lit(40.0)), F.log(length + 50)]
 
 
+class Evidence(NamedTuple):
+    """Log odds of good texts for each bin of hashed words, and the weights of all evidence."""
+
+    words: np.ndarray
+    intercept: float
+    slopes: np.ndarray
+
+    def inputs(self, text: Column) -> list[Column]:
+        """The mean log odds of a text's words, as if it had ten more neutral ones, and its make-up."""
+        bins, odds = word_bins(text), F.lit(self.words)
+        total = F.aggregate(bins, F.lit(0.0), lambda total, b: total + F.get(odds, b))
+        return [total / (F.size(bins) + 10), *text_features(text)]
+
+
+def word_bins(text: Column) -> Column:
+    """The bin of every word of a text, in lower case."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(WORD_BINS)).cast("int"))
+
+
+def _word_odds(sample: DataFrame, text: str) -> np.ndarray:
+    """Log odds per bin from how many good and how many poor texts hold one of its words."""
+    sizes = dict(sample.groupBy("_y").count().collect())
+    held = np.zeros((2, WORD_BINS))
+    for row in sample.select("_y", F.explode(F.array_distinct(word_bins(F.col(text)))).alias("bin")).groupBy("_y", "bin").count().collect():
+        held[row["_y"], row["bin"]] = row["count"]
+    share = (held + 1) / (np.array([[sizes.get(0, 0)], [sizes.get(1, 0)]]) + 2)
+    return np.log(share[1] / share[0])
+
+
 def fit_evidence(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-                 per_class: int = SAMPLE_PER_CLASS) -> tuple[float, np.ndarray]:
-    """Classifier weights from about ``per_class`` labelled texts of each class."""
+                 per_class: int = SAMPLE_PER_CLASS) -> Evidence:
+    """A classifier from about ``per_class`` labelled texts of each class.
+
+    One half of them teaches what words say, the other how much that weighs
+    beside the make-up, so that words seen once are not trusted too much.
+    """
     rows = labelled.select(key, text, F.col(label).cast("int").alias("_y"))
     sample, taken = bounded_sample(rows, "_y", per_class, key)
-    values = np.array(sample.select(*text_features(F.col(text)), F.col("_y").cast("double")).collect(), dtype=float)
-    values = values.reshape(-1, len(text_features(F.lit(""))) + 1)
+    sample = stored(sample.withColumn("_half", F.pmod(F.xxhash64(F.lit(5), key), F.lit(2))), "quality-sample")
+    words = Evidence(_word_odds(sample.filter("_half = 0"), text), 0.0, np.zeros(0))
+    inputs = words.inputs(F.col(text))
+    values = np.array(sample.filter("_half = 1").select(*inputs, F.col("_y").cast("double")).collect(), dtype=float)
+    values = values.reshape(-1, len(inputs) + 1)
     weight = np.array([1 / taken[int(y)] for y in values[:, -1]])
-    return fit_logistic(values[:, :-1], values[:, -1], weight)
+    return Evidence(words.words, *fit_logistic(values[:, :-1], values[:, -1], weight))
 
 
 def _strength(groups: DataFrame, mean: float) -> float:
@@ -64,7 +104,7 @@ def _strength(groups: DataFrame, mean: float) -> float:
     return min(1e6, noise / spread) if spread > 0 else 1e6
 
 
-def with_quality(docs: DataFrame, model: tuple[float, np.ndarray], host: str = "source", path: str = "lang",
+def with_quality(docs: DataFrame, model: Evidence, host: str = "source", path: str = "lang",
                  text: str = "text", name: str = "quality_score") -> DataFrame:
     """Add the probability that a document is good, given its text and its place.
 
@@ -72,8 +112,9 @@ def with_quality(docs: DataFrame, model: tuple[float, np.ndarray], host: str = "
     it; nulls form places of their own. A document never counts toward the rate
     of its own place. Null texts are judged as empty ones.
     """
-    judged = docs.withColumns({
-        "_p": probability(*model, text_features(F.col(text))), "_host": group_key(host), "_path": group_key(path)})
+    chance = probability(model.intercept, model.slopes, model.inputs(F.col(text)))
+    # Stored, as each text is to be judged once, for the rates of all places and for its own score.
+    judged = stored(docs.withColumns({"_p": chance, "_host": group_key(host), "_path": group_key(path)}), "quality-judged")
     sums = [F.count("*").alias("n"), F.sum("_p").alias("total"), F.sum(F.col("_p") * F.col("_p")).alias("square")]
     paths = stored(judged.groupBy("_host", "_path").agg(*sums), "quality-places")
     hosts = paths.groupBy("_host").agg(*[F.sum(c).alias(c) for c in ("n", "total", "square")])
