@@ -83,7 +83,34 @@ def test_tree_ranks_blocks_in_cells(spark, monkeypatch):
     assert len(sizes) == 6 and sum(sizes) == 3001 and max(sizes) - min(sizes) <= 2
     plan = tree._jdf.queryExecution().optimizedPlan().toString()
     ranks = [line for line in plan.splitlines() if "Window [row_number()" in line]
-    assert ranks and all("_cell" in line for line in ranks)
+    # All others order the few blocks of one source.
+    assert ranks and all("_cell" in line or "windowspecdefinition(_source" in line for line in ranks)
+
+
+def test_nodes_split_their_source_quotas(spark):
+    quotas = {"a": 400, "b": 90, "c": 1, **{f"small{i}": 1 for i in range(109)}}
+    nodes = spark.createDataFrame([(s, n, 0, 10) for s, n in quotas.items()], "_source string, quota long, _from int, _wide int")
+    for level in range(4):
+        nodes = mixing.split_quotas(nodes, level)
+        rows = nodes.toPandas()
+        assert rows.groupby("_source")["quota"].sum().to_dict() == quotas
+        for _, node in rows.groupby("_from"):
+            assert node["_wide"].nunique() == 1 and node["quota"].sum() == 60 * node["_wide"].iat[0]
+    assert (rows["_wide"] == 1).all() and sorted(rows["_from"].unique()) == list(range(10))
+    # A hypergeometric draw leaves the halves of a source near each other, but hardly ever equal everywhere.
+    of_a = rows[rows["_source"] == "a"]["quota"]
+    assert 20 < of_a.min() < of_a.max() < 60
+
+
+def test_large_shards_are_drawn_by_many_tasks(spark, documents):
+    rows = [(i, f"w{i}", "en", "a", 0) for i in range(4000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        drawn = mixing.draw_mix(mixing.mix_sources(documents(rows), shards=2)).withColumn("task", F.spark_partition_id())
+        counts = drawn.groupBy("shard", "task").count().toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert counts["count"].sum() > 4000 and counts.groupby("shard").size().min() > 1
 
 
 def test_odd_rows_are_mixed(odd_documents):
@@ -93,6 +120,13 @@ def test_odd_rows_are_mixed(odd_documents):
     assert mixing.mix_sources(odd_documents.limit(0)).count() == 0
 
 
+def test_small_sources_spread_over_all_shards(documents):
+    rows = [(i, "t", "en", "big" if i < 8000 else f"host{i}", 0) for i in range(10_000)]
+    found = sharding.stratified_shards(documents(rows), 40).toPandas()
+    small = found[found["source"] != "big"].groupby("shard").size().reindex(range(40), fill_value=0)
+    assert found.groupby("shard").size().eq(250).all() and 20 <= small.min() <= small.max() <= 85
+
+
 def test_shards_match_the_mixture(documents, odd_documents):
     rows = [(i, "t", "en", None if i % 10 == 0 else f"s{min(i % 10, 4)}", 0) for i in range(1003)]
     found = sharding.stratified_shards(documents(rows), 20).toPandas()

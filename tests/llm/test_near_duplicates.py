@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import xxhash
 from pyspark.sql import functions as F
@@ -57,6 +59,18 @@ def test_crowded_group_is_connected_like_all_pairs():
                 assert find(v) == find(v ^ 1 << bit)
 
 
+def test_cap_threshold_counts_directions_without_listing_them():
+    random = np.random.default_rng(7)
+    a, b = random.normal(size=(2, 20, 150))
+    threshold = caps.threshold_for(a, b, 40)
+    above = (a[:, :, None] + b[:, None, :] > threshold).sum()
+    assert abs(above - 40 * 20) <= 2
+    tracemalloc.start()
+    code = caps.cap_code(64, 10_000_000)
+    assert tracemalloc.get_traced_memory()[1] < 500e6 and code.threshold < 1
+    tracemalloc.stop()
+
+
 def test_documents_match_all_pairs(odd_documents, documents, monkeypatch):
     monkeypatch.setattr(simhash, "GROUP_ROWS", 3)
     base = " ".join(f"w{i}" for i in range(400))

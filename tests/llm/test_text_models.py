@@ -88,3 +88,13 @@ def test_word_probabilities_add_up_to_one(documents, odd_documents):
     assert scored.loc[8, "n_tokens"] == 30_001 and scored.loc[1, "n_tokens"] == scored.loc[1, "n_known"] == 1
     assert (scored["score"] < 0).all()
     assert kneser_ney.with_scores(odd_documents, kneser_ney.fit_model(docs.limit(0))).filter("score <= 0").count() == 9
+
+
+def test_quality_learns_from_words(documents):
+    # Made-up texts of the same make-up, told apart by their words alone.
+    good, poor = ("river stone meadow letter bridge", "casino jackpot wager bonus slots!")
+    texts = [" ".join(np.random.default_rng(i).permutation(((good, poor)[i % 2].strip("!") + " common words here").split())) for i in range(400)]
+    docs = documents([(i, t, "en", "a", 0) for i, t in enumerate(texts)]).withColumn("quality", (F.col("doc_id") % 2 == 0).cast("int"))
+    model = quality.fit_evidence(docs.filter("doc_id < 300"))
+    unseen = quality.with_quality(docs.filter("doc_id >= 300"), model).collect()
+    assert all((r.quality_score >= quality.THRESHOLD) == (r.quality == 1) for r in unseen)
