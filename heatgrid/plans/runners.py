@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrid.functions import geometry as G
+from heatgrid.operators import built_up
 from heatgrid.operators import features as feat
 from heatgrid.operators import metrics, model, nearest, roads, sampling, spatial, stats
 from heatgrid.plans import jobs
@@ -441,6 +442,12 @@ def proximity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.proximity_features(_points(spark, data_dir), _footprints(spark, data_dir), _roads(spark, data_dir))
 
 
+def built_up_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Built-up area around every point, and its share of the ground."""
+    points = _points(spark, data_dir).select("point_id", "Longitude", "Latitude")
+    return built_up.built_up_share(points, _footprints(spark, data_dir)).drop("Longitude", "Latitude")
+
+
 def heat_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected clusters of High readings, largest first."""
     return jobs.heat_hotspots(_points(spark, data_dir), _footprints(spark, data_dir))
