@@ -54,6 +54,8 @@ def merged_strips(edges: np.ndarray, side: float = TILE) -> np.ndarray:
             x = left[i] + (low[i + 1:] + slope[i + 1:] * (left[i] - left[i + 1:]) - low[i]) / (slope[i] - slope[i + 1:])
             cuts.append(x[(x > left[i]) & (x < right[i]) & (x > left[i + 1:]) & (x < right[i + 1:])])
     cuts = np.unique(np.clip(np.concatenate(cuts), 0.0, side))
+    # Cuts that rounding alone keeps apart are one.
+    cuts = cuts[np.append(np.diff(cuts) > 1e-9, True)]
     names = list(zip(part.tolist(), ring.tolist()))
     strips: list[tuple[float, float, int, int]] = []
     running: dict[tuple[int, int], float] = {}

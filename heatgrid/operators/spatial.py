@@ -444,6 +444,14 @@ def intersect_pairs(
     return pairs.withColumnRenamed("rkey", "road_id").drop("mult")
 
 
+def road_pairs(places: DataFrame, key: list[str], roads: DataFrame, radii=(50, 100, 200), clip_radii=()) -> DataFrame:
+    """As :func:`intersect_pairs` for places with a projected position ``lx, ly``; ``road_id`` may have any type."""
+    radii = sorted({int(r) for r in (*radii, *clip_radii)})
+    pairs = _intersect_pairs(places, key, roads.select("road_id", "geometry"), radii, sorted(map(int, clip_radii)),
+                             default_grid(max(radii)), dedupe=False)
+    return pairs.withColumnRenamed("rkey", "road_id").drop("mult")
+
+
 def buffers(points: DataFrame, radii=(50, 100, 200)) -> DataFrame:
     """The 64-gon buffer of each radius around each point with finite coordinates."""
     pts = with_location(points).where(F.col("lx").isNotNull())
@@ -463,5 +471,6 @@ __all__ = [
     "within_pairs",
     "road_location_features",
     "intersect_pairs",
+    "road_pairs",
     "buffers",
 ]

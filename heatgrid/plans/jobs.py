@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from heatgrid.functions import geometry as G
 from heatgrid.operators import features as feat
-from heatgrid.operators import hotspots, metrics, model, roads, sampling, stats
+from heatgrid.operators import cross_validation, hotspots, metrics, model, roads, sampling, stats
 from heatgrid.operators.areas import within_areas
+from heatgrid.operators.desealing import desealing_gain as street_gains
 from heatgrid.operators.grid import cell_of
 from heatgrid.operators.network import simplify_network
 from heatgrid.operators.tiles import tile_pyramid
@@ -230,6 +231,51 @@ def score_new_points(points: DataFrame, footprints: DataFrame, roads_df: DataFra
     return scored.select("point_id", *probs, "pred_class")
 
 
+def desealing_gain(points: DataFrame, footprints: DataFrame, roads_df: DataFrame) -> DataFrame:
+    """Per street: how much less High heat the model fitted on all labelled points would predict without it."""
+    table = _checkpoint(feat.feature_table(points, footprints, roads_df))
+    return street_gains(table, roads_df, fit_all_labelled(table))
+
+
+PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
+
+
+def tune_classifier(points: DataFrame, footprints: DataFrame, roads_df: DataFrame, areas: DataFrame, model_dir: str,
+                    penalties=PENALTIES, classes=HEAT_CLASSES) -> DataFrame:
+    """Accuracy and macro F1 per penalty, each district predicted by classifiers fitted on the others.
+
+    A point belongs to the first district that holds it; points outside all
+    districts are one more group. The classifier with the best macro F1, fitted
+    on all points used, is stored under ``model_dir``.
+    """
+    cols = feature_names(DEFAULT_RADII)
+    table = feat.feature_table(points.where(F.col(LABEL).isin(*classes)), footprints, roads_df)
+    table = _checkpoint(table.select("Longitude", "Latitude", LABEL, *cols), "labelled_features")
+    x, y = F.col("Longitude"), F.col("Latitude")
+    spots = table.where(G.is_finite(x) & G.is_finite(y)).select("Longitude", "Latitude").distinct()
+    held = within_areas(_checkpoint(spots, "spots"), areas, "district").groupBy("Longitude", "Latitude").agg(
+        F.concat(F.lit("="), F.min("district")).alias("group"))
+    # Standardized over all rows, so that the sums of every classifier are well scaled.
+    scaled = F.array(*model.fit_standardizer(table, cols).columns())
+    rows = table.join(held, ["Longitude", "Latitude"], "left").select(
+        F.coalesce("group", F.lit("")).alias("group"), model.label_index_column(list(classes)).alias("y"), scaled.alias("x"))
+    rows = _checkpoint(rows, "grouped_features")
+    fitted = cross_validation.fit_without_groups(rows, penalties, len(classes), len(cols))
+    found = _checkpoint(cross_validation.predict_groups(rows, fitted), "group_predictions")
+    # Sums per class; a ratio without rows counts as 0, as in the classification report.
+    per_class = reduce(DataFrame.unionByName, [found.groupBy("penalty").agg(
+        F.sum(F.when((F.col("y") == k) & (F.col("predicted") == k), F.col("n")).otherwise(0)).alias("hits"),
+        F.sum(F.when(F.col("y") == k, F.col("n")).otherwise(0)).alias("rows"),
+        F.sum(F.when(F.col("predicted") == k, F.col("n")).otherwise(0)).alias("given")) for k in range(len(classes))])
+    f1 = F.coalesce(F.try_divide(2 * F.col("hits"), F.col("rows") + F.col("given")), F.lit(0.0))
+    scores = per_class.groupBy(F.col("penalty").alias("penalty_c")).agg(
+        F.sum("rows").alias("test_rows"), (F.sum("hits") / F.sum("rows")).alias("accuracy"), F.avg(f1).alias("macro_f1"))
+    scores = _checkpoint(scores, "penalty_scores")
+    best = scores.orderBy(F.desc("macro_f1"), "penalty_c").first().penalty_c
+    model.fit_classifier(table, cols, C=best).save(model_dir)
+    return scores.withColumn("chosen", F.col("penalty_c") == best)
+
+
 def map_tiles(points: DataFrame, footprints: DataFrame, roads_df: DataFrame, out_path: str,
               max_zoom: int = 18) -> DataFrame:
     """Predicted heat classes of all points per map tile and zoom level, written as JSON lines."""

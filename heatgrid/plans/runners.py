@@ -419,6 +419,18 @@ def score_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _roads(spark, data_dir), model_dir)
 
 
+def desealing_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much predicted heat would fall around every street if its surface were unsealed."""
+    return jobs.desealing_gain(_points(spark, data_dir), _footprints(spark, data_dir), _roads(spark, data_dir))
+
+
+def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each penalty predicts districts the classifier never saw; the best one's classifier is stored."""
+    return jobs.tune_classifier(
+        _points(spark, data_dir), _footprints(spark, data_dir), _roads(spark, data_dir),
+        _read(spark, data_dir, "district_areas"), os.path.join(output_dir(spark, "tune_classifier"), "model"))
+
+
 def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted heat class of every 100 unit cell with buildings, also stored as a coloured map layer."""
     footprints = _footprints(spark, data_dir)
