@@ -26,7 +26,6 @@ from heatgrid.session import stored
 
 THRESHOLD = 0.3
 SAMPLE_PER_CLASS = 3000
-LEXICON_SIZE = 2000
 STEM_LETTERS = range(3, 9)
 # An entry must tell the classes apart better than chance terms do; known terms of abuse need less.
 MIN_EVIDENCE = 20.0
@@ -130,36 +129,44 @@ def evidence(t: np.ndarray, c: np.ndarray, toxic: int, clean: int) -> np.ndarray
     return 2 * (fit(t, toxic, t / toxic) + fit(c, clean, c / clean) - fit(t, toxic, both) - fit(c, clean, both))
 
 
-def choose_entries(holds: np.ndarray, y: np.ndarray, needed: np.ndarray) -> dict[int, float]:
-    """Columns of ``holds`` (texts by terms) that explain the toxic texts, with their weights.
+def choose_entries(held: Sequence[np.ndarray], y: np.ndarray, needed: np.ndarray) -> dict[int, float]:
+    """Numbers of the terms that explain the toxic texts, with their weights.
 
-    The term with the most evidence is taken, the texts that hold it are set
-    aside, and the rest is judged anew. So a beginning that toxic and ordinary
-    words share loses to the longer toxic one, and words that merely occur in
-    the same texts as a term of abuse are not taken. ``needed`` is the least
-    evidence for each term.
+    ``held`` has the distinct terms of every text. The term with the most
+    evidence is taken, the texts that hold it are set aside, and the rest is
+    judged anew. So a beginning that toxic and ordinary words share loses to
+    the longer toxic one, and words that merely occur in the same texts as a
+    term of abuse are not taken. ``needed`` is the least evidence for each term.
     """
     chosen: dict[int, float] = {}
     toxic, clean = int((y == 1).sum()), int((y == 0).sum())
+    text, term = np.repeat(np.arange(len(y)), [len(h) for h in held]), np.concatenate([np.zeros(0, int), *held]).astype(int)
+    counts = {k: np.bincount(term[y[text] == k], minlength=len(needed)).astype(float) for k in (0, 1)}
+    order = np.argsort(term, kind="stable")
+    starts = np.searchsorted(term[order], np.arange(len(needed) + 1))
     left = np.ones(len(y), dtype=bool)
-    while True:
-        t = holds[left & (y == 1)].sum(axis=0, dtype=float)
-        c = holds[left & (y == 0)].sum(axis=0, dtype=float)
+    while len(needed):
+        t, c = counts[1], counts[0]
         weight = np.log((t + 0.5) / (toxic + 1)) - np.log((c + 0.5) / (clean + 1))
         found = evidence(t, c, toxic, clean)
         found[(weight <= MIN_WEIGHT) | (found < needed)] = 0.0
         if not found.any():
-            return chosen
+            break
         best = int(found.argmax())
         chosen[best] = float(weight[best])
-        left &= ~holds[:, best]
+        for at in text[order[starts[best]:starts[best + 1]]]:
+            if left[at]:
+                left[at] = False
+                counts[int(y[at])][held[at]] -= 1
+    return chosen
 
 
 def learn_lexicon(labelled: DataFrame, text: str, label: str) -> dict[str, float]:
     """Entries that toxic texts hold far more often than others, weighted by the log of that ratio.
 
-    ``labelled`` is a bounded sample. Spark counts its terms; the best
-    ``LEXICON_SIZE`` of them, and which texts hold these, reach the driver.
+    ``labelled`` is a bounded sample. Spark counts its terms; those that are in
+    enough toxic texts to be chosen at all, and which texts hold these, reach
+    the driver.
     """
     @F.pandas_udf("array<string>")
     def terms(texts: pd.Series) -> pd.Series:
@@ -169,26 +176,23 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str) -> dict[str, float
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return {}
-    counts = labelled.select(F.col(label).alias("y"), F.explode(terms(F.col(text))).alias("term")).groupBy("term").agg(
-        F.sum("y").alias("t"), F.sum(1 - F.col("y")).alias("c"))
-    gap = F.col("t") / toxic - F.col("c") / clean
-    lift = gap * gap / (F.col("t") / toxic + F.col("c") / clean)
-    best = [r[0] for r in counts.filter((gap > 0) & (F.col("t") > 1)).orderBy(F.desc(lift), "term").limit(
-        LEXICON_SIZE).collect()]
-    known = {term: i for i, term in enumerate(best)}
+    # A term has the most evidence when no clean text holds it.
+    most = evidence(np.arange(toxic + 1.0), np.zeros(toxic + 1), toxic, clean)
+    least = {needed: max(2, int((most < needed).sum())) for needed in (MIN_EVIDENCE, MIN_EVIDENCE_KNOWN)}
+    known_terms = {fold(w) for w in KNOWN_TERMS}
+    counts = labelled.filter(F.col(label) == 1).select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
+    common = F.when(F.col("term").isin(*known_terms), least[MIN_EVIDENCE_KNOWN]).otherwise(least[MIN_EVIDENCE])
+    best = sorted(r.term for r in counts.filter(F.col("count") >= common).collect())
+    number = {term: i for i, term in enumerate(best)}
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held = [[known[w] for w in _terms(t) if w in known] for t in batch[text]]
+            held = [[number[w] for w in _terms(t) if w in number] for t in batch[text]]
             yield pd.DataFrame({"y": batch[label], "held": held})
 
-    rows = labelled.select(text, label).mapInPandas(find, "y int, held array<int>").collect()
-    holds = np.zeros((len(rows), len(best)), dtype=bool)
-    for i, row in enumerate(rows):
-        holds[i, row.held] = True
-    known_terms = {fold(w) for w in KNOWN_TERMS}
+    rows = labelled.select(text, label).mapInPandas(find, "y int, held array<int>").toPandas()
     needed = np.array([MIN_EVIDENCE_KNOWN if term in known_terms else MIN_EVIDENCE for term in best])
-    chosen = choose_entries(holds, np.array([row.y for row in rows]), needed)
+    chosen = choose_entries([np.asarray(h, dtype=int) for h in rows["held"]], rows["y"].to_numpy(), needed)
     return {best[i]: weight for i, weight in chosen.items()}
 
 

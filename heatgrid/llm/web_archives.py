@@ -15,6 +15,7 @@ import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,7 +32,7 @@ ARC_FIELDS = {
     "2": ("url", "address", "date", "type", "result", "checksum", "location", "offset", "file", "length"),
 }
 ARCHIVE_BYTES = 32 << 20
-CAPTURE = "url string, date string, record_id string, digest string, payload_bytes long, block binary"
+CAPTURE = "archive string, error string, url string, date string, record_id string, digest string, payload_bytes long, block binary"
 RECORD = ("record_id string, record_type string, url string, date string, payload_digest string, payload_bytes long, "
           "refers_to string, refers_to_url string, payload binary")
 
@@ -110,31 +111,46 @@ def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def captures(archives: DataFrame, content: str = "content") -> DataFrame:
-    """Every record of ARC files given as binary values, with WARC id, date and payload digest."""
+    """Every record of ARC files given as binary values, with WARC id, date and payload digest.
+
+    ``archive`` is the digest of the file. A damaged file has a further row that
+    holds only its ``error``, after the records before the damage.
+    """
+    columns = [c.split()[0] for c in CAPTURE.split(", ")]
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for data in batch[content].dropna():
-                rows = []
-                for fields, block in arc_records(bytes(data)):
-                    _, payload = split_http(block)
-                    digest, date = sha1_base32(payload), warc_date(fields["date"])
-                    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{fields['url']} {date} {sha1_base32(block)}")
-                    rows.append((fields["url"], date, f"<urn:uuid:{name}>", digest, len(payload), gzip.compress(block, 3, mtime=0)))
-                yield pd.DataFrame(rows, columns=["url", "date", "record_id", "digest", "payload_bytes", "block"])
+                rows, archive = [], sha1_base32(bytes(data))
+                try:
+                    for place, (fields, block) in enumerate(arc_records(bytes(data))):
+                        _, payload = split_http(block)
+                        date = warc_date(fields["date"])
+                        # The place tells apart captures that are otherwise the same.
+                        name = uuid.uuid5(uuid.NAMESPACE_URL, f"{fields['url']} {date} {archive} {place}")
+                        rows.append((archive, None, fields["url"], date, f"<urn:uuid:{name}>", sha1_base32(payload),
+                                     len(payload), gzip.compress(block, 3, mtime=0)))
+                except (ValueError, OSError, EOFError, zlib.error) as error:
+                    rows.append((archive, str(error), None, None, None, None, None, None))
+                yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
 
     return archives.select(content).mapInPandas(parse, CAPTURE)
 
 
-def convert_archives(archives: DataFrame, folder: str, content: str = "content") -> None:
+def convert_archives(archives: DataFrame, folder: str, content: str = "content") -> DataFrame:
     """Write the records of ARC files as compressed WARC files below ``folder``.
 
     Of all captures with one payload the earliest, then the one with the
     smallest URL and id, is a ``response``; the others are ``revisit`` records
-    that keep the HTTP header and name it. Null files are passed over; a damaged
-    file raises an error. A task that is repeated replaces its files.
+    that keep the HTTP header and name it. Null files are passed over. Returns
+    (archive, error) of damaged files, of which only the records before the
+    damage are converted. A file given twice has its records written twice,
+    under the same ids. A task that is repeated replaces its files.
     """
     found = captures(archives, content)
     heads = stored(found.drop("block"), "archive-heads")
+    damaged = heads.filter(F.col("error").isNotNull()).select("archive", "error")
+    found, heads = (rows.filter(F.col("error").isNull()).drop("archive", "error") for rows in (found, heads))
     first = heads.groupBy("digest").agg(F.min(F.struct("date", "url", "record_id")).alias("first"))
     revisits = heads.join(first, "digest").filter(F.col("record_id") != F.col("first.record_id")).select(
         "record_id", "first").dropDuplicates(["record_id"])
@@ -174,6 +190,7 @@ def convert_archives(archives: DataFrame, folder: str, content: str = "content")
         "record_id", "url", "date", "digest", "block", F.col("first.record_id").alias("first_id"),
         F.col("first.url").alias("first_url"), F.col("first.date").alias("first_date"))
     stored(rows.mapInPandas(write, "path string, records long"), "archive-files")
+    return damaged
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -173,3 +173,16 @@ def test_damaged_archives_are_refused():
     for data in (good[:-3], good.replace(b"1 0 test", b"7 0 test"), good + b"not a header\n"):
         with pytest.raises(ValueError):
             list(web_archives.arc_records(data))
+
+
+def test_damaged_archives_are_listed(spark, tmp_path):
+    record = ("http://a/", "20010203040506", b"text")
+    good, cut = arc("1", [record, record]), arc("2", [("http://b/", "2002", b"whole"), ("http://c/", "2003", b"cut")])[:-3]
+    archives = spark.createDataFrame([(good,), (cut,), (b"\x1f\x8bnot gzip",)], "content binary")
+    damaged = web_archives.convert_archives(archives, str(tmp_path / "out"))
+    assert {r.archive for r in damaged.collect()} == {web_archives.sha1_base32(d) for d in (cut, b"\x1f\x8bnot gzip")}
+    found = web_archives.read_archives(spark, str(tmp_path / "out")).collect()
+    # A capture that occurs twice has two ids, and the second one revisits the first.
+    assert sorted((r.url, r.record_type) for r in found) == [
+        ("http://a/", "response"), ("http://a/", "revisit"), ("http://b/", "response")]
+    assert len({r.record_id for r in found}) == 3

@@ -20,6 +20,28 @@ def test_exceptions_and_length():
     assert lexicon.measure("trash")[1] > lexicon.measure("trash" + " word" * 50)[1]
 
 
+def test_chosen_terms_are_those_of_a_plain_search():
+    random = np.random.default_rng(3)
+    y = random.integers(0, 2, 300)
+    holds = random.random((300, 40)) < np.where(y[:, None] == 1, 0.3, 0.02) * random.random(40)
+    needed = np.where(np.arange(40) < 5, 4.0, 20.0)
+    plain, left = {}, np.ones(300, dtype=bool)
+    while True:
+        scores = []
+        for i in range(40):
+            t, c = (int((holds[left & (y == k), i]).sum()) for k in (1, 0))
+            weight = math.log((t + 0.5) / ((y == 1).sum() + 1)) - math.log((c + 0.5) / ((y == 0).sum() + 1))
+            found = toxicity.evidence(np.array([t]), np.array([c]), (y == 1).sum(), (y == 0).sum())[0]
+            scores.append((found if weight > toxicity.MIN_WEIGHT and found >= needed[i] else 0.0, -i, weight))
+        found, at, weight = max(scores)
+        if not found:
+            break
+        plain[-at] = weight
+        left &= ~holds[:, -at]
+    chosen = toxicity.choose_entries([np.flatnonzero(h) for h in holds], y, needed)
+    assert list(chosen) == list(plain) and np.allclose(list(chosen.values()), list(plain.values())) and len(plain) > 1
+
+
 def test_toxicity_learns_disguised_terms(documents):
     texts = [(i, f"word{i % 7} plain{i % 5} " + ("blorgish" if i % 4 == 0 else "fine") + " end", "en", "a", 0) for i in range(200)]
     labelled = documents(texts).withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
