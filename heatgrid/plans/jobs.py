@@ -359,7 +359,8 @@ def refresh_features(table_dir: str, sheet: DataFrame, footprints: DataFrame) ->
     near = feat.building_count_feature(kept, sheet, max(DEFAULT_RADII)).where(F.col(widest) > 0).drop(widest)
     fresh = feat.building_features(_checkpoint(near, "near_sheet"), footprints)
     changed = fresh.where(F.col(widest) != F.col("_before")).select(*table.columns)
-    written = point_stream.merge_by_key(spark, changed, table_dir, point_stream.next_version(spark, table_dir))
+    last = spark.read.parquet(table_dir).agg(F.max("batch")).first()[0]
+    written = point_stream.merge_by_key(changed, table_dir, last + 1)
     return spark.read.schema(table.schema).parquet(written).select("point_id", *cols)
 
 

@@ -129,94 +129,27 @@ def newest_per_key(rows: DataFrame, key: str = "point_id", order=("loaded_at", "
     return rows.withColumn("_newest", F.row_number().over(w)).where(F.col("_newest") == 1).drop("_newest")
 
 
-def merge_by_key(spark: SparkSession, updates: DataFrame, table_dir: str, version: int,
-                 key: str = "point_id") -> str:
-    """Merge ``updates`` into the table under ``table_dir`` by ``key``; returns the change-set folder.
-
-    Merge on read: the batch's rows, one per key (the newest, see
-    :func:`newest_per_key`), are written as change set ``v=<version>`` and
-    nothing else is touched, so a merge costs the size of the batch, not of
-    the table. :func:`read_merged` gives, per key, the row of the highest
-    version: an existing key is replaced, a new one inserted, none deleted.
-    Writing the same batch again as the same version rewrites the same
-    folder, so a replay leaves the table unchanged.
+def merge_by_key(updates: DataFrame, table_dir: str, batch: int, key: str = "point_id") -> str:
+    """Add ``updates`` to the table under ``table_dir`` as partition ``batch``; returns the partition's folder.
+
+    A key keeps its newest row (see :func:`newest_per_key`). Earlier batches
+    are left as they are, so a merge costs the size of the batch. The same
+    batch again replaces its own partition.
     """
-    target = os.path.join(table_dir, f"v={version:08d}")
+    target = os.path.join(table_dir, f"batch={batch}")
     newest_per_key(updates, key).write.mode("overwrite").parquet(target)
     return target
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def _finished(spark: SparkSession, table_dir: str, prefix: str) -> list[int]:
-    """Numbers of the completely written ``<prefix>=<n>`` folders, ascending."""
-    fs, path, jvm = _fs_and_path(spark, table_dir)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-        if name.startswith(prefix + "=") and done:
-            out.append(int(name[len(prefix) + 1:]))
-    return sorted(out)
-
-
-def next_version(spark: SparkSession, table_dir: str) -> int:
-    """The number after the last completely written change set or snapshot."""
-    return max([0, *_finished(spark, table_dir, "v"), *_finished(spark, table_dir, "snapshot")]) + 1
-
-
 def read_merged(spark: SparkSession, table_dir: str, key: str = "point_id") -> DataFrame:
-    """The current table: per key, the row of the highest version.
+    """The current table: per key, the row of its last batch.
 
-    Reads the latest snapshot written by :func:`compact` (if any) and the
-    change sets after it. The choice per key is a ``max_by`` aggregate, which
-    combines map-side, so a key updated in every batch is not collected into
-    one task.
+    ``max_by`` combines rows before the shuffle, so a key that every batch
+    updates is not collected into one task.
     """
-    snaps = _finished(spark, table_dir, "snapshot")
-    base = snaps[-1] if snaps else 0
-    changes = [v for v in _finished(spark, table_dir, "v") if v > base]
-    parts = []
-    if snaps:
-        parts.append(spark.read.parquet(os.path.join(table_dir, f"snapshot={base:08d}")).withColumn(
-            "_version", F.lit(base)))
-    if changes:
-        # One table partitioned by version, however many batches were merged.
-        folders = [os.path.join(table_dir, f"v={v:08d}") for v in changes]
-        parts.append(spark.read.option("basePath", table_dir).parquet(*folders).withColumnRenamed("v", "_version"))
-    if not parts:
-        raise FileNotFoundError(f"no merged table under {table_dir}")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    cols = [c for c in rows.columns if c != "_version"]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_version")).alias("_row"))
-    return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
-
-
-def compact(spark: SparkSession, table_dir: str, key: str = "point_id") -> str:
-    """Write the current table as a snapshot at the highest version; later reads start from it.
-
-    Earlier change sets stay in place (nothing is deleted); readers skip them.
-    Compacting again at the same version rewrites the same rows.
-    """
-    versions = _finished(spark, table_dir, "v") + _finished(spark, table_dir, "snapshot")
-    if not versions:
-        raise FileNotFoundError(f"no merged table under {table_dir}")
-    top = max(versions)
-    snaps = _finished(spark, table_dir, "snapshot")
-    if snaps and snaps[-1] == top:
-        return os.path.join(table_dir, f"snapshot={top:08d}")
-    # Written to a fresh folder name, so the snapshot never reads itself.
-    target = os.path.join(table_dir, f"snapshot={top:08d}")
-    read_merged(spark, table_dir, key).write.mode("overwrite").parquet(target)
-    return target
+    rows = spark.read.parquet(table_dir)
+    cols = [c for c in rows.columns if c != "batch"]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*cols), "batch").alias("_row")).select("_row.*")
 
 
 def start_feature_upsert(readings: DataFrame, footprints: DataFrame, roads: DataFrame, table_dir: str,
@@ -224,17 +157,15 @@ def start_feature_upsert(readings: DataFrame, footprints: DataFrame, roads: Data
                          layers_dir: str | None = None) -> StreamingQuery:
     """Keep a stored feature table current: each batch's features are merged in by ``point_id``.
 
-    The batch id is the version number, so a batch replayed after a restart
-    rewrites its own change set and the table ends up unchanged. Read the
-    table with :func:`read_merged`; run :func:`compact` now and then so reads
-    start from a recent snapshot. ``layers_dir`` works as in
+    A batch replayed after a restart replaces its own partition, which leaves
+    the table unchanged. Read it with :func:`read_merged`. ``layers_dir`` works as in
     :func:`start_point_features`.
     """
     footprints, roads = _fixed_layers(footprints, roads, layers_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table = feat.feature_table(batch, footprints, roads)
-        merge_by_key(batch.sparkSession, table, table_dir, version=batch_id + 1)
+        merge_by_key(table, table_dir, batch_id)
 
     writer = readings.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -250,8 +181,6 @@ __all__ = [
     "read_class_distribution",
     "newest_per_key",
     "merge_by_key",
-    "next_version",
     "read_merged",
-    "compact",
     "start_feature_upsert",
 ]

@@ -63,7 +63,7 @@ def test_a_new_sheet_changes_the_points_around_it(spark, tmp_path):
                                        (3, "b", near), (4, "b", flat), (5, "b", None)], schema)
     roads = spark.createDataFrame([], "road_id long, geometry array<array<struct<x: double, y: double>>>")
     table = str(tmp_path / "table")
-    point_stream.merge_by_key(spark, feat.feature_table(points, buildings.where("sheet = 'a'"), roads), table, 1)
+    point_stream.merge_by_key(feat.feature_table(points, buildings.where("sheet = 'a'"), roads), table, 1)
 
     sheet = buildings.where("sheet = 'b'")
     changed = {r.point_id: r for r in jobs.refresh_features(table, sheet, buildings).collect()}

@@ -80,37 +80,46 @@ def test_upsert_replay_is_idempotent(spark, data_root):
     table_dir = os.path.join(tempfile.mkdtemp(prefix="heatgrid-upsert-"), "table")
     full = feat.feature_table(pts, fp, rd).cache()
     first = full.where("point_id % 2 = 0")
-    point_stream.merge_by_key(spark, first, table_dir, version=1)
-    point_stream.merge_by_key(spark, full, table_dir, version=2)
+    point_stream.merge_by_key(first, table_dir, 1)
+    point_stream.merge_by_key(full, table_dir, 2)
     once = sorted(point_stream.read_merged(spark, table_dir).collect())
-    point_stream.merge_by_key(spark, full, table_dir, version=2)  # the same batch again
+    point_stream.merge_by_key(full, table_dir, 2)  # the same batch again
     assert sorted(point_stream.read_merged(spark, table_dir).collect()) == once == sorted(full.collect())
 
 
-def test_merge_on_read_replaces_inserts_and_compacts(spark):
-    # Made-up feature rows: point 1 is updated twice, point 2 once, point 3 only inserted.
-    schema = "point_id long, loaded_at string, f double"
+def test_merge_replaces_and_inserts(spark):
+    # Made-up feature rows: point 1 is updated by every batch, point 2 by the last, point 3 only inserted.
     table_dir = os.path.join(tempfile.mkdtemp(prefix="heatgrid-merge-"), "table")
-
-    def batch(rows):
-        return spark.createDataFrame(rows, schema)
-
-    point_stream.merge_by_key(spark, batch([(1, "t1", 1.0), (2, "t1", 2.0)]), table_dir, version=1)
-    point_stream.merge_by_key(spark, batch([(1, "t2", 10.0), (3, "t2", 3.0)]), table_dir, version=2)
-
-    def current():
-        return sorted(tuple(r) for r in point_stream.read_merged(spark, table_dir).collect())
-
-    assert current() == [(1, "t2", 10.0), (2, "t1", 2.0), (3, "t2", 3.0)]
-    snap = point_stream.compact(spark, table_dir)
-    assert snap.endswith("snapshot=00000002")
-    assert current() == [(1, "t2", 10.0), (2, "t1", 2.0), (3, "t2", 3.0)]
-    # A change set after the snapshot wins over it; the key repeated within the batch keeps its newest row.
-    point_stream.merge_by_key(spark, batch([(1, "t3", 100.0), (1, "t4", 7.0), (2, "t3", None)]), table_dir, version=3)
-    assert current() == [(1, "t4", 7.0), (2, "t3", None), (3, "t2", 3.0)]
-    point_stream.compact(spark, table_dir)
-    point_stream.compact(spark, table_dir)  # compacting twice at one version changes nothing
-    assert current() == [(1, "t4", 7.0), (2, "t3", None), (3, "t2", 3.0)]
+    batches = [
+        [(1, "t1", 1.0), (2, "t1", 2.0)],
+        [(1, "t2", 10.0), (3, "t2", 3.0)],
+        # The key repeated within the batch keeps its newest row.
+        [(1, "t3", 100.0), (1, "t4", 7.0), (2, "t3", None)],
+    ]
+    expected = [
+        [(1, "t1", 1.0), (2, "t1", 2.0)],
+        [(1, "t2", 10.0), (2, "t1", 2.0), (3, "t2", 3.0)],
+        [(1, "t4", 7.0), (2, "t3", None), (3, "t2", 3.0)],
+    ]
+    for number, (rows, current) in enumerate(zip(batches, expected)):
+        batch = spark.createDataFrame(rows, "point_id long, loaded_at string, f double")
+        point_stream.merge_by_key(batch, table_dir, number)
+        assert sorted(tuple(r) for r in point_stream.read_merged(spark, table_dir).collect()) == current
+
+
+def test_upsert_stream_resumes(spark, data_root):
+    points, footprints, roads = _layers(spark, data_root)
+    work = tempfile.mkdtemp(prefix="heatgrid-upsert-")
+    source, table_dir, checkpoint = (os.path.join(work, n) for n in ("source", "table", "checkpoint"))
+    os.makedirs(source)
+    for i, part in enumerate(_arrivals(data_root, 2)):
+        pq.write_table(part, os.path.join(source, f"arrival-{i}.parquet"))
+        readings = point_stream.reading_stream(spark, source, points.schema)
+        point_stream.start_feature_upsert(readings, footprints, roads, table_dir, checkpoint)
+    written = spark.read.parquet(table_dir)
+    assert written.select("batch").distinct().count() == 2 and written.count() == points.count()
+    counts = lambda t: sorted(t.select("point_id", "bldg_count_200m").collect())
+    assert counts(point_stream.read_merged(spark, table_dir)) == counts(feat.feature_table(points, footprints, roads))
 
 
 def test_newest_per_key_is_deterministic(spark):
