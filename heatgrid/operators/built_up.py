@@ -94,8 +94,13 @@ def merged_strips(edges: np.ndarray, side: float = TILE) -> np.ndarray:
     return found.reshape(-1, EDGE)
 
 
-def area_in_buffer(strips: np.ndarray, x: float, y: float, radius: float) -> float:
-    """Area of strips within the 64-gon buffer around (x, y)."""
+def area_in_buffer(strips: np.ndarray, x: float, y: float, radius: float, side: float = TILE) -> float:
+    """Area of a tile's strips within the 64-gon buffer around (x, y)."""
+    if math.hypot(max(x - side, -x, 0.0), max(y - side, -y, 0.0)) >= radius:
+        return 0.0
+    if math.hypot(max(x, side - x), max(y, side - y)) <= radius * math.cos(math.pi / 64):
+        area = (strips[:, 3] + strips[:, 5]) / 2 * (strips[:, 4] - strips[:, 2])
+        return float(area[1::2].sum() - area[::2].sum())
     # From left to right the buffer's border has 32 pieces above the centre and the same ones below it.
     angle = np.arange(32, -1, -1) * math.pi / 32
     at, high = radius * np.cos(angle), radius * np.sin(angle)
