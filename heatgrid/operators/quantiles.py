@@ -1,20 +1,19 @@
-"""Exact quantiles without holding a group in one task.
+"""Exact quantiles by narrowing value ranges, without sorting the values.
 
 Spark's exact ``percentile`` merges every distinct value of a group into one
-task's map, so one very large group (a whole feature column, or a class with a
-third of all rows) lands on one executor. This method ranks values instead:
-
-1. Equal (group, value) pairs collapse into one row with their count, with
-   map-side combining; a value repeated a billion times is one row.
-2. Those rows are range-partitioned into ``spark.sql.shuffle.partitions``
-   ranges and sorted by (group, value). Each key is unique, so the ranges are
-   balanced even when one value dominates.
-3. Inside each partition a running count gives every row its rank range
-   relative to the partition start (Arrow batches through pandas, no shuffle).
-4. A small table of partition totals per group (at most partitions x groups
-   rows) gives each partition its offset and each group its size.
-5. Only rows whose rank range holds one of the wanted order statistics survive
-   the filter, two per quantile and group, and the interpolation runs on those.
+task's map, and ranking needs a sort and a shuffle of all values. Here the values
+stay where they are and are only counted:
+
+1. Every double has a 64-bit integer of the same order (:func:`ordered_bits`).
+   A first pass counts the values of each group by the top 16 bits.
+2. Running sums over these counts, at most 65,536 a group, tell which range of
+   values holds each wanted order statistic, and how many values lie before it.
+3. Further passes count only values in those ranges, by 16 more bits each. A range
+   that holds one distinct value is settled, so whole numbers mostly take two
+   passes; four are enough for any doubles.
+
+Counting combines on the map side, so a value repeated a billion times, or a group
+with a third of all rows, costs one row per task.
 
 Quantiles interpolate linearly between order statistics at position
 ``p * (n - 1)``, as ``percentile`` does: on 1, 2, 3, 4 the first quartile is
@@ -23,50 +22,32 @@ Quantiles interpolate linearly between order statistics at position
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from heatgrid.session import output_dir
-
-_KEY = "_qkey"
-
-
-def _running_counts(group_cols: list[str]):
-    """Per partition, sorted by (group, value): count of smaller values of the same group in this partition."""
-
-    def run(batches):
-        last_key, carried = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[group_cols]
-            # A new group starts where any key column differs from the row before.
-            starts = np.zeros(len(pdf), dtype=bool)
-            starts[0] = True
-            for c in group_cols:
-                col = keys[c]
-                prev = col.shift(1)
-                differs = (col != prev) & ~(col.isna() & prev.isna())
-                starts |= differs.to_numpy(dtype=bool)
-            first_key = tuple(None if pd.isna(x) else x for x in keys.iloc[0])
-            counts = pdf["_c"].to_numpy(dtype=np.int64)
-            group_no = np.cumsum(starts) - 1
-            cum = np.cumsum(counts)
-            group_start_cum = (cum - counts)[starts]
-            before = cum - counts - group_start_cum[group_no]
-            if first_key == last_key:
-                before[group_no == 0] += carried
-            last_key = tuple(None if pd.isna(x) else x for x in keys.iloc[-1])
-            carried = int(before[-1] + counts[-1])
-            out = pdf.copy()
-            out["_before"] = before
-            yield out
-
-    return run
+from heatgrid.session import stored
+
+STEP_BITS = 16
+_SMALLEST_NORMAL = 2.0 ** -1022
+
+
+def ordered_bits(value: Column) -> Column:
+    """A long that orders as the double does: its bits without the sign, negated for negative values.
+
+    Both zeros give 0; NaN comes after infinity, as in Spark's own order.
+    """
+    size = F.abs(value)
+    # The logarithm may be off by one next to a power of two; powers of two themselves are exact.
+    rough = F.floor(F.log2(size))
+    exponent = (rough + F.when(size >= F.pow(F.lit(2.0), rough + 1), 1).when(size < F.pow(F.lit(2.0), rough), -1)
+                .otherwise(0))
+    fraction = (size / F.pow(F.lit(2.0), exponent) - 1) * float(1 << 52)
+    bits = (F.when(F.isnan(value), F.lit((2047 << 52) + 1))
+            .when(size == float("inf"), F.lit(2047 << 52))
+            .when(size < _SMALLEST_NORMAL, (size / F.lit(2.0 ** -1074)).cast("long"))
+            .otherwise((exponent + 1023) * F.lit(1 << 52) + fraction.cast("long")))
+    return F.when(value < 0, -bits).otherwise(bits)
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], groups: list[str] | None = None,
@@ -75,66 +56,66 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], groups: list[
 
     Columns: the group columns, then one double column per probability, named by
     ``names`` (default ``q0``, ``q1``, ...). Nulls are ignored; a group whose
-    values are all null has no row.
+    values are all null has no row. ``df`` is read up to four times, so it should
+    be cheap to read, such as a stored table.
     """
     groups = list(groups or [])
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    keyed = groups or [_KEY]
-    src = df if groups else df.withColumn(_KEY, F.lit(0))
+    keys = [f"_g{i}" for i in range(len(groups))]
     v = F.col(value).cast("double")
-    vals = (
-        src.where(v.isNotNull())
-        .groupBy(*[F.col(g) for g in keyed], v.alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = vals.repartitionByRange(parts, *keyed, "_v").sortWithinPartitions(*keyed, "_v")
-    with_pid = ordered.select(F.spark_partition_id().alias("_pid"), *keyed, "_v", "_c")
-    schema = T.StructType(list(with_pid.schema.fields) + [T.StructField("_before", T.LongType())])
-    # Stored once: the partition totals must come from the very partitions that were counted.
-    path = output_dir(df.sparkSession, "quantiles")
-    with_pid.mapInPandas(_running_counts(keyed), schema).write.parquet(path)
-    ranked = df.sparkSession.read.schema(schema).parquet(path)
-
-    totals = ranked.groupBy("_pid", *keyed).agg(F.max(F.col("_before") + F.col("_c")).alias("_t"))
-    earlier = Window.partitionBy(*keyed).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # Renamed so the join back to ``ranked`` does not compare a column with itself.
-    okeys = [f"_o{i}" for i in range(len(keyed))]
-    offsets = totals.select(
-        F.col("_pid").alias("_opid"), *[F.col(k).alias(o) for k, o in zip(keyed, okeys)],
-        F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"),
-        F.sum("_t").over(Window.partitionBy(*keyed)).alias("_n"),
-    )
-    cond = F.col("_pid") == F.col("_opid")
-    for k, o in zip(keyed, okeys):
-        cond = cond & F.col(k).eqNullSafe(F.col(o))
-    joined = ranked.join(offsets, cond).select(
-        *keyed, "_v", "_c", (F.col("_before") + F.col("_off")).alias("_b"), "_n",
-    )
-
-    b, c, n = F.col("_b"), F.col("_c"), F.col("_n")
-    pos = [F.lit(float(p)) * (n - 1).cast("double") for p in probs]
-    lows = [F.floor(x) for x in pos]
-    highs = [F.ceil(x) for x in pos]
-
-    def holds(rank):
-        return (b <= rank) & (rank < b + c)
-
-    needed = F.lit(False)
-    for lo, hi in zip(lows, highs):
-        needed = needed | holds(lo) | holds(hi)
-    picked = joined.where(needed)
-    aggs = [F.max(n).alias("_n")]
-    for i, (lo, hi) in enumerate(zip(lows, highs)):
-        aggs.append(F.max(F.when(holds(lo), F.col("_v"))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when(holds(hi), F.col("_v"))).alias(f"_hi{i}"))
-    per_group = picked.groupBy(*keyed).agg(*aggs)
-
-    outs = []
-    for i, (p, name) in enumerate(zip(probs, names)):
-        x = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
-        lo, hi = F.floor(x), F.ceil(x)
-        lo_v, hi_v = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        q = F.when(lo == hi, lo_v).otherwise((hi - x) * lo_v + (x - lo) * hi_v)
-        outs.append(q.cast("double").alias(name))
-    return per_group.select(*groups, *outs)
+    values = df.where(v.isNotNull()).select(
+        *[F.col(g).alias(k) for g, k in zip(groups, keys)], v.alias("_v"), ordered_bits(v).alias("_bits"))
+
+    def same(left: DataFrame, right: DataFrame, *columns: str) -> Column:
+        """Equal in the given columns, nulls included; true without columns."""
+        found = F.lit(True)
+        for c in columns:
+            found &= left[c].eqNullSafe(right[f"{c}_r"])
+        return found
+
+    def renamed(table: DataFrame) -> DataFrame:
+        return table.select([F.col(c).alias(f"{c}_r") for c in table.columns])
+
+    def counted(rows: DataFrame, shift: int) -> DataFrame:
+        """Counts and extremes by range, with the number of values before it in the range it is part of."""
+        ranges = rows.groupBy(*keys, F.shiftright("_bits", shift).alias("_range")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+        ranges = ranges.withColumn("_outer", F.shiftright("_range", STEP_BITS) if shift < 64 - STEP_BITS else F.lit(0))
+        whole = Window.partitionBy(*keys, "_outer")
+        return ranges.withColumns({
+            "_before": F.coalesce(F.sum("_c").over(
+                whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "_n": F.sum("_c").over(whole),
+        })
+
+    # One row per group and wanted rank: ``_rank`` in the group, ``_left`` in the range found so far.
+    shift = 64 - STEP_BITS
+    first = counted(values, shift)
+    places = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    wanted = F.array_distinct(F.array(*[f(x) for x in places for f in (F.floor, F.ceil)]))
+    inside = F.filter(wanted, lambda r: (r >= F.col("_before")) & (r < F.col("_before") + F.col("_c")))
+    ranks = stored(first.withColumn("_rank", F.explode(inside)).select(
+        *keys, "_n", "_rank", (F.col("_rank") - F.col("_before")).alias("_left"), "_range", "_low", "_high"), "quantile-ranks")
+    settled = F.col("_low") == F.col("_high")
+    found = ranks.where(settled)
+    while shift and not (ranks := ranks.where(~settled)).isEmpty():
+        outer = renamed(ranks.select(*keys, "_range").distinct())
+        held = values.withColumn("_range", F.shiftright("_bits", shift))
+        held = held.join(outer, same(held, outer, *keys, "_range"), "left_semi")
+        shift -= STEP_BITS
+        inner = counted(held, shift).drop("_n")
+        asked = renamed(ranks.withColumnRenamed("_range", "_outer").drop("_low", "_high"))
+        hit = (F.col("_left_r") >= F.col("_before")) & (F.col("_left_r") < F.col("_before") + F.col("_c"))
+        ranks = stored(inner.join(asked, same(inner, asked, *keys, "_outer") & hit).select(
+            *keys, F.col("_n_r").alias("_n"), F.col("_rank_r").alias("_rank"),
+            (F.col("_left_r") - F.col("_before")).alias("_left"), "_range", "_low", "_high"), "quantile-ranks")
+        found = found.unionByName(ranks.where(settled))
+
+    picked = []
+    for p, name in zip(probs, names):
+        place = F.lit(float(p)) * (F.col("_n") - 1)
+        low, high = F.floor(place), F.ceil(place)
+        at = [F.max(F.when(F.col("_rank") == rank, F.col("_low"))) for rank in (low, high)]
+        share = F.max(place - low)
+        picked.append(F.when(share == 0, at[0]).otherwise((1 - share) * at[0] + share * at[1]).alias(name))
+    return found.groupBy(*[F.col(k).alias(g) for g, k in zip(groups, keys)]).agg(*picked)

@@ -1,7 +1,7 @@
 """Descriptive statistics, class counts, extents and layer profiles.
 
 Moments and counts are single aggregations with partial aggregation on the
-map side; exact quantiles rank combined values across partitions (see
+map side; exact quantiles count values in narrowing ranges (see
 :mod:`heatgrid.operators.quantiles`). All of them scale with the table and
 return a handful of rows.
 """
@@ -46,7 +46,7 @@ def describe_feature(df: DataFrame, column: str, approx_accuracy: int | None = N
     """count, mean, sample std, min, quartiles and max of one column.
 
     Quartiles interpolate linearly between order statistics (on 1..4 the first
-    quartile is 1.75), ranked by :func:`exact_quantiles` so that no task holds
+    quartile is 1.75), found by :func:`exact_quantiles` so that no task holds
     the whole column. With ``approx_accuracy`` they come from the mergeable
     quantile sketch of ``percentile_approx`` instead, whose rank error is about
     ``1/approx_accuracy`` of the row count.
@@ -82,7 +82,7 @@ def describe_features(df: DataFrame, columns: list[str]) -> DataFrame:
     """:func:`describe_feature` for several columns, one row per column.
 
     The columns are unpivoted into (feature, value) rows, so one aggregation
-    gives the moments and one ranking gives the quartiles of all of them.
+    gives the moments and one search gives the quartiles of all of them.
     """
     long = _long_features(df, columns, [])
     moments = long.groupBy("feature").agg(*_moments(F.col("value")), F.max("value").alias("max"))
@@ -99,7 +99,7 @@ def summary_by_class(df: DataFrame, column: str, label: str = LABEL,
     """count, mean, median, sample std, min and max of a column per non-null label.
 
     The median is the exact middle value (the mean of the two middle values for
-    an even count), ranked by :func:`exact_quantiles` so that a class with most
+    an even count), found by :func:`exact_quantiles` so that a class with most
     of the rows is not held by one task, or, with ``approx_accuracy``, a sketch
     estimate.
     """

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from heatgrid.functions import geometry as G
 from heatgrid.operators import built_up
 from heatgrid.operators import features as feat
-from heatgrid.operators import metrics, model, nearest, roads, sampling, spatial, stats
+from heatgrid.operators import metrics, model, nearest, roads, sampling, spatial, stats, summaries
 from heatgrid.plans import jobs
 from heatgrid.schema import DEFAULT_RADII, LABEL, feature_names
 from heatgrid.session import ensure_checkpoint_dir, output_dir, stored
@@ -255,6 +255,13 @@ def station_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.station_drift(_feature_table(spark, data_dir), FEATURES)
 
 
+def monthly_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, heat class and feature: moments, extremes and quartiles, merged from stored daily sketches."""
+    path = output_dir(spark, "daily-sketches")
+    summaries.store_days(summaries.daily_sketches(_feature_table(spark, data_dir), FEATURES), path)
+    return summaries.monthly_summary(spark.read.parquet(path))
+
+
 def summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per heat class: count, mean, median, deviation and extremes of the 100-unit building count."""
     t = feat.building_count_feature(_points(spark, data_dir), _footprints(spark, data_dir), 100)

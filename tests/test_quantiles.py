@@ -1,4 +1,4 @@
-"""Exact quantiles by ranking, against a brute-force NumPy answer on odd inputs."""
+"""Exact quantiles by narrowing value ranges, against a brute-force NumPy answer on odd inputs."""
 
 import contextlib
 import math
@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from heatgrid.operators import stats
-from heatgrid.operators.quantiles import exact_quantiles
+from heatgrid.operators.quantiles import exact_quantiles, ordered_bits
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -108,3 +110,33 @@ def test_summaries_match_brute_force_with_hot_value(spark):
     assert desc["count"] == len(allv)
     for name, p in zip(("q25", "q50", "q75"), (0.25, 0.5, 0.75)):
         assert math.isclose(desc[name], brute(allv, p))
+
+
+def test_bits_order_all_doubles(spark):
+    exact = [0.0, 5e-324, 1e-310, 2.0 ** -1022, 1e-300, 1 - 2.0 ** -53, 1.0, 1 + 2.0 ** -52, 3.0, 8.0, 8 - 2.0 ** -50,
+             2.0 ** 52 + 1, 1.7976931348623157e308, math.inf]
+    exact += [2.0 ** k for k in range(-1074, 1024, 7)] + np.random.default_rng(5).normal(size=500).tolist()
+    values = exact + [-v for v in exact]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select("v", ordered_bits(F.col("v")).alias("b")).collect()
+    for r in got:
+        bits = int(np.float64(abs(r.v)).view(np.int64))
+        assert r.b == (-bits if r.v < 0 else bits), r.v
+    nan = spark.createDataFrame([(math.nan,)], "v double").select(ordered_bits(F.col("v"))).first()[0]
+    assert nan > max(r.b for r in got)
+
+
+def test_values_of_very_different_size(spark):
+    # Values that share their first 16, 32 or 48 bits need all passes.
+    values = [1.0 + k * 2.0 ** -52 for k in range(9)] + [1e-320, -1e300, 1e300, 0.0, -0.0, -1.0 - 2.0 ** -52, -1.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    probs = [k / (len(values) - 1) for k in range(len(values))] + [0.37]
+    row = exact_quantiles(df, "v", probs).first()
+    assert [row[i] for i in range(len(probs))] == pytest.approx([brute(values, p) for p in probs], rel=1e-15, abs=0)
+
+
+def test_values_are_counted_without_a_sort_or_python(spark):
+    df = spark.range(1000).select((F.col("id") % 7).alias("g"), F.sqrt("id").alias("v"))
+    found = exact_quantiles(df, "v", [0.5], groups=["g"])
+    plan = found._jdf.queryExecution().toString()
+    assert "Python" not in plan and "rangepartitioning" not in plan
+    assert found.count() == 7 and exact_quantiles(df.limit(0), "v", [0.5], groups=["g"]).count() == 0
