@@ -1,13 +1,14 @@
-"""Text probabilities from an interpolated modified Kneser-Ney bigram model.
+"""Text probabilities from an interpolated modified Kneser-Ney n-gram model.
 
-Spark counts words and word pairs: tasks send sorted arrays of their counts to the
-shard that each word or pair belongs to, where they are merged and written as files
-of sorted hashes and their counts. Workers that score texts map these files into
-memory, so the model may be larger than a worker's memory.
+Spark counts words, then runs of ``order`` words: tasks send packed arrays of their
+counts to the shard that each run belongs to, where they are merged and written as
+files of sorted hashes and their counts. Each shard then tells the next lower order
+what its runs say about their first and last words. Workers that score texts map
+these files into memory, so the model may be larger than a worker's memory.
 
 A word is known by the 64-bit hash of its bytes and numbered by its place among all
-sorted hashes; a pair is one 64-bit integer made of two numbers. The end of a text
-is a token, and stands before the first word of the next.
+sorted hashes. The end of a text is a token; a text's first words are seen as
+following such ends.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +29,15 @@ from heatgrid.llm.files import mapped_array, write_file
 from heatgrid.llm.tables import read_corpus
 from heatgrid.session import output_dir
 
+ORDER = 3
 SHARD_TOKENS = 4_000_000
 BLOCK_TOKENS = 1_000_000
+# Distinct runs of words that a task holds before it sends them on.
+TASK_GRAMS = 4_000_000
 CACHED_WORDS = 300_000
-# Per word: count, sum and number of pairs it begins with count 1, 2 and more, and number of words before it.
-STATS = 6
+# Per word or run of words: its count (for all but the longest runs, the number of words seen before it), then the
+# summed counts of the runs that add a word to it, and how many of these have count 1, 2 and more.
+STATS = 5
 
 
 class WordHashes(dict):
@@ -106,9 +113,66 @@ def by_shard(shards: np.ndarray, keys: np.ndarray, values: np.ndarray, value_typ
 PARTS = "shard int, keys binary, counts binary"
 
 
-def spread(key: np.ndarray) -> np.ndarray:
+def mix(key: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers."""
     key = (key ^ (key >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (key ^ (key >> np.uint64(29))) >> np.uint64(16)
+    key = (key ^ (key >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+    return key ^ (key >> np.uint64(32))
+
+
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of word numbers."""
+    found = np.zeros(len(grams), dtype=np.uint64)
+    for column in grams.T:
+        found = mix(found * np.uint64(0x9E3779B97F4A7C15) + column.astype(np.uint64) + np.uint64(1))
+    return found
+
+
+def combined(grams: list[np.ndarray], rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of words in the order of their hashes, with the sums of their rows."""
+    gram, row = np.concatenate(grams), np.concatenate(rows)
+    keys = gram_hashes(gram)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
+    return gram[order[first]], np.add.reduceat(row[order], first, axis=0) if len(keys) else row
+
+
+def pack(table: np.ndarray) -> bytes:
+    """A table of integers, compressed by columns and by the bytes of each column."""
+    octets = np.ascontiguousarray(table.T).view(np.uint8).reshape(table.shape[1], len(table), table.itemsize)
+    return zstandard.compress(np.ascontiguousarray(octets.transpose(0, 2, 1)), 1)
+
+
+def unpack(data: bytes, width: int, dtype: str) -> np.ndarray:
+    octets = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(octets.transpose(0, 2, 1)).view(dtype)[:, :, 0].T
+
+
+def gram_parts(shards: np.ndarray, grams: np.ndarray, rows: np.ndarray) -> pd.DataFrame:
+    """One row per shard with its runs of words and their rows, sorted so that they compress well."""
+    home = max(0, grams.shape[1] - 2)
+    other = 0 if home else grams.shape[1] - 1
+    order = np.lexsort(((grams[:, home].astype(np.uint64) << np.uint64(32)) | grams[:, other], shards))
+    shards, grams, rows = shards[order], grams[order], rows[order]
+    cuts = np.flatnonzero(np.diff(shards)) + 1
+    found = []
+    for a, b in zip([0, *cuts], [*cuts, len(shards)]):
+        if b > a:
+            part = grams[a:b].copy()
+            part[1:, home] -= grams[a:b - 1, home]
+            found.append((int(shards[a]), pack(part), pack(rows[a:b].astype("<i8"))))
+    return pd.DataFrame(found, columns=["shard", "keys", "counts"])
+
+
+def read_parts(group: pd.DataFrame, size: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``size`` words of a shard and the sums of their rows."""
+    grams = []
+    for data in group["keys"]:
+        part = unpack(data, size, "<u4").copy()
+        part[:, max(0, size - 2)] = np.cumsum(part[:, max(0, size - 2)], dtype=np.uint32)
+        grams.append(part)
+    return combined(grams, [unpack(data, width, "<i8") for data in group["counts"]])
 
 
 class Vocabulary:
@@ -182,53 +246,78 @@ def count_words(docs: DataFrame, text: str, path: str) -> Vocabulary:
 
 
 class Model:
-    """Pair counts beside a vocabulary, and the discounts of both orders."""
-
-    def __init__(self, words: Vocabulary, shards: int):
-        self.words, self.shards = words, shards
-        self.pair_discounts = self.word_discounts = np.zeros(4)
-        self.followed = self.word_spare = 0.0
-
-    def pair_shard(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Shard of each pair: that of its first word, or one of several if the word is very common."""
-        lanes = 1 + (8 * self.shards * counts / max(1, self.words.tokens)).astype(np.uint64)
-        lane = spread(second.astype(np.uint64)) % lanes
-        return ((spread(first.astype(np.uint64)) + lane) % np.uint64(self.shards)).astype(np.int64)
-
-    def pair_counts(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each pair of known words was seen."""
-        keys = (first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)
-        shards, found = self.pair_shard(first, second, counts), np.zeros(len(keys))
-        order = np.lexsort((keys, shards))
+    """Counts of runs of up to ``order`` words beside a vocabulary, and the discounts of each length."""
+
+    def __init__(self, words: Vocabulary, order: int):
+        self.words, self.order = words, order
+        self.shards = max(1, math.ceil(words.tokens / SHARD_TOKENS))
+        self.discounts = [np.zeros(4)] * (order + 1)
+        self.followed = self.spare = 0.0
+
+    def stream(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers of texts with ends put before each, and the places of the texts' own tokens."""
+        pads = self.order - 1
+        places = np.arange(len(tokens)) + pads * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+        stream = np.full(len(tokens) + pads * len(sizes), self.words.number(np.array([END], np.uint64))[0], np.uint32)
+        stream[places] = self.words.number(tokens)
+        return stream, places
+
+    def shard(self, grams: np.ndarray) -> np.ndarray:
+        """Shard of each run: that of its last word but one, or one of several if that word is very common.
+
+        Runs of three words then mostly lie beside those that share their first two or last two words.
+        """
+        home, other = grams[:, -2].astype(np.uint64), grams[:, 0 if grams.shape[1] > 2 else 1].astype(np.uint64)
+        seen = self.words.stats(home.astype(np.int64), "counts", 1)[:, 0]
+        lanes = 1 + (8 * self.shards * seen / max(1, self.words.tokens)).astype(np.uint64)
+        return ((mix(home) % np.uint64(self.shards) + mix(other) % lanes) % np.uint64(self.shards)).astype(np.int64)
+
+    def write(self, shard: int, grams: np.ndarray, rows: np.ndarray) -> None:
+        """Write a shard's hashes, and for each the place of its row in a table of distinct rows."""
+        path = f"{self.words.path}/runs-{grams.shape[1]}-{shard}"
+        _, first, codes = np.unique(gram_hashes(rows), return_index=True, return_inverse=True)
+        write_file(f"{path}-keys", gram_hashes(grams).tobytes())
+        write_file(f"{path}-rows", np.ascontiguousarray(rows[first], dtype="<i8").tobytes())
+        write_file(f"{path}-codes", codes.astype("<u2" if len(first) < 1 << 16 else "<u4").tobytes())
+
+    def rows(self, stream: np.ndarray, size: int) -> np.ndarray:
+        """Rows of the runs of ``size`` words that end at each place of a stream; zeros for unknown ones."""
+        width = 1 if size == self.order else STATS
+        grams = sliding_window_view(stream, size)
+        keys, first, back = np.unique(gram_hashes(grams), return_index=True, return_inverse=True)
+        shards, found = self.shard(grams[first]), np.zeros((len(keys), width))
+        order = np.argsort(shards, kind="stable")
         edges = np.searchsorted(shards[order], np.arange(self.shards + 1))
         for s in np.flatnonzero(np.diff(edges)):
-            some = order[edges[s]:edges[s + 1]]
-            table = _open(f"{self.words.path}/pairs-{s}", "<u8")
+            some, path = order[edges[s]:edges[s + 1]], f"{self.words.path}/runs-{size}-{s}"
+            table = _open(f"{path}-keys", "<u8")
             if len(table):
                 at = np.minimum(np.searchsorted(table, keys[some]), len(table) - 1)
                 seen = np.flatnonzero(table[at] == keys[some])
-                found[some[seen]] = _open(f"{self.words.path}/pair-counts-{s}", "<i8")[at[seen]]
-        return found
-
-    def token_scores(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count in training and log10 probability of each token, given the one before it."""
-        numbers = self.words.number(tokens)
-        before = np.concatenate([self.words.number(np.array([END], np.uint64)), numbers[:-1]])
-        ids, back = np.unique(np.concatenate([before, numbers]), return_inverse=True)
-        stats = self.words.stats(ids)
-        u, v = back[:len(numbers)], back[len(numbers):]
-        pairs, where = np.unique(u * len(ids) + v, return_inverse=True)
-        u, v = pairs // len(ids), pairs % len(ids)
-        known = (ids[u] < self.words.words) & (ids[v] < self.words.words)
-        n = np.zeros(len(pairs))
-        n[known] = self.pair_counts(ids[u[known]], ids[v[known]], stats[u[known], 0])
-        cut = lambda counts, discounts: counts - discounts[np.minimum(counts, 3).astype(int)]
-        spare = self.word_spare / max(1.0, self.followed) if self.followed else 1.0
-        lower = cut(stats[v, 5], self.word_discounts) / max(1.0, self.followed) + spare / (self.words.words + 1)
-        total = stats[u, 1]
-        left = np.where(total > 0, stats[u, 2:5] @ self.pair_discounts[1:] / np.maximum(total, 1), 1.0)
-        p = cut(n, self.pair_discounts) / np.maximum(total, 1) + left * lower
-        return stats[back[len(numbers):], 0], np.log10(p)[where]
+                rows = _open(f"{path}-rows", "<i8").reshape(-1, width)
+                codes = _open(f"{path}-codes", "<u2" if len(rows) < 1 << 16 else "<u4")
+                found[some[seen]] = rows[codes[at[seen]]]
+        return np.concatenate([np.zeros((size - 1, width)), found[back]])
+
+    def token_scores(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count in training and log10 probability of each token of some texts, given those before it."""
+        if not self.words.tokens:
+            return np.zeros(len(tokens)), np.zeros(len(tokens))
+        stream, at = self.stream(tokens, sizes)
+        rows = self.words.stats(stream.astype(np.int64))
+        p = cut(rows[at, 0], self.discounts[1]) / max(1.0, self.followed) + self.spare / max(1.0, self.followed) / (
+            self.words.words + 1)
+        for size in range(2, self.order + 1):
+            before, rows = rows[at - 1], self.rows(stream, size)
+            total = np.maximum(before[:, 1], 1)
+            left = np.where(before[:, 1] > 0, before[:, 2:] @ self.discounts[size][1:] / total, 1.0)
+            p = cut(rows[at, 0], self.discounts[size]) / total + left * p
+        return self.words.stats(stream[at].astype(np.int64), "counts", 1)[:, 0], np.log10(p)
+
+
+def cut(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """Counts less their discounts."""
+    return counts - discounts[np.minimum(counts, 3).astype(int)]
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -241,69 +330,89 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], np.clip(found, [0.05, 0.05, 0.05], [0.95, 1.95, 2.95])])
 
 
-def fit_model(docs: DataFrame, text: str = "text") -> Model:
-    """Count words and pairs of all texts; null texts count as empty ones.
+def fit_model(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
+    """Count words and runs of up to ``order`` words (2 or more) of all texts; null texts count as empty ones.
 
     The files lie below the shared checkpoint folder. Their size grows with the
-    number of distinct pairs. More than 4 billion distinct words are an error.
+    number of distinct runs. More than 4 billion distinct words are an error.
     """
+    if order < 2:
+        raise ValueError("The model needs runs of at least two words.")
     path = output_dir(docs.sparkSession, "language-model")
     words = count_words(docs, text, path)
-    model = Model(words, max(1, math.ceil(words.tokens / SHARD_TOKENS)))
+    model = Model(words, order)
     if not words.tokens:
         return model
-    if words.words >= 1 << 32:
-        raise ValueError(f"Pairs hold word numbers of 32 bits, but there are {words.words} distinct words.")
+    if words.words >= (1 << 32) - 1:
+        raise ValueError(f"Runs hold word numbers of 32 bits, but there are {words.words} distinct words.")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = Counter()
+        grams, rows = [], []
         for batch in batches:
-            for tokens, _ in token_blocks(batch[text]):
-                numbers = words.number(np.concatenate([[np.uint64(END)], tokens])).astype(np.uint64)
-                pairs.add((numbers[:-1] << np.uint64(32)) | numbers[1:])
-        keys, counts = pairs.total()
-        first, second = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        ids, back = np.unique(first, return_inverse=True)
-        seen = words.stats(ids, "counts", 1)[:, 0]
-        yield by_shard(model.pair_shard(first, second, seen[back]), keys, counts, "<u4")
-
-    def write(group: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = merged([np.frombuffer(k, "<u8") for k in group["keys"]],
-                              [np.frombuffer(c, "<u4").astype(np.int64) for c in group["counts"]])
-        shard = int(group["shard"].iat[0])
-        write_file(f"{path}/pairs-{shard}", keys.tobytes())
-        write_file(f"{path}/pair-counts-{shard}", counts.astype("<i8").tobytes())
-        # Columns of the statistics that pairs decide; the last is a count of words before a word.
-        begins = np.column_stack([counts, counts == 1, counts == 2, counts > 2, np.zeros_like(counts)])
-        first, begins = merged([keys >> np.uint64(32)], [begins.astype(np.int64)])
-        second, before = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
-        ends = np.column_stack([np.zeros((len(second), 4), np.int64), before])
-        ids, rows = merged([first, second], [begins, ends])
-        place = np.searchsorted(words.starts, ids.astype(np.int64), side="right") - 1
-        found = by_shard(place, ids.astype("<u4"), rows, "<i8")
-        sizes = np.array([(counts == k).sum() for k in range(1, 5)], dtype="<i8")
-        return pd.concat([found, pd.DataFrame([(-1, b"", sizes.tobytes())], columns=found.columns)])
+            for tokens, sizes in token_blocks(batch[text]):
+                stream, at = model.stream(tokens, sizes)
+                block = sliding_window_view(stream, order)[at - order + 1]
+                block, found = combined([block], [np.ones((len(block), 1), np.int64)])
+                grams.append(block)
+                rows.append(found)
+                if sum(map(len, grams)) > TASK_GRAMS:
+                    block, found = combined(grams, rows)
+                    grams, rows = [block], [found]
+                    if len(block) > TASK_GRAMS // 2:
+                        yield gram_parts(model.shard(block), block, found)
+                        grams, rows = [], []
+        if grams:
+            block, found = combined(grams, rows)
+            yield gram_parts(model.shard(block), block, found)
+
+    def sizes_of(size: int, counts: np.ndarray) -> pd.DataFrame:
+        """How many runs of one length have count 1 to 4, and the sum of counts, as a part with a negative shard."""
+        found = np.array([*((counts == k).sum() for k in range(1, 5)), counts.sum()], dtype="<i8")
+        return pd.DataFrame([(-size, b"", found.tobytes())], columns=["shard", "keys", "counts"])
+
+    def summed(group: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(c, "<i8") for c in group["counts"]], axis=0)
+        return pd.DataFrame([(group["shard"].iat[0], b"", total.tobytes())], columns=["shard", "keys", "counts"])
+
+    def level(size: int):
+        def write(group: pd.DataFrame) -> pd.DataFrame:
+            """Write the runs of one shard; tell those without their last word and without their first about them."""
+            shard = int(group["shard"].iat[0])
+            if shard < 0:
+                return summed(group)
+            grams, rows = read_parts(group, size, 1 if size == order else STATS)
+            model.write(shard, grams, rows)
+            grams, counts = grams[rows[:, 0] > 0], rows[rows[:, 0] > 0, 0]
+            none = np.zeros_like(counts)
+            begun = np.column_stack([none, counts, counts == 1, counts == 2, counts > 2])
+            ended = np.column_stack([none + 1, none, none, none, none])
+            shorter, found = combined([grams[:, :-1], grams[:, 1:]], [begun, ended])
+            place = model.shard(shorter) if size > 2 else np.searchsorted(
+                words.starts, shorter[:, 0].astype(np.int64), side="right") - 1
+            return pd.concat([gram_parts(place, shorter, found), sizes_of(size, counts)])
+        return write
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
         shard = int(group["shard"].iat[0])
         if shard < 0:
-            sizes = np.sum([np.frombuffer(c, "<i8") for c in group["counts"]], axis=0)
-            return pd.DataFrame({"level": [2], "sizes": [sizes.tolist()], "total": [0]})
+            return summed(group)
         table = np.zeros((words.starts[shard + 1] - words.starts[shard], STATS), dtype="<i8")
-        table[:, 0] = mapped_array(f"{path}/counts-{shard}", "<i8")
-        for keys, rows in zip(group["keys"], group["counts"]):
-            table[np.frombuffer(keys, "<u4") - words.starts[shard], 1:] += np.frombuffer(rows, "<i8").reshape(-1, STATS - 1)
+        numbers, rows = read_parts(group, 1, STATS)
+        table[numbers[:, 0] - words.starts[shard]] = rows
         write_file(f"{path}/stats-{shard}", table.tobytes())
-        sizes = [int((table[:, 5] == k).sum()) for k in range(1, 5)]
-        return pd.DataFrame({"level": [1], "sizes": [sizes], "total": [int(table[:, 5].sum())]})
-
-    pairs = docs.select(text).mapInPandas(count, PARTS).groupBy("shard").applyInPandas(write, PARTS)
-    rows = pairs.groupBy("shard").applyInPandas(gather, "level int, sizes array<long>, total long").collect()
-    sizes = {level: np.sum([r.sizes for r in rows if r.level == level], axis=0, dtype=float) for level in (1, 2)}
-    model.pair_discounts, model.word_discounts = discounts(sizes[2]), discounts(sizes[1])
-    model.followed = float(sum(r.total for r in rows))
-    more = words.words - sizes[1][0] - sizes[1][1]
-    model.word_spare = float(model.word_discounts[1:] @ [sizes[1][0], sizes[1][1], more])
+        return sizes_of(1, table[:, 0])
+
+    parts = docs.select(text).mapInPandas(count, PARTS)
+    for size in range(order, 1, -1):
+        parts = parts.groupBy("shard").applyInPandas(level(size), PARTS)
+    sizes = np.zeros((order + 1, 5))
+    for row in parts.groupBy("shard").applyInPandas(gather, PARTS).collect():
+        sizes[-row.shard] += np.frombuffer(row.counts, "<i8")
+    model.discounts = [np.zeros(4), *(discounts(n[:4]) for n in sizes[1:])]
+    model.followed = float(sizes[1, 4])
+    # What the discounts take from all words goes to every word alike, an unknown one included.
+    more = words.words - sizes[1, 0] - sizes[1, 1]
+    model.spare = float(model.discounts[1][1:] @ [sizes[1, 0], sizes[1, 1], more])
     return model
 
 
@@ -321,7 +430,7 @@ def with_scores(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         for texts in batches:
             rows = []
             for tokens, sizes in token_blocks(texts):
-                counts, logs = model.token_scores(tokens)
+                counts, logs = model.token_scores(tokens, sizes)
                 starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
                 base = np.log10((counts + 1) / (size + words + 1))
                 rows.append(np.column_stack([

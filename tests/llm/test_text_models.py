@@ -1,7 +1,9 @@
 import math
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from heatgrid.llm import kneser_ney, lempel_ziv, quality, toxicity
@@ -93,25 +95,61 @@ def test_word_probabilities_add_up_to_one(documents, odd_documents):
     docs = documents([(i, t, "en", "a", 0) for i, t in enumerate(texts)])
     model = kneser_ney.fit_model(docs)
     words = sorted({w for t in texts for w in (t or "").lower().split()})
-    for before in ("", "the", "cat", "never"):
-        start = [before] if before else []
-        total = 0.0
-        for word in [*words, "unknown"]:
-            tokens, _ = next(kneser_ney.token_blocks(pd.Series([" ".join([*start, word])])))
-            total += 10 ** model.token_scores(tokens)[1][len(start)]
-        if before:
-            tokens, _ = next(kneser_ney.token_blocks(pd.Series([before])))
-            total += 10 ** model.token_scores(tokens)[1][1]
-        else:
-            tokens, _ = next(kneser_ney.token_blocks(pd.Series([""])))
-            total += 10 ** model.token_scores(tokens)[1][0]
-        assert abs(total - 1) < 1e-9
+    for before in ("", "the", "the cat", "never", "the never"):
+        start = before.split()
+        ways = [next(kneser_ney.token_blocks(pd.Series([" ".join([*start, word])]))) for word in [*words, "unknown", ""]]
+        assert abs(sum(10 ** model.token_scores(*way)[1][len(start)] for way in ways) - 1) < 1e-9
     scored = kneser_ney.with_scores(odd_documents, model).toPandas().set_index("doc_id")
     assert scored.loc[8, "n_tokens"] == 30_001 and scored.loc[1, "n_tokens"] == scored.loc[1, "n_known"] == 1
     assert (scored["score"] < 0).all()
     assert kneser_ney.with_scores(odd_documents, kneser_ney.fit_model(docs.limit(0))).filter("score <= 0").count() == 9
 
 
+def plain_scores(texts, asked, order):
+    """Log probabilities of texts from a model held in dictionaries, straight from the formulas."""
+    lines = [["</s>"] * (order - 1) + t.lower().split() + ["</s>"] for t in texts]
+    counts = {order: Counter(tuple(t[i:i + order]) for t in lines for i in range(len(t) - order + 1))}
+    for size in range(order - 1, 0, -1):
+        counts[size] = Counter(gram[1:] for gram in counts[size + 1])
+    cuts = {}
+    for size, found in counts.items():
+        n = Counter(found.values())
+        y = n[1] / (n[1] + 2 * n[2])
+        cuts[size] = [0.0] + [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
+        assert all(0.05 < d < k for k, d in enumerate(cuts[size]) if k), "the texts should need no bounds of discounts"
+    follow = defaultdict(list)
+    for size, found in counts.items():
+        for gram, c in found.items():
+            follow[gram[:-1]].append(c)
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len({w for t in lines for w in t}) + 1)
+        size, after = len(gram), follow.get(gram[:-1])
+        lower = chance(gram[1:])
+        if not after:
+            return lower
+        c = counts[size][gram]
+        return (c - cuts[size][min(c, 3)] + sum(cuts[size][min(k, 3)] for k in after) * lower) / sum(after)
+
+    rows = [["</s>"] * (order - 1) + t.lower().split() + ["</s>"] for t in asked]
+    return [sum(math.log10(chance(tuple(t[i:i + order]))) for i in range(len(t) - order + 1)) for t in rows]
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_are_those_of_a_plain_model(documents, order, monkeypatch):
+    random = np.random.default_rng(order)
+    texts = [" ".join(f"w{min(int(n), 3000)}" for n in random.zipf(1.5, random.integers(0, 40))) for _ in range(600)]
+    asked = [*texts[:20], "", "w1 never w2 w1", "never seen words", "w3 " * 50]
+    docs = documents([(i, t, "en", "a", 0) for i, t in enumerate(texts)])
+    monkeypatch.setattr(kneser_ney, "SHARD_TOKENS", 900)
+    model = kneser_ney.fit_model(docs, order=order)
+    assert model.shards > 3
+    found = kneser_ney.with_scores(documents([(i, t, "en", "a", 0) for i, t in enumerate(asked)]), model)
+    found = [r.score for r in found.orderBy("doc_id").collect()]
+    assert np.allclose(found, plain_scores(texts, asked, order), rtol=1e-9)
+
+
 def test_quality_learns_from_words(documents):
     # Made-up texts of the same make-up, told apart by their words alone.
     good, poor = ("river stone meadow letter bridge", "casino jackpot wager bonus slots!")
