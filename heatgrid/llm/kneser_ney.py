@@ -30,10 +30,10 @@ from heatgrid.llm.tables import read_corpus
 from heatgrid.session import output_dir
 
 ORDER = 3
-SHARD_TOKENS = 4_000_000
-BLOCK_TOKENS = 1_000_000
+SHARD_TOKENS = 2_000_000
+BLOCK_TOKENS = 500_000
 # Distinct runs of words that a task holds before it sends them on.
-TASK_GRAMS = 4_000_000
+TASK_GRAMS = 1_500_000
 CACHED_WORDS = 300_000
 # Per word or run of words: its count (for all but the longest runs, the number of words seen before it), then the
 # summed counts of the runs that add a word to it, and how many of these have count 1, 2 and more.
@@ -100,16 +100,6 @@ class Counter:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
 
-def by_shard(shards: np.ndarray, keys: np.ndarray, values: np.ndarray, value_type: str) -> pd.DataFrame:
-    """One row per shard with its keys and values as bytes."""
-    order = np.argsort(shards, kind="stable")
-    shards, keys, values = shards[order], keys[order], values[order].astype(value_type)
-    cuts = np.flatnonzero(np.diff(shards)) + 1
-    starts, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(shards)]])
-    rows = [(int(shards[a]), keys[a:b].tobytes(), values[a:b].tobytes()) for a, b in zip(starts, ends) if b > a]
-    return pd.DataFrame(rows, columns=["shard", "keys", "counts"])
-
-
 PARTS = "shard int, keys binary, counts binary"
 
 
@@ -128,14 +118,17 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
     return found
 
 
-def combined(grams: list[np.ndarray], rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct runs of words in the order of their hashes, with the sums of their rows."""
-    gram, row = np.concatenate(grams), np.concatenate(rows)
-    keys = gram_hashes(gram)
+def combined(grams: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of words in the order of their hashes, and a row with the sum of each column."""
+    keys = gram_hashes(grams)
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    return gram[order[first]], np.add.reduceat(row[order], first, axis=0) if len(keys) else row
+    del keys
+    rows = np.zeros((len(first), len(columns)), dtype=np.int64)
+    for i, column in enumerate(columns if len(first) else ()):
+        rows[:, i] = np.add.reduceat(column[order], first, dtype=np.int64)
+    return grams[order[first]], rows
 
 
 def pack(table: np.ndarray) -> bytes:
@@ -149,6 +142,14 @@ def unpack(data: bytes, width: int, dtype: str) -> np.ndarray:
     return np.ascontiguousarray(octets.transpose(0, 2, 1)).view(dtype)[:, :, 0].T
 
 
+def word_parts(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    """One row per shard with its sorted word hashes, as steps from one to the next, and their counts."""
+    cuts = np.searchsorted(shards, np.unique(shards))
+    rows = [(int(shards[a]), pack(np.diff(keys[a:b], prepend=np.uint64(0))[:, None]), pack(counts[a:b, None].astype("<i8")))
+            for a, b in zip(cuts, [*cuts[1:], len(shards)])]
+    return pd.DataFrame(rows, columns=["shard", "keys", "counts"])
+
+
 def gram_parts(shards: np.ndarray, grams: np.ndarray, rows: np.ndarray) -> pd.DataFrame:
     """One row per shard with its runs of words and their rows, sorted so that they compress well."""
     home = max(0, grams.shape[1] - 2)
@@ -172,7 +173,8 @@ def read_parts(group: pd.DataFrame, size: int, width: int) -> tuple[np.ndarray,
         part = unpack(data, size, "<u4").copy()
         part[:, max(0, size - 2)] = np.cumsum(part[:, max(0, size - 2)], dtype=np.uint32)
         grams.append(part)
-    return combined(grams, [unpack(data, width, "<i8") for data in group["counts"]])
+    rows = np.concatenate([unpack(data, width, "<i8") for data in group["counts"]])
+    return combined(np.concatenate(grams), list(rows.T))
 
 
 class Vocabulary:
@@ -227,11 +229,11 @@ def count_words(docs: DataFrame, text: str, path: str) -> Vocabulary:
             for tokens, _ in token_blocks(batch[text]):
                 words.add(tokens)
         keys, counts = words.total()
-        yield by_shard(place.shard(keys), keys, counts, "<i8")
+        yield word_parts(place.shard(keys), keys, counts)
 
     def write(group: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = merged([np.frombuffer(k, "<u8") for k in group["keys"]],
-                              [np.frombuffer(c, "<i8") for c in group["counts"]])
+        keys, counts = merged([np.cumsum(unpack(k, 1, "<u8")[:, 0], dtype=np.uint64) for k in group["keys"]],
+                              [unpack(c, 1, "<i8")[:, 0] for c in group["counts"]])
         shard = int(group["shard"].iat[0])
         write_file(f"{path}/words-{shard}", keys.tobytes())
         write_file(f"{path}/counts-{shard}", counts.tobytes())
@@ -347,22 +349,22 @@ def fit_model(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
         raise ValueError(f"Runs hold word numbers of 32 bits, but there are {words.words} distinct words.")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        grams, rows = [], []
+        grams, counts = [], []
         for batch in batches:
             for tokens, sizes in token_blocks(batch[text]):
                 stream, at = model.stream(tokens, sizes)
                 block = sliding_window_view(stream, order)[at - order + 1]
-                block, found = combined([block], [np.ones((len(block), 1), np.int64)])
+                block, found = combined(block, [np.ones(len(block), np.int8)])
                 grams.append(block)
-                rows.append(found)
+                counts.append(found[:, 0])
                 if sum(map(len, grams)) > TASK_GRAMS:
-                    block, found = combined(grams, rows)
-                    grams, rows = [block], [found]
+                    block, found = combined(np.concatenate(grams), [np.concatenate(counts)])
+                    grams, counts = [block], [found[:, 0]]
                     if len(block) > TASK_GRAMS // 2:
+                        grams, counts = [], []
                         yield gram_parts(model.shard(block), block, found)
-                        grams, rows = [], []
         if grams:
-            block, found = combined(grams, rows)
+            block, found = combined(np.concatenate(grams), [np.concatenate(counts)])
             yield gram_parts(model.shard(block), block, found)
 
     def sizes_of(size: int, counts: np.ndarray) -> pd.DataFrame:
@@ -383,10 +385,10 @@ def fit_model(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
             grams, rows = read_parts(group, size, 1 if size == order else STATS)
             model.write(shard, grams, rows)
             grams, counts = grams[rows[:, 0] > 0], rows[rows[:, 0] > 0, 0]
-            none = np.zeros_like(counts)
-            begun = np.column_stack([none, counts, counts == 1, counts == 2, counts > 2])
-            ended = np.column_stack([none + 1, none, none, none, none])
-            shorter, found = combined([grams[:, :-1], grams[:, 1:]], [begun, ended])
+            none, one = np.zeros(len(counts), np.int8), np.ones(len(counts), np.int8)
+            begun = combined(grams[:, :-1], [none, counts, counts == 1, counts == 2, counts > 2])
+            ended = combined(grams[:, 1:], [one, none, none, none, none])
+            shorter, found = combined(np.concatenate([begun[0], ended[0]]), list(np.concatenate([begun[1], ended[1]]).T))
             place = model.shard(shorter) if size > 2 else np.searchsorted(
                 words.starts, shorter[:, 0].astype(np.int64), side="right") - 1
             return pd.concat([gram_parts(place, shorter, found), sizes_of(size, counts)])
