@@ -7,6 +7,10 @@ the space is cut in two halves with a small codebook each, and a direction is a
 pair of codewords. A vector's caps are then found by combining the best codewords
 of both halves, without looking at most directions. Vectors are joined on caps,
 and every pair found is verified in double precision.
+
+Caps whose directions begin with the same codeword form a sector. A vector is sent
+to each of its sectors once, with the numbers of its caps, however many of them lie
+there; within a sector it is compared cap by cap.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heatgrid.llm.tables import read_corpus, runs
 from heatgrid.operators.components import connected_components
@@ -25,8 +30,11 @@ from heatgrid.session import stored
 
 MIN_COSINE = 0.95
 RECALL = 0.999
-CAP_ROWS = 16
-BLOCK_ROWS = 2048
+# Vectors that a cap holds on average. Smaller caps save comparisons, but a vector then needs many more of them.
+CAP_ROWS = 2048
+# Vectors that a task holds, and those that it compares at once.
+BLOCK_ROWS = 100_000
+SLICE_ROWS = 2048
 
 
 class CapCode:
@@ -41,6 +49,12 @@ class CapCode:
             book = random.normal(size=(words, size))
             self.books.append(book / np.maximum(np.linalg.norm(book, axis=1, keepdims=True), 1e-12))
         self.threshold, self.least = math.inf, 1
+        # A codeword's caps are divided further where there are too many vectors for one sector.
+        self.parts = max(1, round(words * CAP_ROWS / (2 * BLOCK_ROWS)))
+
+    def sectors(self, caps: np.ndarray) -> np.ndarray:
+        """The sector of each cap."""
+        return caps // self.words * self.parts + caps % self.words * self.parts // self.words
 
     def scores(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         turned = x @ self.rotation
@@ -85,7 +99,7 @@ def cap_code(dimension: int, rows: int, cosine: float = MIN_COSINE, recall: floa
     """A code for ``rows`` vectors that lets pairs at ``cosine`` share a cap with probability ``recall``.
 
     There are so many directions that a cap holds about ``CAP_ROWS`` of spread
-    vectors. The number of caps per vector is doubled until simulated pairs at
+    vectors. The number of caps per vector is raised until simulated pairs at
     exactly ``cosine`` meet often enough; closer pairs meet more often.
     """
     random = np.random.default_rng(29)
@@ -94,7 +108,7 @@ def cap_code(dimension: int, rows: int, cosine: float = MIN_COSINE, recall: floa
     noise -= (noise * x).sum(axis=1, keepdims=True) * x
     noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
     y = cosine * x + math.sqrt(1 - cosine * cosine) * noise
-    per_row = 8
+    per_row = 4
     while True:
         code = CapCode(dimension, max(8, math.ceil(math.sqrt(rows * per_row / CAP_ROWS))))
         share = min(1.0, per_row / code.words ** 2)
@@ -103,7 +117,7 @@ def cap_code(dimension: int, rows: int, cosine: float = MIN_COSINE, recall: floa
         met = np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(code.caps(x), code.caps(y))])
         if met >= recall or share == 1.0:
             return code
-        per_row *= 2
+        per_row = math.ceil(per_row * 1.2)
 
 
 def unit_vectors(column: pd.Series) -> np.ndarray:
@@ -136,35 +150,64 @@ def lowest_connected(links: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     return roots
 
 
-def _compare(left: pd.DataFrame, right: pd.DataFrame | None, cosine: float) -> Iterator[pd.DataFrame]:
-    """Links within a block, or between two blocks, of one cap that no earlier cap holds too."""
-    other = left if right is None else right
-    x, y = unit_vectors(left["vector"]), unit_vectors(other["vector"])
-    near = x @ y.T >= cosine
-    if right is None:
+class Members:
+    """Vectors of a sector: ids, numbers of copies, unit vectors and their caps, filled up with -1."""
+
+    def __init__(self, frame: pd.DataFrame):
+        self.ids, self.copies = frame["id"].to_numpy(), frame["copies"].to_numpy()
+        self.x = unit_vectors(frame["vector"])
+        sizes = frame["caps"].map(len).to_numpy()
+        self.caps = np.full((len(frame), sizes.max()), -1, dtype=np.int32)
+        self.caps[np.arange(sizes.max()) < sizes[:, None]] = np.concatenate(frame["caps"].to_list())
+
+    def by_cap(self, code: CapCode, sector: int) -> dict[int, list[np.ndarray]]:
+        """Places of the members of each cap of a sector, some at a time."""
+        rows, columns = np.nonzero((self.caps >= 0) & (code.sectors(self.caps) == sector))
+        caps = self.caps[rows, columns]
+        order = np.argsort(caps, kind="stable")
+        found, starts = np.unique(caps[order], return_index=True)
+        return {int(cap): [part[i:i + SLICE_ROWS] for i in range(0, len(part), SLICE_ROWS)]
+                for cap, part in zip(found, np.split(rows[order], starts[1:]))}
+
+
+def _sector_links(left: Members, right: Members, code: CapCode, sector: int, cosine: float) -> Iterator[pd.DataFrame]:
+    """Links within a block of a sector, or between two, cap by cap."""
+    ours = left.by_cap(code, sector)
+    theirs = ours if left is right else right.by_cap(code, sector)
+    for cap in ours.keys() & theirs.keys():
+        for i, rows in enumerate(ours[cap]):
+            for columns in theirs[cap][i if left is right else 0:]:
+                yield from _compare(cap, left, rows, right, columns, cosine)
+
+
+def _compare(cap: int, left: Members, rows: np.ndarray, right: Members, columns: np.ndarray,
+             cosine: float) -> Iterator[pd.DataFrame]:
+    """Links between some members of a cap and others, or among the same, that no earlier cap holds too."""
+    near = left.x[rows] @ right.x[columns].T >= cosine
+    if rows is columns:
         np.fill_diagonal(near, False)
-    i, j = np.nonzero(near)
-    if not len(i):
+    hit, back = near.any(axis=1), near.any(axis=0)
+    if not hit.any():
         return
+    near, rows_hit, columns_hit = near[np.ix_(hit, back)], rows[hit], columns[back]
     # Caps before this one, as membership matrices: a product above 0 means that the pair met there.
-    cap = left["cap"].iat[0]
-    hit, back = np.unique(i), np.unique(j)
-    seen: dict[int, int] = {}
-    tables = []
-    for frame, rows in ((left, hit), (other, back)):
-        marks = [(r, seen.setdefault(c, len(seen))) for r, n in enumerate(rows) for c in frame["caps"].iat[n] if c < cap]
-        tables.append((len(rows), marks))
-    a, b = (np.zeros((n, max(1, len(seen))), dtype=np.float32) for n, _ in tables)
-    for table, (_, marks) in zip((a, b), tables):
-        if marks:
-            table[tuple(np.array(marks).T)] = 1
-    new = near[np.ix_(hit, back)] & (a @ b.T == 0)
-    left_ids, right_ids = left["id"].to_numpy()[hit], other["id"].to_numpy()[back]
-    left_roots, right_roots = lowest_connected(new, left_ids, right_ids)
-    for ids, roots, weights, links in ((left_ids, left_roots, other["copies"].to_numpy()[back], new),
-                                       (right_ids, right_roots, left["copies"].to_numpy()[hit], new.T)):
+    held = [left.caps[rows_hit], right.caps[columns_hit]]
+    earlier = [(caps >= 0) & (caps < cap) for caps in held]
+    seen = np.intersect1d(*(caps[some] for caps, some in zip(held, earlier)))
+    if len(seen):
+        tables = []
+        for caps, some in zip(held, earlier):
+            table = np.zeros((len(caps), len(seen)), dtype=np.float32)
+            some &= np.isin(caps, seen)
+            table[np.nonzero(some)[0], np.searchsorted(seen, caps[some])] = 1
+            tables.append(table)
+        near &= tables[0] @ tables[1].T == 0
+    left_ids, right_ids = left.ids[rows_hit], right.ids[columns_hit]
+    left_roots, right_roots = lowest_connected(near, left_ids, right_ids)
+    for ids, roots, weights, links in ((left_ids, left_roots, right.copies[columns_hit], near),
+                                       (right_ids, right_roots, left.copies[rows_hit], near.T)):
         yield pd.DataFrame({"id": ids, "root": roots, "links": links @ weights})[links.any(axis=1)]
-        if right is None:
+        if rows is columns:
             return
 
 
@@ -180,10 +223,14 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     counted by their number; keys are integers, and rows repeated under one key
     count as copies.
     """
-    parts = F.col(vector).cast("array<double>")
+    # Single-precision components stay as they are: half the size, and exact once they are compared.
+    single = vectors.schema[vector].dataType == T.ArrayType(T.FloatType(), True)
+    parts = F.col(vector).cast("array<float>" if single else "array<double>")
     finite = F.forall(parts, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < math.inf))
     usable = F.coalesce(finite & F.exists(parts, lambda v: v != 0), F.lit(False))
     rows = stored(vectors.select(key, F.when(usable, parts).alias("vector")), "vectors")
+    # Two hashes, of 128 bits together, stand for the vector when rows get their result.
+    mark = [F.xxhash64("vector").alias("h"), F.xxhash64(F.reverse("vector")).alias("g")]
     distinct = rows.filter(F.col("vector").isNotNull() & F.col(key).isNotNull()).groupBy("vector").agg(
         F.min(key).cast("long").alias("id"), F.count("*").alias("copies"))
     distinct = stored(distinct, "vectors-distinct")
@@ -198,9 +245,9 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
     tied = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     classes = distinct.join(linked, "id", "left").join(tied, distinct["id"] == tied["node"], "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        *mark, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))
-    return rows.join(classes, "vector", "left").select(
+    return rows.select(key, *mark).join(classes, ["h", "g"], "left").select(
         key, F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", key).alias("component_id")).withColumn(
         "kept", F.col(key).eqNullSafe(F.col("component_id")))
@@ -208,34 +255,38 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
 
 def _cap_links(distinct: DataFrame, code: CapCode, cosine: float) -> DataFrame:
     """(id, root, links): per vector and cap, the number of vectors linked there and the lowest id connected there."""
+    kind = distinct.schema["vector"].dataType.simpleString()
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.iloc[start:start + 1000]
-                yield part.assign(caps=code.caps(unit_vectors(part["vector"])))
+                caps = code.caps(unit_vectors(part["vector"]))
+                yield part.assign(caps=caps, sectors=[np.unique(code.sectors(c)) for c in caps])
 
     decoded = distinct.select("id", "copies", "vector").mapInPandas(
-        decode, "id long, copies long, vector array<double>, caps array<long>")
+        decode, f"id long, copies long, vector {kind}, caps array<int>, sectors array<int>")
     decoded = stored(decoded, "vector-caps")
-    # Caps with very many vectors are compared block by block, each pair of blocks in a group of its own.
-    members = decoded.withColumn("cap", F.explode("caps"))
-    crowded = members.groupBy("cap").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK_ROWS).select(
-        "cap", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-    members = members.join(crowded, "cap", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    # Sectors with very many vectors are compared block by block, each pair of blocks in a group of its own.
+    crowded = decoded.select(F.explode("sectors").alias("sector")).groupBy("sector").agg(F.count("*").alias("n")).filter(
+        F.col("n") > BLOCK_ROWS).select("sector", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    members = decoded.withColumn("sector", F.explode("sectors")).drop("sectors").join(
+        F.broadcast(crowded), "sector", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     members = members.withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.withColumn("group", F.xxhash64("cap", F.least("own", "other"), F.greatest("own", "other"))).drop("blocks")
+    members = members.withColumn("group", F.xxhash64("sector", F.least("own", "other"), F.greatest("own", "other"))).drop("blocks")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in runs(batches, "group"):
+            sector, first = group["sector"].iat[0], group["own"] < group["other"]
             if (group["own"] == group["other"]).all():
-                if len(group) > 1:
-                    yield from _compare(group, None, cosine)
+                sides = [Members(group)] * 2
+            elif first.any() and not first.all():
+                sides = [Members(group[first]), Members(group[~first])]
+            else:
                 continue
-            first = group["own"] < group["other"]
-            if first.any() and not first.all():
-                yield from _compare(group[first], group[~first], cosine)
+            yield from _sector_links(*sides, code, sector, cosine)
 
     return members.repartition("group").sortWithinPartitions("group").mapInPandas(
         compare, "id long, root long, links long")

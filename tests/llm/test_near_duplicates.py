@@ -71,6 +71,14 @@ def test_cap_threshold_counts_directions_without_listing_them():
     tracemalloc.stop()
 
 
+def test_vectors_are_sent_to_few_sectors():
+    x = np.random.default_rng(8).normal(size=(500, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    for rows, most in ((10_000, 5), (600_000, 11)):
+        code = caps.cap_code(64, rows)
+        assert np.mean([len(np.unique(code.sectors(found))) for found in code.caps(x)]) < most
+
+
 def test_documents_match_all_pairs(odd_documents, documents, monkeypatch):
     monkeypatch.setattr(simhash, "GROUP_ROWS", 3)
     base = " ".join(f"w{i}" for i in range(400))
