@@ -30,10 +30,17 @@ from heatgrid.operators import spatial
 from heatgrid.schema import DEFAULT_RADII, LABEL
 
 
+# Stored readings that one batch takes; a batch takes one file at least.
+BATCH_BYTES = 256 << 20
+
+
 def reading_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
-                   files_per_batch: int = 1) -> DataFrame:
-    """Arriving readings: Parquet files in ``source_dir`` (optionally only names matching ``glob``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                   batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Arriving readings: Parquet files in ``source_dir`` (optionally only names matching ``glob``).
+
+    Batches are cut by size, so readings in many small files don't pay the fixed cost of a batch for every file.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source_dir)

@@ -148,3 +148,15 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
     streamed = runners.stream_class_distribution(spark, str(tmp_path)).collect()
     single = runners.stream_class_distribution(spark, os.path.join(data_root, "sf0.001")).collect()
     assert sorted(map(str, streamed)) == sorted(map(str, single)) and streamed
+
+
+def test_many_small_files_share_a_batch(spark, data_root, tmp_path):
+    points, _, _ = _layers(spark, data_root)
+    source, sizes = str(tmp_path / "source"), []
+    points.repartition(6).write.parquet(source)
+    for name, limit in (("whole", {}), ("single", {"batch_bytes": 1})):
+        stream = point_stream.reading_stream(spark, source, points.schema, **limit).writeStream.foreachBatch(
+            lambda batch, number: sizes.append(batch.count())).trigger(availableNow=True)
+        stream.option("checkpointLocation", str(tmp_path / name)).start().awaitTermination()
+        assert len(sizes) == (1 if name == "whole" else 6) and sum(sizes) == points.count()
+        sizes.clear()
