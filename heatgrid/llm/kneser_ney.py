@@ -27,38 +27,29 @@ from pyspark.sql import functions as F
 
 from heatgrid.llm.files import mapped_array, write_file
 from heatgrid.llm.tables import read_corpus
-from heatgrid.session import output_dir
+from heatgrid.session import output_dir, stored
 
 ORDER = 3
 SHARD_TOKENS = 2_000_000
+# Words repeat more than runs do, so a shard of them takes more text.
+WORD_SHARD_TOKENS = 8_000_000
 BLOCK_TOKENS = 500_000
 # Distinct runs of words that a task holds before it sends them on.
 TASK_GRAMS = 1_500_000
-CACHED_WORDS = 300_000
 # Per word or run of words: its count (for all but the longest runs, the number of words seen before it), then the
 # summed counts of the runs that add a word to it, and how many of these have count 1, 2 and more.
 STATS = 5
 
 
-class WordHashes(dict):
-    """Hashes of words, kept until there are too many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
 END = xxhash.xxh64_intdigest(b"")
 
 
 def token_blocks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Token hashes of whole texts and the number of tokens per text, about ``BLOCK_TOKENS`` at a time."""
-    hashes, block, sizes, total = WordHashes(), [], [], 0
+    block, sizes, total = [], [], 0
     for text in texts:
         words = (text or "").encode().lower().split()
-        block.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+        block.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
         block.append(np.array([END], dtype=np.uint64))
         sizes.append(len(words) + 1)
         total += len(words) + 1
@@ -69,6 +60,30 @@ def token_blocks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(block), np.array(sizes)
 
 
+def places(keys: np.ndarray, exact: bool = True) -> np.ndarray:
+    """Places of 64-bit numbers in ascending order; if not ``exact``, numbers equal in their upper bits may stay mixed.
+
+    The upper bits are sorted together with the place, which takes a third of the time of ``argsort``.
+    """
+    low = np.uint64((1 << max(1, len(keys) - 1).bit_length()) - 1)
+    order = (np.sort((keys & ~low) | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    if exact:
+        found = keys[order]
+        if (found[1:] < found[:-1]).any():
+            order = order[np.argsort(found, kind="stable")]
+    return order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct 64-bit numbers, a place of each, and for every number its place among them."""
+    order = places(keys)
+    found = keys[order]
+    new = np.concatenate([[True], found[1:] != found[:-1]])[:len(found)]
+    back = np.empty(len(keys), np.int64)
+    back[order] = np.cumsum(new) - 1
+    return found[new], order[new], back
+
+
 def merged(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys with the sums of their values."""
     key, value = np.concatenate(keys), np.concatenate(values)
@@ -121,14 +136,14 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
 def combined(grams: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs of words in the order of their hashes, and a row with the sum of each column."""
     keys = gram_hashes(grams)
-    order = np.argsort(keys)
+    order = places(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
     del keys
     rows = np.zeros((len(first), len(columns)), dtype=np.int64)
     for i, column in enumerate(columns if len(first) else ()):
         rows[:, i] = np.add.reduceat(column[order], first, dtype=np.int64)
-    return grams[order[first]], rows
+    return np.take(grams, order[first], axis=0), rows
 
 
 def pack(table: np.ndarray) -> bytes:
@@ -154,8 +169,17 @@ def gram_parts(shards: np.ndarray, grams: np.ndarray, rows: np.ndarray) -> pd.Da
     """One row per shard with its runs of words and their rows, sorted so that they compress well."""
     home = max(0, grams.shape[1] - 2)
     other = 0 if home else grams.shape[1] - 1
-    order = np.lexsort(((grams[:, home].astype(np.uint64) << np.uint64(32)) | grams[:, other], shards))
-    shards, grams, rows = shards[order], grams[order], rows[order]
+    if not len(grams):
+        return pd.DataFrame({"shard": [], "keys": [], "counts": []}).astype({"shard": int})
+    # Shard, then word, then as much of the other word as fits.
+    key, free = np.zeros(len(grams), np.uint64), 64
+    for column in (shards, grams[:, home], grams[:, other]):
+        free -= int(column.max()).bit_length()
+        column = column.astype(np.uint64)
+        key |= column << np.uint64(free) if free >= 0 else column >> np.uint64(-free)
+        free = max(free, 0)
+    order = places(key, exact=False)
+    shards, grams, rows = shards[order], np.take(grams, order, axis=0), np.take(rows, order, axis=0)
     cuts = np.flatnonzero(np.diff(shards)) + 1
     found = []
     for a, b in zip([0, *cuts], [*cuts, len(shards)]):
@@ -191,7 +215,7 @@ class Vocabulary:
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """Numbers of words given by hash; unknown words get the number ``words``."""
-        known, back = np.unique(hashes, return_inverse=True)
+        known, _, back = distinct(hashes)
         found = np.full(len(known), self.words, dtype=np.int64)
         shards = self.shard(known)
         for s in np.unique(shards):
@@ -204,11 +228,15 @@ class Vocabulary:
 
     def stats(self, numbers: np.ndarray, name: str = "stats", width: int = STATS) -> np.ndarray:
         """Rows of a table of statistics; zeros for unknown words."""
-        rows = np.zeros((len(numbers), width))
-        shards = np.searchsorted(self.starts, numbers, side="right") - 1
-        for s in np.unique(shards[numbers < self.words]):
-            some = (shards == s) & (numbers < self.words)
-            rows[some] = _open(f"{self.path}/{name}-{s}", "<i8").reshape(-1, width)[numbers[some] - self.starts[s]]
+        rows, last = np.zeros((len(numbers), width)), len(self.starts) - 1
+        shards = (np.searchsorted(self.starts, numbers, side="right") - 1).astype(np.min_scalar_type(last))
+        # Gathered by shard once: looking through all numbers for every shard would take longer the more shards there are.
+        order = np.argsort(shards, kind="stable")
+        edges = np.searchsorted(shards[order], np.arange(last + 1))
+        for s in np.flatnonzero(np.diff(edges)):
+            some = order[edges[s]:edges[s + 1]]
+            table = _open(f"{self.path}/{name}-{s}", "<i8").reshape(-1, width)
+            rows[some] = np.take(table, numbers[some] - self.starts[s], axis=0)
         return rows
 
 
@@ -220,7 +248,7 @@ def _open(path: str, dtype: str) -> np.ndarray:
 def count_words(docs: DataFrame, text: str, path: str) -> Vocabulary:
     """Count all words and write their sorted hashes and counts."""
     rough = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
-    bits = max(0, math.ceil(math.log2(max(1, rough / 6 / SHARD_TOKENS))))
+    bits = max(0, math.ceil(math.log2(max(1, rough / 6 / WORD_SHARD_TOKENS))))
     place = Vocabulary(path, [0] * (1 << bits), 0)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -239,8 +267,8 @@ def count_words(docs: DataFrame, text: str, path: str) -> Vocabulary:
         write_file(f"{path}/counts-{shard}", counts.tobytes())
         return pd.DataFrame({"shard": [shard], "n": [len(keys)], "tokens": [int(counts.sum())]})
 
-    written = docs.select(text).mapInPandas(count, PARTS).groupBy("shard").applyInPandas(
-        write, "shard int, n long, tokens long").collect()
+    written = stored(docs.select(text).mapInPandas(count, PARTS).groupBy("shard").applyInPandas(
+        write, "shard int, n long, tokens long"), "language-model-words").collect()
     sizes = [0] * (1 << bits)
     for row in written:
         sizes[row.shard] = row.n
@@ -280,14 +308,15 @@ class Model:
         _, first, codes = np.unique(gram_hashes(rows), return_index=True, return_inverse=True)
         write_file(f"{path}-keys", gram_hashes(grams).tobytes())
         write_file(f"{path}-rows", np.ascontiguousarray(rows[first], dtype="<i8").tobytes())
-        write_file(f"{path}-codes", codes.astype("<u2" if len(first) < 1 << 16 else "<u4").tobytes())
+        write_file(f"{path}-codes", codes.astype(code_type(len(first))).tobytes())
 
     def rows(self, stream: np.ndarray, size: int) -> np.ndarray:
         """Rows of the runs of ``size`` words that end at each place of a stream; zeros for unknown ones."""
         width = 1 if size == self.order else STATS
         grams = sliding_window_view(stream, size)
-        keys, first, back = np.unique(gram_hashes(grams), return_index=True, return_inverse=True)
-        shards, found = self.shard(grams[first]), np.zeros((len(keys), width))
+        keys, first, back = distinct(gram_hashes(grams))
+        # Few bits per shard number make sorting by it cheap.
+        shards, found = self.shard(np.take(grams, first, axis=0)).astype(np.min_scalar_type(self.shards)), np.zeros((len(keys), width))
         order = np.argsort(shards, kind="stable")
         edges = np.searchsorted(shards[order], np.arange(self.shards + 1))
         for s in np.flatnonzero(np.diff(edges)):
@@ -297,9 +326,9 @@ class Model:
                 at = np.minimum(np.searchsorted(table, keys[some]), len(table) - 1)
                 seen = np.flatnonzero(table[at] == keys[some])
                 rows = _open(f"{path}-rows", "<i8").reshape(-1, width)
-                codes = _open(f"{path}-codes", "<u2" if len(rows) < 1 << 16 else "<u4")
+                codes = _open(f"{path}-codes", code_type(len(rows)))
                 found[some[seen]] = rows[codes[at[seen]]]
-        return np.concatenate([np.zeros((size - 1, width)), found[back]])
+        return np.concatenate([np.zeros((size - 1, width)), np.take(found, back, axis=0)])
 
     def token_scores(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count in training and log10 probability of each token of some texts, given those before it."""
@@ -317,6 +346,11 @@ class Model:
         return self.words.stats(stream[at].astype(np.int64), "counts", 1)[:, 0], np.log10(p)
 
 
+def code_type(n: int) -> str:
+    """The smallest type for places in a table of ``n`` rows."""
+    return "<u1" if n <= 1 << 8 else "<u2" if n <= 1 << 16 else "<u4"
+
+
 def cut(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     """Counts less their discounts."""
     return counts - discounts[np.minimum(counts, 3).astype(int)]
@@ -354,9 +388,8 @@ def fit_model(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
             for tokens, sizes in token_blocks(batch[text]):
                 stream, at = model.stream(tokens, sizes)
                 block = sliding_window_view(stream, order)[at - order + 1]
-                block, found = combined(block, [np.ones(len(block), np.int8)])
                 grams.append(block)
-                counts.append(found[:, 0])
+                counts.append(np.ones(len(block), np.int8))
                 if sum(map(len, grams)) > TASK_GRAMS:
                     block, found = combined(np.concatenate(grams), [np.concatenate(counts)])
                     grams, counts = [block], [found[:, 0]]
@@ -385,10 +418,10 @@ def fit_model(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
             grams, rows = read_parts(group, size, 1 if size == order else STATS)
             model.write(shard, grams, rows)
             grams, counts = grams[rows[:, 0] > 0], rows[rows[:, 0] > 0, 0]
+            # First the runs without their last word, then those without their first.
             none, one = np.zeros(len(counts), np.int8), np.ones(len(counts), np.int8)
-            begun = combined(grams[:, :-1], [none, counts, counts == 1, counts == 2, counts > 2])
-            ended = combined(grams[:, 1:], [one, none, none, none, none])
-            shorter, found = combined(np.concatenate([begun[0], ended[0]]), list(np.concatenate([begun[1], ended[1]]).T))
+            shorter, found = combined(np.concatenate([grams[:, :-1], grams[:, 1:]]), [
+                np.concatenate([none, one]), *(np.concatenate([c, none]) for c in (counts, counts == 1, counts == 2, counts > 2))])
             place = model.shard(shorter) if size > 2 else np.searchsorted(
                 words.starts, shorter[:, 0].astype(np.int64), side="right") - 1
             return pd.concat([gram_parts(place, shorter, found), sizes_of(size, counts)])
@@ -405,8 +438,9 @@ def fit_model(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
         return sizes_of(1, table[:, 0])
 
     parts = docs.select(text).mapInPandas(count, PARTS)
+    # Each length is a job of its own, so that what was shuffled for it can go before the next.
     for size in range(order, 1, -1):
-        parts = parts.groupBy("shard").applyInPandas(level(size), PARTS)
+        parts = stored(parts.groupBy("shard").applyInPandas(level(size), PARTS), "language-model-parts")
     sizes = np.zeros((order + 1, 5))
     for row in parts.groupBy("shard").applyInPandas(gather, PARTS).collect():
         sizes[-row.shard] += np.frombuffer(row.counts, "<i8")

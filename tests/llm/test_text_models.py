@@ -158,3 +158,12 @@ def test_quality_learns_from_words(documents):
     model = quality.fit_evidence(docs.filter("doc_id < 300"))
     unseen = quality.with_quality(docs.filter("doc_id >= 300"), model).collect()
     assert all((r.quality_score >= quality.THRESHOLD) == (r.quality == 1) for r in unseen)
+
+
+def test_numbers_equal_in_their_upper_bits_are_sorted_whole():
+    random = np.random.default_rng(6)
+    keys = np.uint64(5 << 60) + random.integers(0, 500, 5000).astype(np.uint64)
+    assert (keys[kneser_ney.places(keys)] == np.sort(keys)).all()
+    found, first, back = kneser_ney.distinct(keys)
+    assert (found == np.unique(keys)).all() and (keys[first] == found).all() and (found[back] == keys).all()
+    assert not any(len(part) for part in kneser_ney.distinct(keys[:0]))

@@ -1,8 +1,10 @@
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from heatgrid.session import ensure_checkpoint_dir
+from heatgrid.session import SHUFFLE_CLEANUP, ensure_checkpoint_dir, stored
 
 
 def test_cluster_needs_a_shared_folder():
@@ -10,3 +12,15 @@ def test_cluster_needs_a_shared_folder():
     session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: default))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         ensure_checkpoint_dir(session)
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    conf = spark.conf.get(SHUFFLE_CLEANUP, None)
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = lambda: {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+    before = files()
+    assert len(stored(spark.range(1000).repartition(5, "id"), "numbers").collect()) == 1000
+    deadline = time.time() + 20
+    while files() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not files() - before and spark.conf.get(SHUFFLE_CLEANUP, None) == conf
