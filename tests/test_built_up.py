@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import box, lonlat, polygon
+from shapes import box, lonlat, polygon
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T

@@ -1,7 +1,7 @@
 import math
 import random
 
-from conftest import box, line, lonlat, polygon
+from shapes import box, line, lonlat, polygon
 
 from heatgrid.operators.nearest import proximity_features
 

@@ -3,7 +3,7 @@
 import math
 import random
 
-from conftest import box, lonlat, polygon
+from shapes import box, lonlat, polygon
 from pyspark.sql import functions as F
 
 from heatgrid.operators import cell_tree, curve, spatial

@@ -160,3 +160,24 @@ def test_many_small_files_share_a_batch(spark, data_root, tmp_path):
         stream.option("checkpointLocation", str(tmp_path / name)).start().awaitTermination()
         assert len(sizes) == (1 if name == "whole" else 6) and sum(sizes) == points.count()
         sizes.clear()
+
+
+def _in_small_files(spark, data_root, folder):
+    """The smallest layers, with the readings in six files."""
+    for name in ("heat_points", "footprints", "road_edges"):
+        table = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+        table.repartition(6 if name == "heat_points" else 1).write.parquet(f"{folder}/{name}.parquet")
+
+
+def _batches(monkeypatch, tmp_path):
+    """Let the jobs write below a known folder; the function returned counts the batches they committed."""
+    monkeypatch.setattr(runners, "output_dir", lambda spark, job: str(tmp_path / job))
+    return lambda job: len([f for f in os.listdir(tmp_path / job / "checkpoint" / "commits") if f.isdigit()])
+
+
+def test_small_files_are_merged_into_the_table_at_once(spark, data_root, tmp_path, monkeypatch):
+    _in_small_files(spark, data_root, str(tmp_path))
+    batches = _batches(monkeypatch, tmp_path)
+    merged = runners.upsert_point_features(spark, str(tmp_path))
+    assert batches("upsert_point_features") == 1
+    assert merged.count() == spark.read.parquet(str(tmp_path / "heat_points.parquet")).count()
