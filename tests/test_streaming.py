@@ -181,3 +181,11 @@ def test_small_files_are_merged_into_the_table_at_once(spark, data_root, tmp_pat
     merged = runners.upsert_point_features(spark, str(tmp_path))
     assert batches("upsert_point_features") == 1
     assert merged.count() == spark.read.parquet(str(tmp_path / "heat_points.parquet")).count()
+
+
+def test_small_files_are_counted_at_once(spark, data_root, tmp_path, monkeypatch):
+    _in_small_files(spark, data_root, str(tmp_path))
+    batches = _batches(monkeypatch, tmp_path)
+    counted = runners.stream_class_distribution(spark, str(tmp_path)).collect()
+    assert batches("stream_class_distribution") == 1
+    assert sorted(counted) == sorted(stats.class_distribution(spark.read.parquet(str(tmp_path / "heat_points.parquet"))).collect())
