@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatgrid.functions import geometry as G
@@ -28,6 +28,12 @@ BOX = ("xmin", "xmax", "ymin", "ymax")
 SURELY_INSIDE = math.cos(math.pi / 64) * (1 - 1e-9)
 
 
+def box_distances(x: Column, y: Column, xmin: Column, xmax: Column, ymin: Column, ymax: Column) -> tuple[Column, Column]:
+    """Distances from (x, y) to the nearest and the farthest place of a box."""
+    return (F.hypot(F.greatest(xmin - x, x - xmax, F.lit(0.0)), F.greatest(ymin - y, y - ymax, F.lit(0.0))),
+            F.hypot(F.greatest(F.abs(xmin - x), F.abs(xmax - x)), F.greatest(F.abs(ymin - y), F.abs(ymax - y))))
+
+
 def _gathered(shapes: DataFrame, keys: list[str]) -> DataFrame:
     """One node per ``keys``: sums, box and the array of the nodes below, from rows with a ``node``."""
     node = {c: F.col(f"node.{c}") for c in ("n", "area", *BOX)}
@@ -69,9 +75,8 @@ def sums_in_buffers(pairs: DataFrame, radii: list[int], place: list[str]) -> Dat
         c for r in radii for c in (F.lit(True).alias(f"open_{r}"), F.lit(0).cast("long").alias(f"n_{r}"), zero.alias(f"a_{r}"))])
     for level in ("large", "small", "footprint"):
         n, area, xmin, xmax, ymin, ymax = (F.col(f"node.{c}") for c in ("n", "area", *BOX))
-        rows = rows.withColumns({
-            "_far": F.hypot(F.greatest(F.abs(xmin - x), F.abs(xmax - x)), F.greatest(F.abs(ymin - y), F.abs(ymax - y))),
-            "_near": F.hypot(F.greatest(xmin - x, x - xmax, zero), F.greatest(ymin - y, y - ymax, zero))})
+        near, far = box_distances(x, y, xmin, xmax, ymin, ymax)
+        rows = rows.withColumns({"_far": far, "_near": near})
         inside = {r: F.col(f"open_{r}") & (F.col("_far") <= r * SURELY_INSIDE) for r in radii}
         crossed = {r: F.col(f"open_{r}") & (F.col("_far") > r * SURELY_INSIDE) & (F.col("_near") <= r) for r in radii}
         any_crossed = F.greatest(*crossed.values(), F.lit(False))

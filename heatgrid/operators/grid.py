@@ -31,6 +31,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatgrid.session import stored
+
 CELL_COLS = ["cx", "cy"]
 SALT_COLS = ["salt_shape", "salt_probe"]
 JOIN_COLS = CELL_COLS + SALT_COLS
@@ -102,7 +104,8 @@ def salt_hot_cells(
     per_task = F.lit(int(spec.rows_per_task))
     shape_load = shapes.groupBy(*CELL_COLS).agg(F.count(F.lit(1)).alias("n_shape"))
     probe_load = probes.groupBy(*CELL_COLS).agg(F.count(F.lit(1)).alias("n_probe"))
-    loads = shape_load.join(probe_load, CELL_COLS, "inner")
+    # One row per cell; read twice below.
+    loads = stored(shape_load.join(probe_load, CELL_COLS, "inner"), "cell-loads")
     # Tasks that the cell's pairs are worth, dealt to both sides in proportion to their rows.
     tasks = F.ceil(F.col("n_shape") * F.col("n_probe") / F.lit(HOT_CELL_TASKS * spec.pairs_per_task))
     is_hot = (F.col("n_shape") > per_task) | (F.col("n_probe") > per_task) | (tasks > 1)

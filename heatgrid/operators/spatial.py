@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatgrid.functions import geometry as G
-from heatgrid.operators.cell_tree import build_tree, sums_in_buffers
+from heatgrid.operators.cell_tree import BOX, SURELY_INSIDE, box_distances, build_tree, sums_in_buffers
 from heatgrid.operators.curve import CURVE, near_cells, write_along_curve
 from heatgrid.operators.grid import (
     JOIN_COLS,
@@ -151,6 +151,7 @@ def _within_pairs(
     spec: GridSpec,
     dedupe: bool,
     attributes: Sequence[str] = (),
+    radii: Sequence[int] = (),
 ) -> DataFrame:
     """Pairs (probe, footprint) with the footprint wholly inside the probe's largest buffer.
 
@@ -158,7 +159,9 @@ def _within_pairs(
     the cell of its first vertex (a contained footprint has that vertex inside
     the buffer) and each probe by the up to 3x3 cells its buffer box covers.
     With ``dedupe`` footprints with equal geometry and ``attributes`` are one
-    row with ``mult`` copies instead of a ``building_id``.
+    row with ``mult`` copies instead of a ``building_id``. With ``radii``
+    ``reach_m`` only tells which of these buffers hold the footprint: the vertices
+    are looked at where a buffer's edge crosses the footprint's box.
     """
     R = float(max_radius)
     probes = probe_cells(probes, probe_key, R, spec.cell_size)
@@ -177,7 +180,14 @@ def _within_pairs(
         & (F.col("ymin") >= F.col("ly") - R)
         & (F.col("ymax") <= F.col("ly") + R)
     )
-    pairs = pairs.withColumn("reach_m", G.max_reach(F.col("verts"), F.col("lx"), F.col("ly")))
+    reach = G.max_reach(F.col("verts"), F.col("lx"), F.col("ly"))
+    if radii:
+        near, far = box_distances(F.col("lx"), F.col("ly"), *map(F.col, BOX))
+        pairs = pairs.withColumns({"_near": near, "_far": far})
+        near, far = F.col("_near"), F.col("_far")
+        crossed = F.greatest(*[(far > r * SURELY_INSIDE) & (near <= r) for r in radii], F.lit(False))
+        reach = F.when(crossed, reach).otherwise(far)
+    pairs = pairs.withColumn("reach_m", reach).drop("_near", "_far")
     return pairs.where(F.col("reach_m") <= R).drop(*JOIN_COLS, "verts", "xmin", "xmax", "ymin", "ymax")
 
 
@@ -200,7 +210,7 @@ def building_location_features(
         return sums_in_buffers(trees.join(probes, JOIN_COLS), radii, LOC)
     spec = spec or default_grid(max(radii))
     footprints = footprints.select("building_id", "geometry")
-    pairs = _within_pairs(point_locations(points), LOC, footprints, max(radii), spec, dedupe=True)
+    pairs = _within_pairs(point_locations(points), LOC, footprints, max(radii), spec, dedupe=True, radii=radii)
     aggs = []
     for r in radii:
         inside = F.col("reach_m") <= F.lit(float(r))
@@ -223,7 +233,7 @@ def height_location_features(points: DataFrame, footprints: DataFrame, radii=(50
     h = F.col(height)
     known = footprints.where(G.is_finite(h) & (h > 0)).select("building_id", "geometry", h.alias("height"))
     pairs = _within_pairs(point_locations(points), LOC, known, max(radii), spec or default_grid(max(radii)),
-                          dedupe=True, attributes=["height"])
+                          dedupe=True, attributes=["height"], radii=radii)
     aggs = []
     for r in radii:
         total = lambda value: F.sum(F.when(F.col("reach_m") <= float(r), value))
@@ -365,13 +375,15 @@ def _intersect_pairs(
     dist, ra, rb = F.col("dist"), F.col("reach_a"), F.col("reach_b")
     for r in clip_radii:
         cand = G.with_clip(cand, "rax", "ray", "rdx", "rdy", r, f"c{r}", G.needs_length_clip(dist, ra, rb, r))
-    aggs = [F.first("mult").alias("mult"), F.first("road_len_m").alias("road_len_m")]
-    for r in radii:
-        aggs.append(F.max(G.segment_meets(a_x, a_y, d_x, d_y, dist, ra, rb, r)).alias(f"meets_{r}"))
+    found = {f"meets_{r}": G.segment_meets(a_x, a_y, d_x, d_y, dist, ra, rb, r) for r in radii}
     for r in clip_radii:
         lo, hi, ok = F.col(f"c{r}_lo"), F.col(f"c{r}_hi"), F.col(f"c{r}_ok")
-        clipped = G.segment_clipped_length(F.col("seg_len"), dist, ra, rb, lo, hi, ok, r)
-        aggs.append(F.sum(clipped).alias(f"clip_{r}"))
+        found[f"clip_{r}"] = G.segment_clipped_length(F.col("seg_len"), dist, ra, rb, lo, hi, ok, r)
+    # Worked out before the grouping: its own code stays short enough to be compiled.
+    cand = cand.select(*dict.fromkeys([*probe_key, "rkey", "salt_shape", "mult", "road_len_m"]),
+                       *[value.alias(c) for c, value in found.items()])
+    aggs = [F.first(c).alias(c) for c in ("mult", "road_len_m")]
+    aggs += [(F.max if c.startswith("meets") else F.sum)(c).alias(c) for c in found]
     # Copies of a road may have different salts; each salt holds its own number of them.
     out = cand.groupBy(*probe_key, "rkey", "salt_shape").agg(*aggs).drop("salt_shape")
     return out.where(F.col(f"meets_{int(R)}"))

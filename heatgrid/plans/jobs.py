@@ -35,18 +35,15 @@ from heatgrid.schema import (
     feature_names,
     layer_crs,
 )
-from heatgrid.session import ensure_checkpoint_dir, output_dir
+from heatgrid.session import ensure_checkpoint_dir, stored
 from heatgrid.sources import layers
 from heatgrid.streaming import point_stream
 
 
 def _checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to a fresh folder below the shared checkpoint folder and read it back."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    path = output_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    ensure_checkpoint_dir(df.sparkSession)
+    return stored(df, name)
 
 
 def density_by_class(points: DataFrame, footprints: DataFrame, out_dir: str | None = None,
@@ -292,10 +289,13 @@ def score_elsewhere(points: DataFrame, footprints: DataFrame, roads_df: DataFram
 
     ``places`` have Longitude and Latitude; any labels of theirs are not used.
     """
-    fitted = fit_all_labelled(_checkpoint(feat.feature_table(points, footprints, roads_df)))
-    table = feat.feature_table(places.select(*keep), footprints, roads_df)
+    # Stored, as each job of the joins reads them; one feature table for both reads the layers once.
+    known = points.where(F.col(LABEL).isin(*HEAT_CLASSES)).select("Longitude", "Latitude", LABEL, F.lit(True).alias("_known"))
+    both = known.unionByName(places.select(*keep, F.lit(False).alias("_known")), allowMissingColumns=True)
+    table = _checkpoint(feat.feature_table(_checkpoint(both, "places"), footprints, roads_df))
+    fitted = fit_all_labelled(table.where("_known"))
     probs = [f"p_{c.lower()}" for c in fitted.labels]
-    return _checkpoint(fitted.predict(table, keep=keep).select(*keep, *probs, "pred_class"))
+    return _checkpoint(fitted.predict(table.where("NOT _known"), keep=keep).select(*keep, *probs, "pred_class"))
 
 
 def built_up_cells(footprints: DataFrame, size: float = 100.0) -> DataFrame:

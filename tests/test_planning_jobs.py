@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from heatgrid.operators import cross_validation, model
 from heatgrid.operators.desealing import desealing_gain
 from heatgrid.operators.features import feature_table
+from heatgrid.plans import jobs
 from heatgrid.plans.jobs import fit_all_labelled
 from heatgrid.session import stored
 
@@ -68,3 +69,15 @@ def test_desealing_equals_features_without_the_street(spark, data_root):
         without = feature_table(points, footprints, rest)
         assert found[a, b].points > 0
         assert found[a, b].high_drop == pytest.approx(total(table) - total(without), abs=1e-6)
+
+
+def test_places_and_survey_points_share_a_feature_table(spark, data_root, monkeypatch):
+    points, footprints, roads = (spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+                                 for name in ("heat_points", "footprints", "road_edges"))
+    expected = {r.point_id: r.p_high for r in jobs.score_new_points(points, footprints, roads).collect()}
+    tables = []
+    monkeypatch.setattr(jobs.feat, "feature_table", lambda *layers: tables.append(layers) or feature_table(*layers))
+    places = points.select("point_id", "Longitude", "Latitude")
+    found = jobs.score_elsewhere(points, footprints, roads, places, places.columns).collect()
+    assert len(tables) == 1
+    assert {r.point_id: r.p_high for r in found} == pytest.approx(expected, abs=1e-6)

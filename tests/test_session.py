@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from heatgrid.session import SHUFFLE_CLEANUP, ensure_checkpoint_dir, stored
+from heatgrid.session import SHUFFLE_CLEANUP, ensure_checkpoint_dir, stored, writing
 
 
 def test_cluster_needs_a_shared_folder():
@@ -24,3 +24,11 @@ def test_stored_rows_leave_no_shuffle_files(spark):
     while files() - before and time.time() < deadline:
         time.sleep(0.1)
     assert not files() - before and spark.conf.get(SHUFFLE_CLEANUP, None) == conf
+
+
+def test_rows_are_written_with_methods_that_the_jvm_compiles(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with writing(spark):
+        assert int(spark.conf.get(name)) <= 8000
+    assert spark.conf.get(name) == before
