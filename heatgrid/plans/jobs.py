@@ -35,7 +35,7 @@ from heatgrid.schema import (
     feature_names,
     layer_crs,
 )
-from heatgrid.session import ensure_checkpoint_dir, stored
+from heatgrid.session import SHORT_METHODS, ensure_checkpoint_dir, settings, stored
 from heatgrid.sources import layers
 from heatgrid.streaming import point_stream
 
@@ -43,7 +43,8 @@ from heatgrid.streaming import point_stream
 def _checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to a fresh folder below the shared checkpoint folder and read it back."""
     ensure_checkpoint_dir(df.sparkSession)
-    return stored(df, name)
+    with settings(df.sparkSession, SHORT_METHODS):
+        return stored(df, name)
 
 
 def density_by_class(points: DataFrame, footprints: DataFrame, out_dir: str | None = None,

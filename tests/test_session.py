@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from heatgrid.session import SHUFFLE_CLEANUP, ensure_checkpoint_dir, stored, writing
+from heatgrid.session import SHORT_METHODS, SHUFFLE_CLEANUP, ensure_checkpoint_dir, settings, stored
 
 
 def test_cluster_needs_a_shared_folder():
@@ -26,9 +26,9 @@ def test_stored_rows_leave_no_shuffle_files(spark):
     assert not files() - before and spark.conf.get(SHUFFLE_CLEANUP, None) == conf
 
 
-def test_rows_are_written_with_methods_that_the_jvm_compiles(spark):
+def test_settings_hold_for_the_jobs_inside(spark):
     name = "spark.sql.codegen.hugeMethodLimit"
     before = spark.conf.get(name)
-    with writing(spark):
+    with settings(spark, SHORT_METHODS):
         assert int(spark.conf.get(name)) <= 8000
     assert spark.conf.get(name) == before
