@@ -95,11 +95,11 @@ def _polygon_parts(df: DataFrame, geom: str, crs: str) -> DataFrame:
     g = G.project_polygon(F.col(geom)) if crs == CRS_LONLAT else F.col(geom)
     df = df.withColumns({"_g": g})
     df = df.withColumns({"verts": G.flat_vertices(F.col("_g"), 3), "bldg_area_m2": G.polygon_area(F.col("_g"))})
-    xs = F.transform("verts", lambda v: v["x"])
-    ys = F.transform("verts", lambda v: v["y"])
-    return df.withColumns({
-        "xmin": F.array_min(xs), "xmax": F.array_max(xs), "ymin": F.array_min(ys), "ymax": F.array_max(ys),
-    }).drop("_g")
+    xs, ys = F.col("verts.x"), F.col("verts.y")
+    box = F.struct(F.array_min(xs).alias("xmin"), F.array_max(xs).alias("xmax"),
+                   F.array_min(ys).alias("ymin"), F.array_max(ys).alias("ymax"))
+    # A filter on generated columns stays above them; on others it would project every shape again for each side of the box.
+    return df.select("*", F.inline(F.array(box))).drop("_g")
 
 
 def _has_vertices(geom: Column, depth: int) -> Column:
