@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
-from heatgrid.operators.built_up import area_in_buffer, built_up_share, merged_strips
+from heatgrid.operators.built_up import area_in_buffer, areas_in_buffers, built_up_share, merged_strips, merged_tiles
 from heatgrid.schema import POLYGON
 
 SIDE = 100.0
@@ -64,6 +64,15 @@ def test_strips_match_a_scan(parts):
     assert area_in_buffer(strips, 50, 50, 1000) == pytest.approx(area, abs=1e-6)
 
 
+def test_tiles_and_places_together_match_each_by_itself():
+    tiles = [edges_of([[box(10 * i, 5, 10 * i + 30, 60)], [box(0, 40, 50, 90), box(10, 50, 20, 60)]]) for i in range(4)]
+    tile, strips = merged_tiles(np.repeat(np.arange(4), [len(t) for t in tiles]), np.concatenate(tiles), SIDE)
+    place, x, y = np.array([0, 0, 1, 3]), np.array([50.0, -30.0, 20.0, 150.0]), np.array([50.0, 10.0, 140.0, 0.0])
+    for radius in (50, 100, 200):
+        alone = [area_in_buffer(merged_strips(tiles[t], SIDE), a, b, radius) for t, a, b in zip(place, x, y)]
+        assert areas_in_buffers(strips, tile, place, x, y, radius) == pytest.approx(alone, abs=1e-9)
+
+
 def at(*parts):
     return polygon(*[[[(x + CENTRE, y + CENTRE) for x, y in r] for r in part] for part in parts])
 
