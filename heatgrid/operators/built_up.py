@@ -316,7 +316,8 @@ def _merged(shapes: pa.Array, cx: pa.Array, cy: pa.Array, corner: pa.Array) -> p
     edges = edges.copy()
     # Parts of different shapes get different numbers.
     edges[:, 0] += shape * (edges[:, 0].max(initial=0.0) + 1)
-    west, south = (c.to_numpy(zero_copy_only=False)[tile] * TILE * corner.to_numpy(zero_copy_only=False)[tile] for c in (cx, cy))
+    shift = corner.to_numpy(zero_copy_only=False)[tile] * TILE
+    west, south = (c.to_numpy(zero_copy_only=False)[tile] * shift for c in (cx, cy))
     edges[:, 2:] -= np.column_stack([west, south, west, south])
     found = [(tile[:0], edges[:0])]
     for begin in range(0, len(shapes), MERGED_TILES):
