@@ -107,6 +107,18 @@ def max_reach(vertices: Column, cx: Column, cy: Column) -> Column:
     )
 
 
+def farthest_vertex(vertices: Column, cx: Column, cy: Column, few: int = 12) -> Column:
+    """Distance from (cx, cy) to the farthest of a flat vertex array.
+
+    The first ``few`` vertices, all that most footprints have, are compared in
+    compiled code; only a longer array needs the much slower loop.
+    """
+    square = lambda v: (v["x"] - cx) * (v["x"] - cx) + (v["y"] - cy) * (v["y"] - cy)
+    rest = F.aggregate(vertices, _lit(0.0), lambda acc, v: F.greatest(acc, square(v)))
+    return F.sqrt(F.greatest(_lit(0.0), *[square(F.get(vertices, F.lit(i))) for i in range(few)],
+                             F.when(F.size(vertices) > few, rest)))
+
+
 def flat_vertices(geom: Column, depth: int) -> Column:
     """All vertices of a geometry as one array (depth 2 for lines, 3 for polygons)."""
     out = geom

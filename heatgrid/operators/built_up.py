@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from heatgrid.functions import geometry as G
 from heatgrid.operators.features import join_positions
 from heatgrid.operators.grid import JOIN_COLS, GridSpec, cell_of, cells_of_box, salt_hot_cells
+from heatgrid.operators.shape_arrays import spread
 from heatgrid.operators.spatial import LOC, point_locations
 from heatgrid.schema import CRS_LONLAT, DEFAULT_RADII, layer_crs
 from heatgrid.session import stored
@@ -45,12 +46,6 @@ BLOCK = 100_000
 CACHED = 20_000
 
 
-def _spread(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers ``first[i]``, ``first[i] + 1``, ... for each i, ``size[i]`` of them, behind the i of each."""
-    row = np.repeat(np.arange(len(size)), size)
-    return row, np.arange(len(row)) + np.repeat(first - (np.cumsum(size) - size), size)
-
-
 def _blocks(sizes: np.ndarray, limit: int = BLOCK) -> Iterator[tuple[int, int]]:
     """Ranges of neighbours whose sizes add up to about ``limit`` at most."""
     ends = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, append=-1)) + 1
@@ -65,7 +60,7 @@ def _crossings(tile: np.ndarray, left: np.ndarray, right: np.ndarray, edges: np.
     count = np.maximum(np.searchsorted(key, end, "left") - after, 0)
     tiles, places = [], []
     for begin, stop in _blocks(count):
-        i, j = _spread(after[begin:stop], count[begin:stop])
+        i, j = spread(after[begin:stop], count[begin:stop])
         i += begin
         meet = (low[i] <= high[j]) & (low[j] <= high[i])
         i, j = i[meet], j[meet]
@@ -138,7 +133,7 @@ def merged_tiles(tile: np.ndarray, edges: np.ndarray, side: float = TILE) -> tup
     for begin, stop in _blocks(across):
         some = np.flatnonzero((first < stop) & (last > begin))
         start = np.maximum(first[some], begin)
-        edge, slab = _spread(start, np.minimum(last[some], stop) - start)
+        edge, slab = spread(start, np.minimum(last[some], stop) - start)
         edge = some[edge]
         height = np.clip(edges[edge, 3] + slope[edge] * (middle[slab] - edges[edge, 2]), -1.0, side + 1)
         order = np.argsort((slab - begin) * pitch + height)
@@ -269,7 +264,7 @@ def areas_in_buffers(strips: np.ndarray, tile: np.ndarray, place: np.ndarray, x:
     # A few at a time, which stay in the processor's cache.
     for begin, stop in _blocks(count[place[crossed]], CACHED):
         some = crossed[begin:stop]
-        row, edge = _spread(first[place[some]], count[place[some]])
+        row, edge = spread(first[place[some]], count[place[some]])
         cx, cy = x[some][row], y[some][row]
         ends = [(v[edge] - c) / radius for v, c in ((x0, cx), (y0, cy), (x1, cx), (y1, cy))]
         area[some] = np.bincount(row, _areas_below(*ends) * sign[edge], len(some)) * radius ** 2

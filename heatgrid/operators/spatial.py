@@ -36,9 +36,12 @@ from heatgrid.operators.grid import (
     default_grid,
     salt_hot_cells,
 )
+from heatgrid.operators.shape_arrays import segments_in_cells, sums_within, with_outlines
 from heatgrid.schema import CRS_LONLAT, layer_crs
+from heatgrid.session import stored
 
 LOC = ["lx", "ly"]  # projected position of a survey point
+PLACES = 500  # positions that are compared with a footprint at a time
 
 
 @dataclass(frozen=True)
@@ -143,6 +146,24 @@ def probe_cells(probes: DataFrame, probe_key: list[str], radius: float, size: fl
         *probe_key, *[c for c in LOC if c not in probe_key], F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
 
 
+def _salted_outlines(probes: DataFrame, probe_key: list[str], footprints: DataFrame, max_radius: float, spec: GridSpec,
+                     packed: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Projected footprints and the probes around them, both with ``JOIN_COLS``.
+
+    Each footprint is keyed by the cell of its first vertex (a contained
+    footprint has that vertex inside the buffer) and each probe by the up to
+    3x3 cells its buffer box covers. Footprints too wide for any buffer are left out.
+    """
+    R = float(max_radius)
+    shapes = with_outlines(footprints.where(_has_vertices(F.col("geometry"), 3)), layer_crs(footprints, "footprint"), packed)
+    shapes = shapes.where((F.col("xmax") - F.col("xmin") <= 2 * R) & (F.col("ymax") - F.col("ymin") <= 2 * R))
+    shapes = shapes.withColumns({c: cell_of(F.col(v), spec.cell_size) for c, v in (("cx", "x0"), ("cy", "y0"))}).drop("x0", "y0")
+    # Stored, as cells are counted before the join.
+    shapes = stored(shapes.where(F.col("cx").isNotNull() & F.col("cy").isNotNull()), "footprint-outlines")
+    probes = probe_cells(probes, probe_key, R, spec.cell_size)
+    return salt_hot_cells(shapes, probes, ["building_id"], probe_key, spec)
+
+
 def _within_pairs(
     probes: DataFrame,
     probe_key: list[str],
@@ -155,25 +176,20 @@ def _within_pairs(
 ) -> DataFrame:
     """Pairs (probe, footprint) with the footprint wholly inside the probe's largest buffer.
 
-    ``probes`` carries ``lx, ly`` and ``probe_key``. Each footprint is keyed by
-    the cell of its first vertex (a contained footprint has that vertex inside
-    the buffer) and each probe by the up to 3x3 cells its buffer box covers.
+    ``probes`` carries ``lx, ly`` and ``probe_key``.
     With ``dedupe`` footprints with equal geometry and ``attributes`` are one
     row with ``mult`` copies instead of a ``building_id``. With ``radii``
     ``reach_m`` only tells which of these buffers hold the footprint: the vertices
     are looked at where a buffer's edge crosses the footprint's box.
     """
     R = float(max_radius)
-    probes = probe_cells(probes, probe_key, R, spec.cell_size)
-    crs = layer_crs(footprints, "footprint")
-    shapes = _footprint_cells(footprints, spec.cell_size, crs)
-    shapes_s, probes_s = salt_hot_cells(shapes, probes, ["building_id"], probe_key, spec)
+    shapes_s, probes_s = _salted_outlines(probes, probe_key, footprints, R, spec)
     # Collapsing copies after the salted repartition reuses its partitioning: no extra shuffle.
     if dedupe:
-        shapes_s = shapes_s.groupBy(*JOIN_COLS, "geometry", *attributes).agg(F.count(F.lit(1)).alias("mult"))
-    else:
-        shapes_s = shapes_s.select(*JOIN_COLS, "building_id", "geometry", *attributes)
-    shapes_s = _shape_bounds(shapes_s, R, crs)
+        # Two hashes, of 96 bits together, stand for the outline.
+        same = [F.xxhash64("verts", "bldg_area_m2").alias("_h"), F.hash("verts").alias("_g")]
+        shapes_s = shapes_s.groupBy(*JOIN_COLS, *same, *attributes).agg(
+            F.count(F.lit(1)).alias("mult"), *[F.first(c).alias(c) for c in ("verts", "bldg_area_m2", *BOX)]).drop("_h", "_g")
     pairs = shapes_s.join(probes_s, JOIN_COLS).where(
         (F.col("xmin") >= F.col("lx") - R)
         & (F.col("xmax") <= F.col("lx") + R)
@@ -186,8 +202,12 @@ def _within_pairs(
         pairs = pairs.withColumns({"_near": near, "_far": far})
         near, far = F.col("_near"), F.col("_far")
         crossed = F.greatest(*[(far > r * SURELY_INSIDE) & (near <= r) for r in radii], F.lit(False))
-        reach = F.when(crossed, reach).otherwise(far)
-    pairs = pairs.withColumn("reach_m", reach).drop("_near", "_far")
+        # The farthest vertex decides, unless it lies between the 64-gon and the circle around it.
+        pairs = pairs.withColumn("_far", F.when(crossed, G.farthest_vertex(F.col("verts"), F.col("lx"), F.col("ly"))).otherwise(far))
+        close = F.greatest(*[far.between(r * SURELY_INSIDE, r * (1 + 1e-9)) for r in radii], F.lit(False))
+        reach = F.when(close, reach).otherwise(far)
+    # A filter on generated columns stays above them; on others it would work the reach out a second time.
+    pairs = pairs.select("*", F.inline(F.array(F.struct(reach.alias("reach_m"))))).drop("_near", "_far")
     return pairs.where(F.col("reach_m") <= R).drop(*JOIN_COLS, "verts", "xmin", "xmax", "ymin", "ymax")
 
 
@@ -210,17 +230,15 @@ def building_location_features(
         return sums_in_buffers(trees.join(probes, JOIN_COLS), radii, LOC)
     spec = spec or default_grid(max(radii))
     footprints = footprints.select("building_id", "geometry")
-    pairs = _within_pairs(point_locations(points), LOC, footprints, max(radii), spec, dedupe=True, radii=radii)
-    aggs = []
-    for r in radii:
-        inside = F.col("reach_m") <= F.lit(float(r))
-        aggs.append(F.sum(F.when(inside, F.col("mult")).otherwise(0)).cast("long").alias(f"bldg_count_{r}m"))
-        aggs.append(
-            F.sum(F.when(inside, F.col("mult") * F.col("bldg_area_m2")).otherwise(0.0)).alias(
-                f"bldg_area_m2_{r}m"
-            )
-        )
-    return pairs.groupBy(*LOC).agg(*aggs)
+    shapes, probes = _salted_outlines(point_locations(points), LOC, footprints, max(radii), spec, packed=True)
+    shapes = shapes.groupBy(*JOIN_COLS, "verts", "bldg_area_m2", *BOX).agg(F.count(F.lit(1)).alias("mult"))
+    # Each footprint meets all positions around its cell in a few rows.
+    places = probes.groupBy(*JOIN_COLS).agg(F.collect_list(F.struct(*LOC)).alias("places"))
+    slices = F.transform(F.sequence(F.lit(0), F.floor((F.size("places") - 1) / PLACES).cast("int")),
+                         lambda i: F.slice("places", i * PLACES + 1, PLACES))
+    places = places.select(*JOIN_COLS, F.explode(slices).alias("places"))
+    found = sums_within(shapes.join(places, JOIN_COLS).drop(*JOIN_COLS), radii)
+    return found.groupBy(*LOC).agg(*[F.sum(c).alias(c) for c in found.columns if c not in LOC])
 
 
 def height_location_features(points: DataFrame, footprints: DataFrame, radii=(50, 100, 200),
@@ -296,35 +314,12 @@ def segment_cells(radius: float, size: float) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), n.cast("int") - 1), piece_cells)))
 
 
-def _segment_cells(shapes: DataFrame, max_radius: float, size: float, crs: str) -> DataFrame:
-    """One row per (road segment, grid cell within ``max_radius`` of the segment)."""
-    R = float(max_radius)
-    segs = (
-        shapes.withColumn("_g", G.project_line(F.col("geometry")) if crs == CRS_LONLAT else F.col("geometry"))
-        .withColumn("road_len_m", G.line_length(F.col("_g")))
-        .select("*", F.posexplode(G.line_segments(F.col("_g"))).alias("seg", "_s"))
-        .select(
-            *[c for c in ("road_id", "rkey", "mult") if c in shapes.columns], "seg", "road_len_m",
-            F.col("_s.a.x").alias("ax"), F.col("_s.a.y").alias("ay"),
-            F.col("_s.b.x").alias("bx"), F.col("_s.b.y").alias("by"),
-        )
-        .where(
-            G.is_finite(F.col("ax")) & G.is_finite(F.col("ay"))
-            & G.is_finite(F.col("bx")) & G.is_finite(F.col("by"))
-        )
-    )
-    cells = segment_cells(R, size)
-    return segs.withColumn("_c", F.explode(cells)).withColumn("cx", F.col("_c.cx")).withColumn(
-        "cy", F.col("_c.cy")
-    ).drop("_c")
-
-
 def prepare_roads(roads: DataFrame, max_radius: float, spec: GridSpec | None = None) -> PreparedLayer:
     """Road segments keyed by every cell within ``max_radius``; a line, its reverse and copies are one shape."""
     spec = spec or default_grid(max_radius)
     shapes = _road_shapes(roads.select("geometry")).groupBy("rkey").agg(
         F.first("geometry").alias("geometry"), F.count(F.lit(1)).alias("mult"))
-    cells = _segment_cells(shapes, float(max_radius), spec.cell_size, layer_crs(roads, "road"))
+    cells = segments_in_cells(shapes, layer_crs(roads, "road"), float(max_radius), spec.cell_size)
     return PreparedLayer(cells, float(max_radius), spec.cell_size)
 
 
@@ -350,7 +345,7 @@ def _intersect_pairs(
     else:
         shapes = _road_shapes(roads) if dedupe else roads.where(_has_vertices(F.col("geometry"), 2)).withColumns(
             {"rkey": F.col("road_id"), "mult": F.lit(1).cast("long")})
-        segs = _segment_cells(shapes, R, size, layer_crs(roads, "road"))
+        segs = segments_in_cells(shapes, layer_crs(roads, "road"), R, size)
         # All segments of a road get the same salt, and only those near a probe are shuffled.
         segs_s, probes_s = salt_hot_cells(segs, probes, ["road_id"], probe_key, spec)
         if dedupe:
